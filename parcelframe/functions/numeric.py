@@ -35,16 +35,16 @@ def lenient_long(text: str | Column) -> Column:
     ``'12.0'`` and ``12.7`` give 12, ``'1.7E12'`` its integer value; other
     text, NaN and out-of-range values give NULL instead of failing the job.
     """
-    return F.try_cast(F.try_cast(F.trim(col_of(text)), "decimal(38,6)"), "bigint")
+    return F.trim(col_of(text)).try_cast("decimal(38,6)").try_cast("bigint")
 
 
 def lenient_double(text: str | Column) -> Column:
     """Double from a JSON number or numeric text; NaN and bad text give NULL."""
-    return nan_to_null(F.try_cast(F.trim(col_of(text)), "double"))
+    return nan_to_null(F.trim(col_of(text)).try_cast("double"))
 
 
 def lenient_boolean(text: str | Column) -> Column:
-    return F.try_cast(F.lower(F.trim(col_of(text))), "boolean")
+    return F.lower(F.trim(col_of(text))).try_cast("boolean")
 
 
 def typed_ad_columns(ad: Column) -> list[Column]:
