@@ -7,14 +7,19 @@ function, so NFC and diacritic folding are small Arrow-batched pandas UDFs.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parcelframe.functions.numeric import col_of
 
+# Executors receive these UDFs by value, so they run without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Unicode-aware white space, as ``str.strip``/``str.split`` see it.
 _WS = r"(?U)\s"
 
