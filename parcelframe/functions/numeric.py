@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 
 from parcelframe.schema import AD_FIELDS
 
-_DOUBLE_NULL = F.lit(None).cast("double")
-
-
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL; NULL and numbers pass through."""
-    return F.nanvl(col_of(c), _DOUBLE_NULL)
+    return F.nanvl(col_of(c), F.lit(None).cast("double"))
 
 
 def is_missing(c: str | Column) -> Column:
