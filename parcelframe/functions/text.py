@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelframe.functions.numeric import col_of
 
@@ -40,7 +41,7 @@ def normalized_account(c: str | Column = "account_id") -> Column:
     return F.when((t != "") & (F.lower(t) != "nan"), t)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition of each string (NULL stays NULL)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
@@ -52,7 +53,7 @@ def _fold(v: str) -> str:
     return stripped.replace("đ", "d").replace("Đ", "D")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_diacritics(s: pd.Series) -> pd.Series:
     """Decompose, drop combining marks and read ``đ``/``Đ`` as ``d``/``D``."""
     return s.map(lambda v: _fold(v) if isinstance(v, str) else None)
