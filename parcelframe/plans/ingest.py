@@ -23,20 +23,20 @@ from parcelframe.sources.pages import decode_ad_text, explode_ads, usable_pages
 from parcelframe.sources.sinks import append_table
 from parcelframe.sources.tables import ListingTables
 
-PAGE_ORIGIN = ["crawl_id", "page", "fetched_at", "position"]
+PAGE_ORIGIN = ["crawl_id", "page_area_v2", "page", "fetched_at", "position"]
 
 
 def typed_ads(pages: DataFrame, runs: DataFrame, districts: DataFrame, zone: str = "UTC",
               keep_origin: bool = False) -> DataFrame:
     """Ads of the pages within quota as typed raw rows (all 64 columns, in order).
 
-    ``keep_origin`` also returns the page each ad came from
-    (crawl_id, page, fetched_at, position), for de-duplication downstream.
+    ``keep_origin`` also returns the page each ad came from (crawl_id, the
+    requested district ``page_area_v2``, page, fetched_at, position), for
+    de-duplication downstream; an ad's own district can differ from the page's.
     """
-    walk = quota_walk(usable_pages(pages), runs).where("kept")
-    ads = explode_ads(walk, ["crawl_id", "page", "fetched_at"])
-    typed = ads.select(*(["crawl_id", "page", "fetched_at", "position"]),
-                       *typed_ad_columns(decode_ad_text("ad_json")))
+    walk = quota_walk(usable_pages(pages), runs).where("kept").withColumnRenamed("area_v2", "page_area_v2")
+    ads = explode_ads(walk, ["crawl_id", "page_area_v2", "page", "fetched_at"])
+    typed = ads.select(*PAGE_ORIGIN, *typed_ad_columns(decode_ad_text("ad_json")))
     typed = typed.withColumn("list_time", epoch_ms_to_local_date("list_time_ms", zone))
     for flag in DEFAULT_FALSE_FLAGS:
         typed = typed.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -10,7 +10,8 @@ Each micro-batch:
 3. rewrites the raw table's days that those candidates touch, after the
    mark fixed when the stream first started: per non-null (ad_id, list_time)
    the ad from the latest fetch (then crawl, page, position) wins, and ads
-   without an id all stay.
+   without an id all stay.  A day left without ads (a re-fetched page can
+   shorten a district's walk) has its partition overwritten with no rows.
 
 Every step is a deterministic function of the staged pages, so replaying a
 batch after a failure, or stopping and restarting, gives the same table.
@@ -76,7 +77,7 @@ def start_ingest(spark: SparkSession, pages_path: str, runs: DataFrame, district
         fresh = typed_ads(pages, runs, districts, keep_origin=True)
         if mark is not None:
             fresh = fresh.where(F.col("list_time") > F.lit(mark))
-        fresh = fresh.withColumn("g_crawl", F.col("crawl_id")).withColumn("g_area", F.col("area_v2")).checkpoint()
+        fresh = fresh.withColumn("g_crawl", F.col("crawl_id")).withColumn("g_area", F.col("page_area_v2")).checkpoint()
         try:
             old_days = (s.read.format(fmt).load(cand).join(
                 groups.withColumnRenamed("crawl_id", "g_crawl").withColumnRenamed("area_v2", "g_area"),
@@ -85,14 +86,26 @@ def start_ingest(spark: SparkSession, pages_path: str, runs: DataFrame, district
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
             old_days = None
-        # groups whose pages no longer yield ads still need their candidate partition emptied
         overwrite_partitions(fresh, cand, ["g_crawl", "g_area"], fmt)
+        # a touched group whose pages no longer yield ads gets its candidate partition emptied
+        gone = (groups.withColumnRenamed("crawl_id", "g_crawl").withColumnRenamed("area_v2", "g_area")
+                .join(fresh.select("g_crawl", "g_area").distinct(), ["g_crawl", "g_area"], "left_anti").collect())
+        no_rows = fresh.limit(0).drop("g_crawl", "g_area")
+        for g in gone:
+            no_rows.write.format(fmt).mode("overwrite").save(f"{cand}/g_crawl={g['g_crawl']}/g_area={g['g_area']}")
         days = fresh.select("list_time").distinct()
         if old_days is not None:
             days = days.unionByName(old_days).distinct()
+        days = days.checkpoint()
         all_cand = s.read.format(fmt).load(cand).join(days, "list_time", "left_semi")
-        rows = winners(all_cand).select(*AD_COLUMNS)
-        overwrite_partitions(rows.checkpoint(), raw_target, ["list_time"], fmt)
+        rows = winners(all_cand).select(*AD_COLUMNS).checkpoint()
+        overwrite_partitions(rows, raw_target, ["list_time"], fmt)
+        # a day whose ads were all retracted (a re-fetched page shortened its district's walk)
+        # gets its partition overwritten with no rows
+        emptied = days.join(rows.select("list_time").distinct(), "list_time", "left_anti").collect()
+        empty = rows.limit(0).drop("list_time")
+        for r in emptied:
+            empty.write.format(fmt).mode("overwrite").save(f"{raw_target}/list_time={r['list_time'].isoformat()}")
 
     stream = file_stream(spark, pages_path, AD_PAGES_SCHEMA, fmt, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(sink)
