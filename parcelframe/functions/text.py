@@ -7,6 +7,7 @@ function, so NFC and diacritic folding are small Arrow-batched pandas UDFs.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 
@@ -47,10 +48,33 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 
 
+def _fold_table() -> dict[int, object]:
+    """Translation table: Latin letters with diacritics to their base letters, marks deleted.
+
+    Built by rule over the Latin blocks (each letter's canonical decomposition
+    without its combining marks), plus ``đ``/``Đ``, which have no decomposition.
+    """
+    table: dict[int, object] = {}
+    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
+        base = "".join(ch for ch in unicodedata.normalize("NFD", chr(cp)) if not unicodedata.combining(ch))
+        if base and base != chr(cp):
+            table[cp] = base
+    for cp in range(0x0300, 0x0370):
+        table[cp] = None
+    table[ord("đ")], table[ord("Đ")] = "d", "D"
+    return table
+
+
+_FOLD = _fold_table()
+
+
 def _fold(v: str) -> str:
-    decomposed = unicodedata.normalize("NFD", v)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return stripped.replace("đ", "d").replace("Đ", "D")
+    folded = v.translate(_FOLD)
+    if folded.isascii():
+        return folded
+    # rare letters outside the table: decompose and drop marks
+    decomposed = unicodedata.normalize("NFD", folded)
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
 @F.pandas_udf(T.StringType())
@@ -81,6 +105,33 @@ def mentions_phrase(c: str | Column, phrase: str) -> Column:
     return F.coalesce(folded_text(c).rlike(rf"(?U)(?<!\w){phrase}(?!\w)"), F.lit(False))
 
 
+def _phrase_matcher(phrase: str):
+    words = [re.escape(w) for w in phrase.split()]
+    pattern = re.compile(r"(?<!\w)" + r"\s+".join(words) + r"(?!\w)")
+
+    def found(v) -> bool:
+        return isinstance(v, str) and pattern.search(_fold(v).lower()) is not None
+    return found
+
+
+def mentions_phrase_in_any(cols: list[str | Column], phrase: str) -> Column:
+    """True when any of the texts, folded (no diacritics, lower case, single spaces), holds ``phrase``.
+
+    One Arrow-batched UDF reads all the texts and returns only a flag, so long
+    texts cross to Python once and nothing large comes back.
+    """
+    found = _phrase_matcher(phrase)
+
+    @F.pandas_udf(T.BooleanType())
+    def any_mention(*series: pd.Series) -> pd.Series:
+        out = pd.Series(False, index=series[0].index)
+        for s in series:
+            out |= s.map(found).astype(bool)
+        return out
+
+    return any_mention(*[col_of(c) for c in cols])
+
+
 # A contact phone number: a 0 then nine more digits, single spaces or dots
 # allowed between digits, with no digit right before or after.
 PHONE_PATTERN = r"(?<![0-9])0(?:[ .]?[0-9]){9}(?![0-9])"

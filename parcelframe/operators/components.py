@@ -1,11 +1,14 @@
-"""Connected components of a membership graph, by min-label propagation.
-
-Nodes (ads) link through shared group keys (for example a ward and subject).
-Instead of emitting every pair of nodes that share a key, which grows with the
-square of a popular key, the graph is kept bipartite (node -- key) and each
-round takes the smallest label over each key and then over each node, plus a
-pointer-jumping step that shortcuts chains.  Every round is a pair of
-partial-then-final aggregates; labels are checkpointed so lineage stays short.
+"""Connected components of a membership graph, by the large-star / small-star method.
+
+Nodes (ads) link through shared group keys (for example a ward and a subject).
+Each key first becomes a star around its smallest node, so a key with ``m``
+nodes contributes ``m - 1`` edges, never all ``m^2`` pairs.  Components of
+that node graph are then found by alternating the large-star and small-star
+rounds of Kiveris et al. (2014, "Connected Components in MapReduce and
+Beyond"), which converge in a logarithmic number of rounds.  Both rounds are
+a grouped minimum and a join: no neighbourhood is ever collected into one
+task, so hubs with millions of neighbours stay distributed.  Edges are
+checkpointed every round to keep lineage short.
 """
 
 from __future__ import annotations
@@ -16,6 +19,24 @@ from pyspark.sql import functions as F
 from parcelframe.session import ensure_checkpoint_dir
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return (both.join(m, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u != v")
+    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    j = oriented.join(m, "u")
+    return (j.select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(m.select("u", F.col("m").alias("v")))
+            .where("u != v").distinct())
+
+
 def connected_components(membership: DataFrame, node: str, keys: list[str], max_rounds: int = 100) -> DataFrame:
     """Component of each node: ``(node, component)`` with component = smallest node id in it.
 
@@ -24,20 +45,21 @@ def connected_components(membership: DataFrame, node: str, keys: list[str], max_
     """
     spark = membership.sparkSession
     ensure_checkpoint_dir(spark)
-    links = membership.select(F.col(node).alias("n"), *keys).distinct().checkpoint()
-    labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    links = membership.select(F.col(node).alias("n"), *keys).distinct()
+    hub = links.groupBy(*keys).agg(F.min("n").alias("hub"))
+    edges = (links.join(hub, keys).where(F.col("n") != F.col("hub"))
+             .select(F.col("n").alias("u"), F.col("hub").alias("v")).distinct().checkpoint())
     for _ in range(max_rounds):
-        key_label = links.join(labels, "n").groupBy(*keys).agg(F.min("label").alias("kl"))
-        node_label = links.join(key_label, keys).groupBy("n").agg(F.min("kl").alias("label"))
-        # pointer jumping: a node also takes the label of its label
-        jumped = (node_label.alias("a")
-                  .join(node_label.alias("b"), F.col("a.label") == F.col("b.n"), "left")
-                  .select(F.col("a.n").alias("n"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.alias("x").join(labels.alias("y"), "n")
-                   .where(F.col("x.label") != F.col("y.label")).limit(1).count())
-        labels = new_labels
+        new = _small_star(_large_star(edges)).checkpoint()
+        diff = (new.withColumn("_n", F.lit(1)).join(edges.withColumn("_o", F.lit(1)), ["u", "v"], "full_outer")
+                .where(F.col("_n").isNull() | F.col("_o").isNull()))
+        changed = diff.limit(1).count()
+        edges = new
         if changed == 0:
             break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    # converged: every component is a star around its smallest node
+    labels = edges.select(F.greatest("u", "v").alias("n"), F.least("u", "v").alias("c")) \
+                  .groupBy("n").agg(F.min("c").alias("c"))
+    nodes = links.select("n").distinct()
+    return (nodes.join(labels, "n", "left")
+            .select(F.col("n").alias(node), F.coalesce(F.col("c"), F.col("n")).alias("component")))

@@ -1,0 +1,21 @@
+"""Parallelism of CPU-heavy per-row steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Give a per-row heavy step (Python UDFs, long-text regexes) at least one task per core.
+
+    A few large input files can yield fewer scan partitions than the cluster
+    has cores; then the needed columns are repartitioned round-robin first.
+    Inputs that already have enough partitions (any large table) pass
+    through untouched, so no shuffle is added at scale.
+    """
+    if columns:
+        df = df.select(*columns)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

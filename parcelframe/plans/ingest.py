@@ -35,8 +35,8 @@ def typed_ads(pages: DataFrame, runs: DataFrame, districts: DataFrame, zone: str
     de-duplication downstream; an ad's own district can differ from the page's.
     """
     walk = quota_walk(usable_pages(pages), runs).where("kept").withColumnRenamed("area_v2", "page_area_v2")
-    ads = explode_ads(walk, ["crawl_id", "page_area_v2", "page", "fetched_at"])
-    typed = ads.select(*PAGE_ORIGIN, *typed_ad_columns(decode_ad_text("ad_json")))
+    ads = explode_ads(walk, ["crawl_id", "page_area_v2", "page", "fetched_at"], decode_ad_text)
+    typed = ads.select(*PAGE_ORIGIN, *typed_ad_columns(F.col("ad")))
     typed = typed.withColumn("list_time", epoch_ms_to_local_date("list_time_ms", zone))
     for flag in DEFAULT_FALSE_FLAGS:
         typed = typed.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
@@ -50,7 +50,7 @@ def after_mark(ads: DataFrame, mark) -> DataFrame:
     if mark is None:
         return ads
     m = mark if hasattr(mark, "isNull") else F.lit(mark)
-    return ads.where(m.isNull() | (F.col("list_time") > m))
+    return ads.where(F.coalesce(F.col("list_time") > m, F.lit(True)))
 
 
 def on_or_after_mark_not_stored(ads: DataFrame, raw: DataFrame, mark) -> DataFrame:
@@ -63,7 +63,7 @@ def on_or_after_mark_not_stored(ads: DataFrame, raw: DataFrame, mark) -> DataFra
         return ads
     m = mark if hasattr(mark, "isNull") else F.lit(mark)
     stored = raw.where(F.col("list_time") == m).select("ad_id", "list_time").distinct()
-    return (ads.where(m.isNull() | (F.col("list_time") >= m))
+    return (ads.where(F.coalesce(F.col("list_time") >= m, F.lit(True)))
             .join(stored, ["ad_id", "list_time"], "left_anti"))
 
 

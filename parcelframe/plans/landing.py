@@ -19,6 +19,7 @@ from parcelframe.sources.pages import (
     decode_ad_text,
     explode_ads,
     json_integers,
+    number_decoder,
     payload_number,
     quarantine_reason,
     usable_pages,
@@ -35,11 +36,12 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     ``ad_id`` and ``list_time_ms`` are taken only when they are JSON numbers
     (ids and times must be integer-valued).
     """
-    env = with_envelope(pages).where("usable_body")
-    ads = env.select("crawl_id", "area_v2", "page", "fetched_at",
-                     payload_number("payload", "total").alias("total"),
-                     F.posexplode("body.ads").alias("position", "ad_json"))
-    ad_id, list_time = json_integers(F.col("ad_json"), ["ad_id", "list_time"])
+    env = (with_envelope(pages).where("usable_body")
+           .select("crawl_id", "area_v2", "page", "fetched_at", payload_number("payload", "total").alias("total"),
+                   F.col("body.ads").alias("ads")))
+    ads = explode_ads(env, ["crawl_id", "area_v2", "page", "fetched_at", "total"],
+                      number_decoder(["ad_id", "list_time"]))
+    ad_id, list_time = json_integers(F.col("ad"), ["ad_id", "list_time"])
     return ads.select("crawl_id", "area_v2", "page", "fetched_at", F.col("position").cast("int"),
                       "total", ad_id.alias("ad_id"), list_time.alias("list_time_ms"))
 
@@ -122,10 +124,11 @@ def crawl_resume_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def rejected_ads(pages: DataFrame) -> DataFrame:
     """Ads of usable pages that lack a required key, with the missing keys in order."""
-    ads = explode_ads(usable_pages(pages), ["crawl_id", "area_v2", "page"])
-    ad = decode_ad_text("ad_json")
+    both = lambda x: F.struct(decode_ad_text(x).alias("t"), number_decoder(["ad_id"])(x).alias("n"))
+    ads = explode_ads(usable_pages(pages), ["crawl_id", "area_v2", "page"], both)
+    ad = F.col("ad.t")
     miss = [F.when(lenient_long(ad[k]).isNull(), F.lit(k)) for k in REQUIRED_KEYS]
-    (ad_id,) = json_integers(F.col("ad_json"), ["ad_id"])
+    (ad_id,) = json_integers(F.col("ad.n"), ["ad_id"])
     out = ads.select("crawl_id", "area_v2", "page", F.col("position").cast("int"),
                      ad_id.alias("ad_id"), F.concat_ws(",", *miss).alias("missing"))
     return out.where(F.col("missing") != "")
@@ -137,8 +140,8 @@ def require_keys_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def listing_days(pages: DataFrame, zone: str = "Asia/Ho_Chi_Minh") -> DataFrame:
     """Each page ad's epoch-ms list_time as its UTC day and its day in ``zone``."""
-    ads = explode_ads(usable_pages(pages), ["crawl_id"])
-    ad_id, ms = json_integers(F.col("ad_json"), ["ad_id", "list_time"])
+    ads = explode_ads(usable_pages(pages), ["crawl_id"], number_decoder(["ad_id", "list_time"]))
+    ad_id, ms = json_integers(F.col("ad"), ["ad_id", "list_time"])
     typed = ads.select(ad_id.alias("ad_id"), ms.alias("list_time_ms")).where("list_time_ms IS NOT NULL")
     return typed.select("ad_id", "list_time_ms",
                         epoch_ms_to_utc_date("list_time_ms").alias("utc_day"),
@@ -151,8 +154,8 @@ def listing_day_in_zone(spark: SparkSession, base: str) -> DataFrame:
 
 def lateness_report(pages: DataFrame) -> DataFrame:
     """Ads per requested district and lateness bucket (fetch day minus listing day)."""
-    ads = explode_ads(usable_pages(pages), ["area_v2", "fetched_at"])
-    (ms,) = json_integers(F.col("ad_json"), ["list_time"])
+    ads = explode_ads(usable_pages(pages), ["area_v2", "fetched_at"], number_decoder(["list_time"]))
+    (ms,) = json_integers(F.col("ad"), ["list_time"])
     late = (ads.select("area_v2", (F.datediff(timestamp_utc_date("fetched_at"), epoch_ms_to_utc_date(ms))).alias("d"))
             .where(F.col("d").isNotNull()))
     bucket = (F.when(F.col("d") < 0, "future").when(F.col("d") == 0, "0").when(F.col("d") == 1, "1")
@@ -166,8 +169,8 @@ def late_ad_report(spark: SparkSession, base: str) -> DataFrame:
 
 def presence(pages: DataFrame) -> DataFrame:
     """Per ad id seen in usable pages: crawls, first and last fetch, districts, versions."""
-    ads = explode_ads(usable_pages(pages), ["crawl_id", "area_v2", "fetched_at"])
-    ad_id, ms = json_integers(F.col("ad_json"), ["ad_id", "list_time"])
+    ads = explode_ads(usable_pages(pages), ["crawl_id", "area_v2", "fetched_at"], number_decoder(["ad_id", "list_time"]))
+    ad_id, ms = json_integers(F.col("ad"), ["ad_id", "list_time"])
     seen = ads.select(ad_id.alias("ad_id"), ms.alias("list_time_ms"), "crawl_id", "area_v2", "fetched_at") \
               .where("ad_id IS NOT NULL")
     return seen.groupBy("ad_id").agg(

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from parcelframe.functions.dates import week_start_monday
 from parcelframe.functions.numeric import is_missing, mean_half_up, nan_to_null, scaled_units
-from parcelframe.functions.text import mentions_phrase, normalized_account, normalized_subject, phone_mentions
+from parcelframe.functions.text import mentions_phrase_in_any, normalized_account, normalized_subject, phone_mentions
 from parcelframe.operators.clean import analysis_rows
 from parcelframe.operators.components import connected_components
+from parcelframe.operators.parallelism import spread
 from parcelframe.operators.ranking import top_k_with_ties
 from parcelframe.operators.spatial import nearest_within
 from parcelframe.sources.tables import ListingTables
@@ -125,10 +126,11 @@ def relisted_pairs(raw: DataFrame) -> DataFrame:
     acct = normalized_account("account_id")
     subj = normalized_subject("subject")
     size1 = F.round(nan_to_null("size"), 1)
-    keyed = (raw.where(F.col("ad_id").isNotNull())
-             .select("ad_id", acct.alias("acct"), subj.alias("subj"), "area_v2", "ward", "category", size1.alias("size1"))
-             .where("acct IS NOT NULL AND subj IS NOT NULL AND size1 IS NOT NULL")
-             .distinct())
+    candidates = (raw.where(F.col("ad_id").isNotNull())
+                  .select("ad_id", acct.alias("acct"), "subject", "area_v2", "ward", "category", size1.alias("size1"))
+                  .where("acct IS NOT NULL AND size1 IS NOT NULL AND subject IS NOT NULL"))
+    keyed = (spread(candidates).select("ad_id", "acct", subj.alias("subj"), "area_v2", "ward", "category", "size1")
+             .where("subj IS NOT NULL").distinct())
     keys = ["acct", "subj", "area_v2", "ward", "category", "size1"]
     a = keyed.select(*keys, F.col("ad_id").alias("ad_id_a"))
     b = keyed.select(*keys, F.col("ad_id").alias("ad_id_b"))
@@ -145,9 +147,8 @@ def relisted_ads(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_clusters(raw: DataFrame) -> DataFrame:
     """Clusters of ads linked by a shared (ward, normalised subject), transitively."""
-    links = (raw.where(F.col("ad_id").isNotNull())
-             .select("ad_id", "ward", normalized_subject("subject").alias("subj"))
-             .where("subj IS NOT NULL"))
+    texts = spread(raw.where(F.col("ad_id").isNotNull() & F.col("subject").isNotNull()), ["ad_id", "ward", "subject"])
+    links = texts.select("ad_id", "ward", normalized_subject("subject").alias("subj")).where("subj IS NOT NULL")
     comp = connected_components(links, "ad_id", ["ward", "subj"])
     sized = comp.withColumn("cluster_size", F.count(F.lit(1)).over(Window.partitionBy("component")))
     return sized.where(F.col("cluster_size") >= 2).select(
@@ -338,7 +339,8 @@ def account_activity_daily(spark: SparkSession, base: str) -> DataFrame:
 def legal_mentions(raw: DataFrame, phrase: str = "so hong") -> DataFrame:
     """Share of a district's ads whose subject or body mentions ``phrase``, diacritics ignored."""
     r = raw.where(F.col("ad_id").isNotNull())
-    flagged = r.select("ad_id", (mentions_phrase("subject", phrase) | mentions_phrase("body", phrase)).alias("m"))
+    texts = spread(r, ["ad_id", "subject", "body"])
+    flagged = texts.select("ad_id", mentions_phrase_in_any(["subject", "body"], phrase).alias("m"))
     per_ad = flagged.groupBy("ad_id").agg(F.max(F.col("m").cast("int")).alias("m"))
     places = r.select("area_v2", "ad_id").distinct().join(per_ad, "ad_id")
     return places.groupBy("area_v2").agg(
@@ -352,7 +354,7 @@ def legal_document_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 def phone_exposures(raw: DataFrame) -> DataFrame:
     """Distinct raw rows whose body exposes a phone number, with the number of mentions."""
-    m = raw.withColumn("mentions", phone_mentions("body")).where(F.col("mentions") > 0)
+    m = spread(raw).withColumn("mentions", phone_mentions("body")).where(F.col("mentions") > 0)
     return m.dropDuplicates().select("ad_id", "list_time", "mentions")
 
 

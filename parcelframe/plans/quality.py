@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelframe.functions.numeric import is_missing, nan_to_null
-from parcelframe.functions.text import normalized_name, trim_ws
+from parcelframe.functions.text import normalized_name
 from parcelframe.operators.clean import serving_rows
 from parcelframe.operators.marks import mark_column
 from parcelframe.operators.summary import daily_summary
@@ -48,12 +48,14 @@ def profile(df: DataFrame) -> DataFrame:
         cells.append(F.struct(F.lit(i).alias("i"), v.alias("v"), nan.alias("nan")))
     long = df.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
     is_text = F.col("i").isin(text_cols)
-    t = trim_ws("v")
+    # anchored patterns stop at the first character of ordinary text, so long bodies cost little
+    nan_text = F.coalesce(F.col("v").rlike(r"^(?U)\s*(?i)nan(?U)\s*$"), F.lit(False))
+    blank = F.coalesce(F.col("v").rlike(r"^(?U)\s*$"), F.lit(False))
     long = long.select(
         "i", "nan",
         F.when(is_text & (F.length("v") > _DIGEST_OVER), F.concat(F.lit("#"), F.md5("v"))).otherwise(F.col("v")).alias("k"),
-        (is_text & F.coalesce(F.lower(t) == "nan", F.lit(False))).alias("nt"),
-        (is_text & F.coalesce(t == "", F.lit(False))).alias("bl"))
+        (is_text & nan_text).alias("nt"),
+        (is_text & blank).alias("bl"))
     per_value = long.groupBy("i", "k").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.col("nan").cast("int")).alias("nan"),
         F.max(F.col("nt").cast("int")).alias("nt"), F.max(F.col("bl").cast("int")).alias("bl"))

@@ -61,39 +61,44 @@ def usable_pages(pages: DataFrame) -> DataFrame:
                     lenient_long("body.total").alias("total")))
 
 
-def explode_ads(pages: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per element of ``ads`` with its 0-based ``position`` and raw ``ad_json``."""
-    return pages.select(*keep, F.posexplode("ads").alias("position", "ad_json"))
+def explode_ads(pages: DataFrame, keep: list[str], decode=None) -> DataFrame:
+    """One row per element of ``ads`` with its 0-based ``position`` and raw ``ad_json``.
+
+    With ``decode`` (a function of the ad's JSON text column), each ad is also
+    decoded once, before the explode, into the struct column ``ad``.  Decoding
+    inside the generator keeps the optimizer from re-parsing the text once per
+    field when later filters and projections read the fields.
+    """
+    if decode is None:
+        return pages.select(*keep, F.posexplode("ads").alias("position", "ad_json"))
+    pairs = F.transform("ads", lambda x: F.struct(x.alias("ad_json"), decode(x).alias("ad")))
+    return (pages.select(*keep, F.posexplode(pairs).alias("position", "_p"))
+            .select(*keep, "position", "_p.ad_json", "_p.ad"))
 
 
-def decode_ad_text(ad_json: str | Column = "ad_json") -> Column:
+def decode_ad_text(ad_json: Column) -> Column:
     """Decode an ad's JSON text into the all-text ad struct."""
-    c = F.col(ad_json) if isinstance(ad_json, str) else ad_json
-    return F.from_json(c, AD_TEXT_SCHEMA)
+    return F.from_json(ad_json, AD_TEXT_SCHEMA)
 
 
-def json_integer(ad_json: Column, field: str) -> Column:
-    """A field that is a JSON integer or an integer-valued JSON number; else NULL.
+def number_decoder(fields: list[str]):
+    """Decoder for ``explode_ads``: the fields read as JSON longs and as JSON doubles.
 
-    Text values are refused even when numeric: the typed decodes return NULL
-    for a JSON string in a long or double field.
+    A JSON string in a long or double field decodes to NULL, so numeric text
+    is told apart from numbers.
     """
-    as_long = F.from_json(ad_json, T.StructType([T.StructField(field, T.LongType())]))[field]
-    as_double = F.from_json(ad_json, T.StructType([T.StructField(field, T.DoubleType())]))[field]
-    integral = F.when(~F.isnan(as_double) & (as_double == F.floor(as_double))
-                      & (F.abs(as_double) < 9.0e18), as_double.cast("bigint"))
-    return F.coalesce(as_long, integral)
+    longs = T.StructType([T.StructField(f, T.LongType()) for f in fields])
+    dbls = T.StructType([T.StructField(f, T.DoubleType()) for f in fields])
+    return lambda x: F.struct(F.from_json(x, longs).alias("l"), F.from_json(x, dbls).alias("d"))
 
 
-def json_integers(ad_json: Column, fields: list[str]) -> list[Column]:
-    """``json_integer`` for several fields with two decodes of the ad in total."""
-    longs = F.from_json(ad_json, T.StructType([T.StructField(f, T.LongType()) for f in fields]))
-    dbls = F.from_json(ad_json, T.StructType([T.StructField(f, T.DoubleType()) for f in fields]))
+def json_integers(ad: Column, fields: list[str]) -> list[Column]:
+    """Fields of a ``number_decoder`` struct that are JSON integers or integer-valued numbers; else NULL."""
     out = []
     for f in fields:
-        d = dbls[f]
+        d = ad["d"][f]
         integral = F.when(~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < 9.0e18), d.cast("bigint"))
-        out.append(F.coalesce(longs[f], integral).alias(f))
+        out.append(F.coalesce(ad["l"][f], integral).alias(f))
     return out
 
 

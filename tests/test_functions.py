@@ -93,3 +93,10 @@ def test_phone_mentions_match_a_reference_scan(spark):
     expected = [len(re.findall(PHONE_PATTERN, t)) if t else 0 for t in texts]
     assert got == expected
     assert got[:3] == [2, 0, 1]
+
+
+def test_phrase_in_any_text(spark):
+    from parcelframe.functions.text import mentions_phrase_in_any
+    df = spark.createDataFrame([("Có SỔ HỒNG", None), (None, "nhà so\thong"), ("x", "sổ hồngxx"), (None, None)], "a string, b string")
+    got = [r[0] for r in df.select(mentions_phrase_in_any(["a", "b"], "so hong")).collect()]
+    assert got == [True, True, False, False]
