@@ -29,7 +29,8 @@ def since_mark(df: DataFrame, mark: Column | object | None, inclusive: bool = Tr
         return df
     m = mark if isinstance(mark, Column) else F.lit(mark)
     test = (F.col("list_time") >= m) if inclusive else (F.col("list_time") > m)
-    return df.where(m.isNull() | test)
+    # one reference to the mark: a NULL mark makes the test NULL, which keeps the row
+    return df.where(F.coalesce(test, F.lit(True)))
 
 
 def serving_rows(raw: DataFrame, source: str = SOURCE_TAG,

@@ -87,7 +87,7 @@ def keep_history_rows(raw: DataFrame, served: DataFrame, mark) -> DataFrame:
     m = mark if mark is None or hasattr(mark, "isNull") else F.lit(mark)
     older = served.select(*HOUSE_COLUMNS)
     if m is not None:
-        older = older.where(m.isNotNull() & (F.col("list_time") < m))
+        older = older.where(F.coalesce(F.col("list_time") < m, F.lit(False)))
     else:
         older = older.where(F.lit(False))
     return older.unionByName(house_rows(raw, mark))

@@ -23,7 +23,9 @@ class ListingTables:
     """Lazy handles on the listing tables stored under ``base``.
 
     ``fmt`` selects the storage format; parquet tables live at
-    ``{base}/{name}.parquet`` (a file or a partitioned folder).
+    ``{base}/{name}.parquet`` (a file or a partitioned folder).  With
+    ``fmt="catalog"``, ``base`` is a database of the session catalog and
+    tables are read as ``{base}.{name}``.
     """
 
     spark: SparkSession
@@ -36,6 +38,9 @@ class ListingTables:
         return f"{self.base.rstrip('/')}/{name}{suffix}"
 
     def table(self, name: str, schema=None) -> DataFrame:
+        if self.fmt == "catalog":
+            df = self.spark.table(f"{self.base}.{name}")
+            return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]) if schema else df
         reader = self.spark.read.format(self.fmt).options(**self.options)
         if schema is not None:
             reader = reader.schema(schema)
