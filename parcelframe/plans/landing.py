@@ -98,22 +98,23 @@ def resume_requests(pages: DataFrame, runs: DataFrame, districts: DataFrame) ->
     """
     stopped = runs.where(F.col("status") == "stopped").select("crawl_id", "region_v2", "quota", "page_size")
     targets = stopped.join(districts.select("region_v2", "area_v2"), "region_v2")
-    walk = quota_walk(usable_pages(pages).join(stopped.select("crawl_id"), "crawl_id", "left_semi"), runs)
-    state = walk.groupBy("crawl_id", "area_v2").agg(
+    landed = usable_pages(pages).join(stopped.select("crawl_id"), "crawl_id", "left_semi")
+    state = landed.groupBy("crawl_id", "area_v2").agg(
         F.max(F.when(F.col("page") == 1, F.col("total"))).alias("total"),
         F.max((F.col("page") == 1).cast("int")).alias("has_first"),
-        F.max(F.col("reached").cast("int")).alias("reached"),
+        F.sum(F.col("n_ads").cast("bigint")).alias("ads"),
         F.max((F.col("n_ads") == 0).cast("int")).alias("has_empty"),
     )
     t = targets.join(state, ["crawl_id", "area_v2"], "left")
     missing_first = (t.where(F.coalesce(F.col("has_first"), F.lit(0)) == 0)
                      .select("crawl_id", "area_v2", F.lit(1).alias("page"), F.lit(0).alias("page_offset"),
                              F.col("page_size").cast("int").alias("page_limit")))
-    open_ = t.where((F.col("has_first") == 1) & (F.col("reached") == 0) & (F.col("has_empty") == 0)
+    target = F.least(F.col("total"), F.col("quota").cast("bigint"))
+    open_ = t.where((F.col("has_first") == 1) & (F.col("has_empty") == 0)
+                    & ~F.coalesce(F.col("ads") >= target, F.lit(False))
                     & F.coalesce(F.col("total") != 0, F.lit(True)))
     planned = page_plan(open_.select("crawl_id", "area_v2", "total", "quota", "page_size"))
-    landed = walk.select("crawl_id", "area_v2", "page")
-    rest = planned.join(landed, ["crawl_id", "area_v2", "page"], "left_anti")
+    rest = planned.join(landed.select("crawl_id", "area_v2", "page"), ["crawl_id", "area_v2", "page"], "left_anti")
     return missing_first.select(*rest.columns).unionByName(rest)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelframe.functions.text import PHONE_PATTERN
-from parcelframe.plans import market, quality, sketches
+from parcelframe.plans import landing, market, quality, sketches
 from parcelframe.operators.components import connected_components
 from tests.conftest import assert_same_rows, data_dir, oracle_rows, rows_of
 
@@ -40,11 +40,17 @@ ORACLES = [
     (quality.house_served_stale_rows, "served_rows_superseded.sql"),
     (quality.raw_ads_dedup, "raw_distinct_rows.sql"),
     (quality.data_quality_profile, "raw_column_profile.sql"),
+    (landing.page_error_rates, "landed_pages_per_day_status.sql"),
+    (landing.crawl_run_health, "crawl_health_rows.sql"),
+    (landing.district_quota, "pages_within_quota.sql"),
+    (landing.crawl_coverage, "crawl_district_coverage.sql"),
+    (landing.district_listing_totals, "reported_district_totals.sql"),
+    (landing.page_requests, "planned_page_requests.sql"),
 ]
 
 
 @pytest.mark.parametrize("query,sql", ORACLES, ids=[q.__name__ for q, _ in ORACLES])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_report_matches_sql(spark, query, sql, folder):
     base = data_dir(folder)
     assert_same_rows(rows_of(query(spark, base)), oracle_rows(base, sql), float_tol=1e-5)
