@@ -1,12 +1,19 @@
-"""Nearest neighbours within a radius on the sphere, by a grid equi-join.
-
-Points are snapped to cells about one radius wide; each query point looks only
-in the cells its search box overlaps (a handful), so candidates come from an
-equi-join on (group, cell) instead of comparing all pairs.  Points with the
-same coordinates collapse into one site that keeps only its ``k + 1``
-smallest ids: from one site every id is at the same distance, so no query can
-ever select more than that many of them.  Exact great-circle distances decide
-and rank the neighbours.
+"""Nearest neighbours within a radius on the sphere, exact, with bounded candidate sets.
+
+Points with the same coordinates collapse into one *site* that keeps only its
+``k + 1`` smallest ids: from one site every id is at the same distance, so no
+query can select more than that many of them.
+
+Each site then looks for candidates on the finest of a ladder of grids
+(cells halve in size level by level) whose 3x3 block around it already holds
+``k + 1`` ids; the block is found from per-cell counts, a small aggregate.
+Within that block the site's ``k + 1`` nearest ids are exact as soon as the
+last of them is closer than the block's guaranteed clearance around the site
+(no point outside the block can be nearer).  Dense areas therefore resolve on
+small cells with a handful of candidates each, never comparing all pairs of a
+crowded cell.  Sites that do not resolve (sparse areas) search the cells of
+about one radius that their search box overlaps.  Exact great-circle
+distances decide and rank the neighbours.
 """
 
 from __future__ import annotations
@@ -18,6 +25,9 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_008.8
 
+# Grid levels below the radius-sized cells: level L has cells 2**-L radius wide.
+FINE_LEVELS = 6
+
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres between two points given in degrees."""
@@ -28,36 +38,81 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     return 2 * radius * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
+def _cell(c: str, size: Column | float) -> Column:
+    return F.floor(F.col(c) / size).cast("bigint")
+
+
 def nearest_within(points: DataFrame, id_col: str, group_col: str, k: int, radius_m: float,
                    lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """For each point, its ``k`` nearest other points of the same group within ``radius_m``.
 
-    Returns ``(id, rank, neighbour_id, distance_m)`` ranked by distance then
-    neighbour id.
+    Returns ``(id, rank, nid, distance_m)`` ranked by distance then neighbour id.
     """
     theta = radius_m / EARTH_RADIUS_M
     cell_deg = math.degrees(theta)
     pts = points.select(F.col(id_col).alias("id"), F.col(group_col).alias("g"),
                         F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    # sites: distinct coordinates, each keeping its k + 1 smallest ids
-    site = Window.partitionBy("g", "lat", "lon").orderBy("id")
-    ref = (pts.withColumn("_r", F.row_number().over(site)).where(F.col("_r") <= k + 1)
-           .select("g", F.floor(F.col("lat") / cell_deg).alias("ci"), F.floor(F.col("lon") / cell_deg).alias("cj"),
-                   F.col("lat").alias("rlat"), F.col("lon").alias("rlon"), F.col("id").alias("nid")))
-    # longitude half-width of the search box at the most poleward latitude it reaches
-    phi_max = F.least(F.abs(F.col("lat")) + cell_deg, F.lit(89.999999))
-    ratio = F.least(F.lit(1.0), F.lit(math.sin(theta / 2)) / F.cos(F.radians(phi_max)))
+    site_w = Window.partitionBy("g", "lat", "lon").orderBy("id")
+    ref_ids = pts.withColumn("_r", F.row_number().over(site_w)).where(F.col("_r") <= k + 1).drop("_r")
+    sites = ref_ids.groupBy("g", "lat", "lon").agg(F.count(F.lit(1)).alias("w"))
+
+    # ids per cell at every fine level, summed over each cell's 3x3 block
+    levels = F.explode(F.sequence(F.lit(1), F.lit(FINE_LEVELS))).alias("L")
+    size = F.lit(cell_deg) / F.pow(F.lit(2.0), F.col("L"))
+    leveled = sites.select("g", "lat", "lon", "w", levels).withColumn("ci", _cell("lat", size)).withColumn("cj", _cell("lon", size))
+    counts = leveled.groupBy("g", "L", "ci", "cj").agg(F.sum("w").alias("n"))
+    offsets = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
+                                  for a in (-1, 0, 1) for b in (-1, 0, 1)])).alias("o")
+    blocks = (counts.select("g", "L", "n", "ci", "cj", offsets)
+              .select("g", "L", "n", (F.col("ci") + F.col("o.a")).alias("ci"), (F.col("cj") + F.col("o.b")).alias("cj"))
+              .groupBy("g", "L", "ci", "cj").agg(F.sum("n").alias("block")))
+    finest = (leveled.join(blocks, ["g", "L", "ci", "cj"]).where(F.col("block") >= k + 1)
+              .groupBy("g", "lat", "lon").agg(F.max("L").alias("L")))
+
+    # candidates from the 3x3 block on each site's finest level
+    q = finest.withColumn("size", F.lit(cell_deg) / F.pow(F.lit(2.0), F.col("L")))
+    q = q.withColumn("ci0", _cell("lat", F.col("size"))).withColumn("cj0", _cell("lon", F.col("size")))
+    q = q.select("g", "lat", "lon", "L", "size", offsets, "ci0", "cj0") \
+         .select("g", "lat", "lon", "L", "size", (F.col("ci0") + F.col("o.a")).alias("ci"), (F.col("cj0") + F.col("o.b")).alias("cj"))
+    ref_level = ref_ids.select("g", F.col("lat").alias("rlat"), F.col("lon").alias("rlon"), F.col("id").alias("nid"), levels)
+    ref_level = ref_level.withColumn("ci", _cell("rlat", F.lit(cell_deg) / F.pow(F.lit(2.0), F.col("L")))) \
+                         .withColumn("cj", _cell("rlon", F.lit(cell_deg) / F.pow(F.lit(2.0), F.col("L"))))
+    fine = (q.join(ref_level, ["g", "L", "ci", "cj"])
+            .select("g", "lat", "lon", "size", "nid",
+                    haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon")).alias("d")))
+    top_w = Window.partitionBy("g", "lat", "lon").orderBy("d", "nid")
+    fine_top = fine.withColumn("_r", F.row_number().over(top_w)).where(F.col("_r") <= k + 1)
+    # clearance: no point outside the block is nearer than this (latitude and longitude sides)
+    size_rad = F.radians(F.col("size"))
+    phi_max = F.radians(F.least(F.abs(F.col("lat")) + 2 * F.col("size"), F.lit(89.999999)))
+    clearance = F.least(size_rad * EARTH_RADIUS_M,
+                        2 * EARTH_RADIUS_M * F.asin(F.cos(phi_max) * F.sin(size_rad / 2)))
+    settled = (fine_top.groupBy("g", "lat", "lon")
+               .agg(F.max("d").alias("dk"), F.count(F.lit(1)).alias("c"), F.first("size").alias("size"))
+               .where((F.col("c") == k + 1) & (F.col("dk") < clearance.cast("double")))
+               .select("g", "lat", "lon"))
+    fine_lists = fine_top.join(settled, ["g", "lat", "lon"], "left_semi").select("g", "lat", "lon", "nid", "d")
+
+    # the rest search every radius-sized cell their search box overlaps
+    rest = sites.select("g", "lat", "lon").join(settled, ["g", "lat", "lon"], "left_anti")
+    phi_box = F.least(F.abs(F.col("lat")) + cell_deg, F.lit(89.999999))
+    ratio = F.least(F.lit(1.0), F.lit(math.sin(theta / 2)) / F.cos(F.radians(phi_box)))
     dlon = F.degrees(2 * F.asin(ratio))
-    q = (pts.withColumn("ci0", F.floor(F.col("lat") / cell_deg))
-         .withColumn("cj_lo", F.floor((F.col("lon") - dlon) / cell_deg))
-         .withColumn("cj_hi", F.floor((F.col("lon") + dlon) / cell_deg))
-         .select("id", "g", "lat", "lon",
-                 F.explode(F.sequence(F.col("ci0") - 1, F.col("ci0") + 1)).alias("ci"), "cj_lo", "cj_hi")
-         .select("id", "g", "lat", "lon", "ci", F.explode(F.sequence("cj_lo", "cj_hi")).alias("cj")))
-    pairs = (q.join(ref, ["g", "ci", "cj"])
-             .where(F.col("nid") != F.col("id"))
-             .select("id", "nid", haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon")).alias("distance_m"))
-             .where(F.col("distance_m") <= radius_m))
-    w = Window.partitionBy("id").orderBy("distance_m", "nid")
-    return (pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-            .select("id", "rank", "nid", "distance_m"))
+    wide_q = (rest.withColumn("ci0", _cell("lat", cell_deg))
+              .withColumn("cj_lo", F.floor((F.col("lon") - dlon) / cell_deg).cast("bigint"))
+              .withColumn("cj_hi", F.floor((F.col("lon") + dlon) / cell_deg).cast("bigint"))
+              .select("g", "lat", "lon", F.explode(F.sequence(F.col("ci0") - 1, F.col("ci0") + 1)).alias("ci"),
+                      "cj_lo", "cj_hi")
+              .select("g", "lat", "lon", "ci", F.explode(F.sequence("cj_lo", "cj_hi")).alias("cj")))
+    wide_ref = ref_ids.select("g", F.col("lat").alias("rlat"), F.col("lon").alias("rlon"), F.col("id").alias("nid"),
+                              _cell("lat", cell_deg).alias("ci"), _cell("lon", cell_deg).alias("cj"))
+    wide = (wide_q.join(wide_ref, ["g", "ci", "cj"])
+            .select("g", "lat", "lon", "nid", haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon")).alias("d"))
+            .where(F.col("d") <= radius_m))
+    wide_lists = wide.withColumn("_r", F.row_number().over(top_w)).where(F.col("_r") <= k + 1).drop("_r")
+
+    lists = fine_lists.unionByName(wide_lists)
+    per_id = (pts.join(lists, ["g", "lat", "lon"]).where(F.col("nid") != F.col("id")).where(F.col("d") <= radius_m))
+    w = Window.partitionBy("id").orderBy("d", "nid")
+    return (per_id.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("id", "rank", "nid", F.col("d").alias("distance_m")))

@@ -157,3 +157,40 @@ def test_sample_is_roughly_uniform(spark):
     low = sum(1 for m in range(1000) if m in hits)
     high = sum(1 for m in range(1000, 2000) if m in hits)
     assert sum(hits.values()) == 3000 and abs(low - high) < 150
+
+
+def test_nearest_within_dense_and_sparse_points(spark):
+    # made-up points: a dense block of 600 sites in about 30 m, a site holding 12 ids, sparse points,
+    # a second category, and points near the equator and at a high latitude
+    import random
+    from parcelframe.operators.spatial import EARTH_RADIUS_M, nearest_within
+    rnd = random.Random(3)
+    pts = []
+    for i in range(600):
+        pts.append((i, 1, 10.8 + rnd.random() * 0.0003, 106.7 + rnd.random() * 0.0003))
+    for i in range(600, 612):
+        pts.append((i, 1, 10.81, 106.71))
+    for i in range(612, 700):
+        pts.append((i, 1, 10.7 + rnd.random() * 0.05, 106.6 + rnd.random() * 0.05))
+    for i in range(700, 760):
+        pts.append((i, 2, 10.8 + rnd.random() * 0.01, 106.7 + rnd.random() * 0.01))
+    for i in range(760, 800):
+        pts.append((i, 3, rnd.random() * 0.01, rnd.random() * 0.01))
+        pts.append((i + 100, 3, 70 + rnd.random() * 0.01, 20 + rnd.random() * 0.01))
+    df = spark.createDataFrame(pts, "id bigint, g bigint, latitude double, longitude double")
+    got = {(r.id, r.rank): (r.nid, round(r.distance_m, 6)) for r in nearest_within(df, "id", "g", 5, 1000.0).collect()}
+
+    def dist(a, b):
+        p1, p2 = math.radians(a[2]), math.radians(b[2])
+        dl = math.radians(b[3]) - math.radians(a[3])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(1.0, h)))
+
+    expected = {}
+    for a in pts:
+        near = sorted((dist(a, b), b[0]) for b in pts if b[1] == a[1] and b[0] != a[0])
+        near = [x for x in near if x[0] <= 1000.0][:5]
+        for rank, (d, nid) in enumerate(near, start=1):
+            expected[(a[0], rank)] = (nid, round(d, 6))
+    assert got.keys() == expected.keys()
+    assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-4 for k in got)
