@@ -17,6 +17,7 @@ from parcelframe.functions.text import mentions_phrase_in_any, normalized_accoun
 from parcelframe.operators.clean import analysis_rows
 from parcelframe.operators.components import connected_components
 from parcelframe.operators.parallelism import spread
+from parcelframe.operators.quantiles import exact_median
 from parcelframe.operators.ranking import top_k_with_ties
 from parcelframe.operators.spatial import nearest_within
 from parcelframe.sources.tables import ListingTables
@@ -162,13 +163,16 @@ def duplicate_ad_clusters(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- prices
 
 def outliers(raw: DataFrame, k: float = 5 * 1.4826) -> DataFrame:
-    """Rows whose price per m2 lies more than ``k`` scaled MADs from its district-category median."""
+    """Rows whose price per m2 lies more than ``k`` scaled MADs from its district-category median.
+
+    Medians are exact and computed without holding a whole district-category in one task.
+    """
     rows = raw.where(~is_missing("price_million_per_m2")).dropDuplicates()
     x = rows.select("ad_id", "list_time", "area_v2", "category", "price_million_per_m2")
-    med = x.groupBy("area_v2", "category").agg(F.median("price_million_per_m2").alias("median_price_per_m2"))
-    dev = x.join(med, ["area_v2", "category"]).withColumn(
-        "absdev", F.abs(F.col("price_million_per_m2") - F.col("median_price_per_m2")))
-    mad = dev.groupBy("area_v2", "category").agg(F.median("absdev").alias("mad"))
+    keys = ["area_v2", "category"]
+    med = exact_median(x, keys, "price_million_per_m2", "median_price_per_m2")
+    dev = x.join(med, keys).withColumn("absdev", F.abs(F.col("price_million_per_m2") - F.col("median_price_per_m2")))
+    mad = exact_median(dev, keys, "absdev", "mad")
     return (dev.join(mad, ["area_v2", "category"])
             .where((F.col("mad") > 0) & (F.col("absdev") > k * F.col("mad")))
             .select("ad_id", "list_time", "area_v2", "category", "price_million_per_m2", "median_price_per_m2", "mad"))

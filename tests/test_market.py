@@ -194,3 +194,23 @@ def test_nearest_within_dense_and_sparse_points(spark):
             expected[(a[0], rank)] = (nid, round(d, 6))
     assert got.keys() == expected.keys()
     assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-4 for k in got)
+
+
+def test_exact_median_matches_sorting(spark):
+    # made-up values: groups of every size from 1 to 60, heavy ties, and one large group
+    import random
+    import statistics
+    from parcelframe.operators.quantiles import exact_median
+    rnd = random.Random(1)
+    rows = [(g, float(rnd.randint(0, 9))) for g in range(1, 61) for _ in range(g)]
+    rows += [(100, rnd.gauss(50, 10)) for _ in range(120_000)]
+    rows += [(101, None), (102, 5.0)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "x").collect()}
+    groups = {}
+    for g, x in rows:
+        if x is not None:
+            groups.setdefault(g, []).append(x)
+    assert got.keys() == groups.keys()
+    for g, xs in groups.items():
+        assert abs(got[g] - statistics.median(xs)) < 1e-9
