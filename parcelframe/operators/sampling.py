@@ -13,14 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelframe.session import ensure_checkpoint_dir
+
 
 def sample_per_stratum(members: DataFrame, stratum: str, member: str, size: Column, seed: int = 42) -> DataFrame:
     """Draw ``size`` members (an expression over the stratum's ``n``) from each stratum.
 
     ``members`` holds distinct (stratum, member) pairs.  Returns the drawn pairs.
     """
+    ensure_checkpoint_dir(members.sparkSession)
+    # materialised once: it feeds both the bucket counts and the final selection
     keyed = (members.withColumn("_key", F.xxhash64(F.lit(seed), F.col(stratum), F.col(member)))
-             .withColumn("_bucket", F.shiftright(F.col("_key"), 53)))
+             .withColumn("_bucket", F.shiftright(F.col("_key"), 53)).checkpoint())
     counts = keyed.groupBy(stratum, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(stratum).orderBy("_bucket")
     cum = (counts.withColumn("_n", F.sum("_c").over(Window.partitionBy(stratum)))

@@ -23,6 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelframe.session import ensure_checkpoint_dir
+
 EARTH_RADIUS_M = 6_371_008.8
 
 # Grid levels below the radius-sized cells: level L has cells 2**-L radius wide.
@@ -52,8 +54,9 @@ def nearest_within(points: DataFrame, id_col: str, group_col: str, k: int, radiu
     cell_deg = math.degrees(theta)
     pts = points.select(F.col(id_col).alias("id"), F.col(group_col).alias("g"),
                         F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+    ensure_checkpoint_dir(points.sparkSession)
     site_w = Window.partitionBy("g", "lat", "lon").orderBy("id")
-    ref_ids = pts.withColumn("_r", F.row_number().over(site_w)).where(F.col("_r") <= k + 1).drop("_r")
+    ref_ids = pts.withColumn("_r", F.row_number().over(site_w)).where(F.col("_r") <= k + 1).drop("_r").checkpoint()
     sites = ref_ids.groupBy("g", "lat", "lon").agg(F.count(F.lit(1)).alias("w"))
 
     # ids per cell at every fine level, summed over each cell's 3x3 block

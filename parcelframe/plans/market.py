@@ -20,6 +20,7 @@ from parcelframe.operators.parallelism import spread
 from parcelframe.operators.quantiles import exact_median
 from parcelframe.operators.ranking import top_k_with_ties
 from parcelframe.operators.spatial import nearest_within
+from parcelframe.session import ensure_checkpoint_dir
 from parcelframe.sources.tables import ListingTables
 
 
@@ -90,7 +91,8 @@ def active_inventory(raw: DataFrame, max_age_days: int = 29) -> DataFrame:
     day, summed over a per-district running window: the work is one pass over
     the ads plus a series as long as the calendar, never a per-day explosion.
     """
-    v = raw.where(F.col("ad_id").isNotNull()).select("ad_id", "list_time", "area_v2").distinct()
+    ensure_checkpoint_dir(raw.sparkSession)
+    v = raw.where(F.col("ad_id").isNotNull()).select("ad_id", "list_time", "area_v2").distinct().checkpoint()
     days = v.select("ad_id", "list_time").distinct()
     nxt = days.withColumn("next_day", F.lead("list_time").over(Window.partitionBy("ad_id").orderBy("list_time")))
     spans = v.join(nxt, ["ad_id", "list_time"]).withColumn(
@@ -98,7 +100,7 @@ def active_inventory(raw: DataFrame, max_age_days: int = 29) -> DataFrame:
                            F.coalesce(F.date_sub("next_day", 1), F.date_add("list_time", max_age_days))))
     events = (spans.select("area_v2", F.col("list_time").alias("day"), F.lit(1).alias("delta"))
               .unionByName(spans.select("area_v2", F.date_add("end_day", 1).alias("day"), F.lit(-1).alias("delta")))
-              .groupBy("area_v2", "day").agg(F.sum("delta").alias("delta")))
+              .groupBy("area_v2", "day").agg(F.sum("delta").alias("delta"))).checkpoint()
     bounds = raw.select(F.min("list_time").alias("lo"), F.max("list_time").alias("hi"))
     lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
     starts = events.groupBy("area_v2").agg(F.min("day").alias("first"))
@@ -130,8 +132,9 @@ def relisted_pairs(raw: DataFrame) -> DataFrame:
     candidates = (raw.where(F.col("ad_id").isNotNull())
                   .select("ad_id", acct.alias("acct"), "subject", "area_v2", "ward", "category", size1.alias("size1"))
                   .where("acct IS NOT NULL AND size1 IS NOT NULL AND subject IS NOT NULL"))
+    ensure_checkpoint_dir(raw.sparkSession)
     keyed = (spread(candidates).select("ad_id", "acct", subj.alias("subj"), "area_v2", "ward", "category", "size1")
-             .where("subj IS NOT NULL").distinct())
+             .where("subj IS NOT NULL").distinct().checkpoint())
     keys = ["acct", "subj", "area_v2", "ward", "category", "size1"]
     a = keyed.select(*keys, F.col("ad_id").alias("ad_id_a"))
     b = keyed.select(*keys, F.col("ad_id").alias("ad_id_b"))
@@ -167,10 +170,12 @@ def outliers(raw: DataFrame, k: float = 5 * 1.4826) -> DataFrame:
 
     Medians are exact and computed without holding a whole district-category in one task.
     """
+    ensure_checkpoint_dir(raw.sparkSession)
     rows = raw.where(~is_missing("price_million_per_m2")).dropDuplicates()
-    x = rows.select("ad_id", "list_time", "area_v2", "category", "price_million_per_m2")
+    # the distinct rows feed both medians and the final filter: materialise them once
+    x = rows.select("ad_id", "list_time", "area_v2", "category", "price_million_per_m2").checkpoint()
     keys = ["area_v2", "category"]
-    med = exact_median(x, keys, "price_million_per_m2", "median_price_per_m2")
+    med = exact_median(x, keys, "price_million_per_m2", "median_price_per_m2").checkpoint()
     dev = x.join(med, keys).withColumn("absdev", F.abs(F.col("price_million_per_m2") - F.col("median_price_per_m2")))
     mad = exact_median(dev, keys, "absdev", "mad")
     return (dev.join(mad, ["area_v2", "category"])
