@@ -102,3 +102,17 @@ def mean_half_up(units: Column, in_places: int, out_places: int) -> Column:
 def mean_or_null_if_any_missing(units: Column, in_places: int, out_places: int) -> Column:
     """Rounded exact mean that is NULL when any row of the group lacks the value."""
     return F.when(F.count(units) == F.count(F.lit(1)), mean_half_up(units, in_places, out_places))
+
+
+def exact_sum(c: str | Column, places: int) -> Column:
+    """Sum of values with at most ``places`` decimals, exact in any order (a decimal sum)."""
+    return F.sum(col_of(c).cast(f"decimal(38,{places})"))
+
+
+def exact_mean(c: str | Column, places: int) -> Column:
+    """Mean of values with at most ``places`` decimals: an exact sum divided once.
+
+    Unlike a floating-point average, the result does not depend on how rows
+    are partitioned or in which order partial sums merge.
+    """
+    return F.when(F.count(col_of(c)) > 0, exact_sum(c, places).cast("double") / F.count(col_of(c)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelframe.functions.dates import week_start_monday
-from parcelframe.functions.numeric import is_missing, mean_half_up, nan_to_null, scaled_units
+from parcelframe.functions.numeric import exact_mean, exact_sum, is_missing, mean_half_up, nan_to_null, scaled_units
 from parcelframe.functions.text import mentions_phrase_in_any, normalized_account, normalized_subject, phone_mentions
 from parcelframe.operators.clean import analysis_rows
 from parcelframe.operators.components import connected_components
@@ -218,7 +218,7 @@ def weekly_trend(raw: DataFrame) -> DataFrame:
     c = analysis_rows(raw).withColumn("week_start", week_start_monday("list_time"))
     wk = c.groupBy("area_v2", "category", "week_start").agg(
         F.countDistinct("ad_id").alias("ads"),
-        F.avg("price_million_per_m2").alias("mean_price_per_m2"))
+        exact_mean("price_million_per_m2", 2).alias("mean_price_per_m2"))
     w = Window.partitionBy("area_v2", "category").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.last("mean_price_per_m2", ignorenulls=True).over(w)
     return wk.withColumn("change_pct", 100.0 * (F.col("mean_price_per_m2") - prior) / prior)
@@ -232,13 +232,13 @@ def rolling_ward_price(raw: DataFrame, days: int = 7) -> DataFrame:
     """Rows and mean price per m2 over the last ``days`` days, per ward and listing day."""
     c = analysis_rows(raw)
     daily = c.groupBy("area_v2", "ward", "list_time").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price_million_per_m2").alias("s"),
+        F.count(F.lit(1)).alias("n"), exact_sum("price_million_per_m2", 2).alias("s"),
         F.count("price_million_per_m2").alias("c"))
     w = (Window.partitionBy("area_v2", "ward").orderBy(F.unix_date("list_time"))
          .rangeBetween(-(days - 1), 0))
     return daily.select("area_v2", "ward", "list_time",
                         F.sum("n").over(w).alias("rows_7d"),
-                        (F.sum("s").over(w) / F.sum("c").over(w)).alias("avg_price_per_m2_7d"))
+                        (F.sum("s").over(w).cast("double") / F.sum("c").over(w)).alias("avg_price_per_m2_7d"))
 
 
 def rolling_7day_ward_price(spark: SparkSession, base: str) -> DataFrame:
@@ -251,7 +251,7 @@ def grid_density(raw: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     return c.groupBy(F.floor(F.col("latitude") * cells_per_degree).cast("bigint").alias("cell_lat"),
                      F.floor(F.col("longitude") * cells_per_degree).cast("bigint").alias("cell_lon"),
                      "category").agg(
-        F.countDistinct("ad_id").alias("ads"), F.avg("price_million_per_m2").alias("mean_price_per_m2"))
+        F.countDistinct("ad_id").alias("ads"), exact_mean("price_million_per_m2", 2).alias("mean_price_per_m2"))
 
 
 def geo_grid_density(spark: SparkSession, base: str) -> DataFrame:
