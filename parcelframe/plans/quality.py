@@ -16,6 +16,7 @@ from parcelframe.functions.numeric import is_missing, nan_to_null
 from parcelframe.functions.text import normalized_name
 from parcelframe.operators.clean import serving_rows
 from parcelframe.operators.marks import mark_column
+from parcelframe.operators.parallelism import spread
 from parcelframe.operators.summary import daily_summary
 from parcelframe.plans.market import latest_wards
 from parcelframe.schema import AD_COLUMNS, RAW_PREVIEW_COLUMNS, RAW_SCHEMA, SUMMARY_KEYS
@@ -31,28 +32,33 @@ _DIGEST_OVER = 64
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, NULLs, NaNs, 'nan' text, blank text and distinct values.
 
-    The table is unpivoted to (column, value) cells inside the scan, and every
-    measure comes from one aggregate over distinct cells, partially aggregated
-    before the shuffle.  NaN counts as one value; text is compared exactly.
+    The table is unpivoted to (column, value-as-text) cells inside the scan
+    (Spark's Expand operator), and every measure comes from one aggregate
+    over distinct cells, partially aggregated before the shuffle.  Doubles
+    render NaN as ``NaN`` and -0.0 as 0.0, so NaN counts as one value; text is
+    compared exactly (long texts by a 128-bit digest).
     """
-    cells, text_cols = [], []
+    text_cols, dbl_cols = [], []
+    values = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
-        is_dbl = isinstance(f.dataType, (T.DoubleType, T.FloatType))
         if isinstance(f.dataType, T.StringType):
-            text_cols.append(i)
+            text_cols.append(str(i))
             v = c
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            dbl_cols.append(str(i))
+            v = F.when(c == 0, F.lit(0).cast(f.dataType)).otherwise(c).cast("string")
         else:
-            v = (F.when(c == 0, F.lit(0).cast(f.dataType)).otherwise(c) if is_dbl else c).cast("string")
-        nan = F.coalesce(F.isnan(c), F.lit(False)) if is_dbl else F.lit(False)
-        cells.append(F.struct(F.lit(i).alias("i"), v.alias("v"), nan.alias("nan")))
-    long = df.select(F.explode(F.array(*cells)).alias("x")).select("x.*")
+            v = c.cast("string")
+        values.append(v.alias(str(i)))
+    cells = spread(df.select(*values)).unpivot([], [str(i) for i in range(len(values))], "i", "v")
     is_text = F.col("i").isin(text_cols)
     # anchored patterns stop at the first character of ordinary text, so long bodies cost little
     nan_text = F.coalesce(F.col("v").rlike(r"^(?U)\s*(?i)nan(?U)\s*$"), F.lit(False))
     blank = F.coalesce(F.col("v").rlike(r"^(?U)\s*$"), F.lit(False))
-    long = long.select(
-        "i", "nan",
+    long = cells.select(
+        F.col("i").cast("int").alias("i"),
+        (F.col("i").isin(dbl_cols) & (F.col("v") == "NaN")).alias("nan"),
         F.when(is_text & (F.length("v") > _DIGEST_OVER), F.concat(F.lit("#"), F.md5("v"))).otherwise(F.col("v")).alias("k"),
         (is_text & nan_text).alias("nt"),
         (is_text & blank).alias("bl"))
