@@ -82,6 +82,45 @@ def ingest_inclusive_boundary(spark: SparkSession, base: str) -> DataFrame:
     return on_or_after_mark_not_stored(ads, raw, mark_column(raw)).select(*RAW_PREVIEW_COLUMNS)
 
 
+def funnel(pages: DataFrame, runs: DataFrame, districts: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per crawl: how many pages and ads survive each ingest step.
+
+    Columns: landed_pages, usable_pages, quota_pages, ads (in quota pages),
+    missing_keys, outside_districts, not_after_mark, to_append.  One pass over
+    the crawl's pages; the raw mark is a scalar subquery.
+    """
+    landed = pages.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("landed_pages"))
+    walk = quota_walk(usable_pages(pages), runs)
+    page_counts = walk.groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("usable_pages"), F.sum(F.col("kept").cast("bigint")).alias("quota_pages"))
+    ads = explode_ads(walk.where("kept"), ["crawl_id"], decode_ad_text)
+    typed = ads.select("crawl_id", *typed_ad_columns(F.col("ad")))
+    typed = typed.withColumn("list_time", epoch_ms_to_local_date("list_time_ms", "UTC"))
+    complete = F.lit(True)
+    for k in REQUIRED_KEYS:
+        complete = complete & F.col(k).isNotNull()
+    listed = districts.select("region_v2", "area_v2", F.lit(True).alias("_listed")).distinct()
+    mark = mark_column(raw)
+    t = typed.join(listed, ["region_v2", "area_v2"], "left").select(
+        "crawl_id", complete.alias("complete"), F.coalesce("_listed", F.lit(False)).alias("listed"),
+        F.coalesce(F.col("list_time") > mark, F.lit(True)).alias("after"))
+    ad_counts = t.groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("ads"),
+        F.sum((~F.col("complete")).cast("bigint")).alias("missing_keys"),
+        F.sum((F.col("complete") & ~F.col("listed")).cast("bigint")).alias("outside_districts"),
+        F.sum((F.col("complete") & F.col("listed") & ~F.col("after")).cast("bigint")).alias("not_after_mark"),
+        F.sum((F.col("complete") & F.col("listed") & F.col("after")).cast("bigint")).alias("to_append"))
+    cols = ["usable_pages", "quota_pages", "ads", "missing_keys", "outside_districts", "not_after_mark", "to_append"]
+    out = landed.join(page_counts, "crawl_id", "left").join(ad_counts, "crawl_id", "left")
+    return out.select("crawl_id", "landed_pages", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def ingest_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """How many landed pages and ads each crawl loses at each ingest step."""
+    t = ListingTables(spark, base)
+    return funnel(t.ad_pages(), t.crawl_runs(), t.districts(), t.raw_ads())
+
+
 def run_ingest(spark: SparkSession, pages: DataFrame, runs: DataFrame, districts: DataFrame,
                raw_path: str, raw: DataFrame | None = None, inclusive: bool = False,
                zone: str = "UTC", fmt: str = "parquet") -> tuple[datetime.date | None, int]:

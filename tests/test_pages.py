@@ -120,3 +120,13 @@ def test_page_reports_run_on_landed_tables(spark):
     assert set(r.bucket for r in late.collect()) <= {"future", "0", "1", "2-6", "7-29", "30+"}
     days = landing.listing_day_in_zone(spark, base).where(F.col("local_day") < F.col("utc_day")).count()
     assert days == 0
+
+
+def test_ingest_funnel_adds_up(spark):
+    base = data_dir("sf0.01")
+    rows = ingest.ingest_funnel(spark, base).collect()
+    appended = ingest.ingest_pages_to_raw(spark, base).count()
+    assert sum(r.to_append for r in rows) == appended
+    for r in rows:
+        assert r.ads == r.missing_keys + r.outside_districts + r.not_after_mark + r.to_append
+        assert r.landed_pages >= r.usable_pages >= r.quota_pages
