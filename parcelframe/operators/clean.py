@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parcelframe.functions.numeric import nan_to_null, price_in_billions, round_half_up
 from parcelframe.schema import ANALYSIS_COLUMNS
 
+# Source tag the served tables carry in their `sources` column.
 SOURCE_TAG = "NhaTot"
 
 # Categories whose missing room count means "no rooms" (land, commercial).
@@ -29,7 +30,7 @@ def since_mark(df: DataFrame, mark: Column | object | None, inclusive: bool = Tr
         return df
     m = mark if isinstance(mark, Column) else F.lit(mark)
     test = (F.col("list_time") >= m) if inclusive else (F.col("list_time") > m)
-    # one reference to the mark: a NULL mark makes the test NULL, which keeps the row
+    # the mark appears once in the filter: a NULL mark makes the test NULL, which keeps the row
     return df.where(F.coalesce(test, F.lit(True)))
 
 

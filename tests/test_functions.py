@@ -84,7 +84,7 @@ def test_title_certificate_mention_ignores_diacritics(spark):
     assert [r[0] for r in df.select(mentions_phrase("t", "so hong")).collect()] == [True, True, False, False, False]
 
 
-def test_phone_mentions_match_a_reference_scan(spark):
+def test_phone_mentions_match_python_regex(spark):
     # made-up numbers for the test
     texts = ["gọi 0975 227 996 hoặc 0874440425", "10975227996", "0975.227.996.", "0 9 7 5 2 2 7 9 9 6 7",
              "09752279961", "x0975227996x 0123456789", "0975  227996", None, ""]
