@@ -19,6 +19,7 @@ from parcelframe.functions.numeric import typed_ad_columns
 from parcelframe.operators.marks import mark_column, mark_value
 from parcelframe.operators.quota import quota_walk
 from parcelframe.schema import AD_COLUMNS, DEFAULT_FALSE_FLAGS, RAW_PREVIEW_COLUMNS, REQUIRED_KEYS
+from parcelframe.plans.landing import write_quarantine
 from parcelframe.sources.pages import decode_ad_text, explode_ads, usable_pages
 from parcelframe.sources.sinks import append_table
 from parcelframe.sources.tables import ListingTables
@@ -123,13 +124,18 @@ def ingest_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 def run_ingest(spark: SparkSession, pages: DataFrame, runs: DataFrame, districts: DataFrame,
                raw_path: str, raw: DataFrame | None = None, inclusive: bool = False,
-               zone: str = "UTC", fmt: str = "parquet") -> tuple[datetime.date | None, int]:
+               zone: str = "UTC", fmt: str = "parquet",
+               quarantine_path: str | None = None) -> tuple[datetime.date | None, int]:
     """Append new typed ads to the raw table at ``raw_path``; return the mark used and rows appended.
 
     The mark is read once, before writing, and fixed as a literal, so the
     append never races with its own filter.  Rerunning over the same pages
-    appends nothing (strict mode) or nothing new for the mark's day.
+    appends nothing (strict mode) or nothing new for the mark's day.  With
+    ``quarantine_path``, pages that are not status 200 or not a JSON object
+    with an ``ads`` array are appended there, payload included.
     """
+    if quarantine_path:
+        write_quarantine(pages, quarantine_path, fmt)
     mark = mark_value(raw) if raw is not None else None
     ads = typed_ads(pages, runs, districts, zone)
     new = on_or_after_mark_not_stored(ads, raw, mark) if (inclusive and raw is not None) else after_mark(ads, mark)

@@ -21,7 +21,7 @@ from parcelframe.operators.summary import daily_summary
 from parcelframe.plans.market import latest_wards
 from parcelframe.schema import AD_COLUMNS, RAW_PREVIEW_COLUMNS, RAW_SCHEMA, SUMMARY_KEYS
 from parcelframe.session import ensure_checkpoint_dir, scratch_path
-from parcelframe.sources.sinks import overwrite_table
+from parcelframe.sources.sinks import append_table, overwrite_table
 from parcelframe.sources.tables import ListingTables
 
 # Text values longer than this are compared by a 128-bit digest when counting
@@ -105,6 +105,11 @@ def coordinate_issues(raw: DataFrame, lat_range=(10.3, 11.2), lon_range=(106.3,
             .where(F.col("reason").isNotNull()))
 
 
+def run_coordinate_quarantine(raw: DataFrame, side_table: str, fmt: str = "parquet") -> None:
+    """Append raw rows with missing or out-of-area coordinates to a side table."""
+    append_table(coordinate_issues(raw), side_table, fmt)
+
+
 def coordinate_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return coordinate_issues(ListingTables(spark, base).raw_ads())
 

@@ -19,6 +19,7 @@ from parcelframe.operators.clean import SOURCE_TAG, serving_rows, since_mark
 from parcelframe.operators.marks import mark_column, mark_value
 from parcelframe.operators.summary import daily_summary, newest_first
 from parcelframe.schema import HOUSE_COLUMNS, SUMMARY_COLUMNS
+from parcelframe.session import ensure_checkpoint_dir
 from parcelframe.sources.sinks import append_table, overwrite_partitions, overwrite_table
 from parcelframe.sources.tables import ListingTables
 
@@ -122,6 +123,17 @@ def house_merge_latest(spark: SparkSession, base: str) -> DataFrame:
     return merge_latest(t.house_served(), t.raw_ads())
 
 
+def run_house_merge(spark: SparkSession, house_path: str, raw: DataFrame, fmt: str = "parquet") -> None:
+    """Merge cleaned raw ads into the house table at ``house_path``, one current row per ad.
+
+    The merged rows are checkpointed before the table is replaced, so the
+    overwrite never reads the files it deletes; rerunning changes nothing.
+    """
+    ensure_checkpoint_dir(spark)
+    merged = merge_latest(spark.read.format(fmt).load(house_path), raw).checkpoint()
+    overwrite_table(merged, house_path, fmt, partition_by=["list_time"])
+
+
 def summary_for_export(analysis: DataFrame, wards: DataFrame, source: str = SOURCE_TAG) -> DataFrame:
     """Daily summary tagged with ward names (one row per matching ward row) and its source."""
     names = wards.select("area_v2", "ward", "ward_name")

@@ -130,3 +130,11 @@ def test_ingest_funnel_adds_up(spark):
     for r in rows:
         assert r.ads == r.missing_keys + r.outside_districts + r.not_after_mark + r.to_append
         assert r.landed_pages >= r.usable_pages >= r.quota_pages
+
+
+def test_ingest_quarantines_unusable_pages(spark, scratch):
+    rows = [(1, 13096, 1, 0, 200, page_body([ad(1)], 1)), (1, 13096, 2, 1, 502, "<html>bad gateway</html>")]
+    ingest.run_ingest(spark, pages_df(spark, rows), runs_df(spark), districts_df(spark), f"{scratch}/raw",
+                      quarantine_path=f"{scratch}/quarantine")
+    q = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert [(r.page, r.reason, r.payload) for r in q] == [(2, "status", "<html>bad gateway</html>")]

@@ -127,3 +127,18 @@ def test_summary_export_keeps_every_ward_row(spark):
     analysis = refresh.refresh_house_analysis(spark, base)
     assert out.count() >= analysis.count()
     assert out.select("sources").distinct().collect()[0][0] == "NhaTot"
+
+
+def test_house_merge_job_is_idempotent(spark, scratch):
+    base = data_dir("sf0.001")
+    t = ListingTables(spark, base)
+    path = f"{scratch}/house"
+    t.house_served().write.partitionBy("list_time").parquet(path)
+    refresh.run_house_merge(spark, path, t.raw_ads())
+    once = spark.read.parquet(path)
+    cols = sorted(once.columns)
+    first = sorted(tuple(r) for r in once.select(*cols).collect())
+    assert len(first) == once.select("ad_id").distinct().count()
+    refresh.run_house_merge(spark, path, t.raw_ads())
+    second = sorted(tuple(r) for r in spark.read.parquet(path).select(*cols).collect())
+    assert second == first
