@@ -47,6 +47,10 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_decode(spark: SparkSession, base: str) -> DataFrame:
+    """One row per ad of every page whose body is a JSON object with an ``ads`` array.
+
+    Reads the tables stored under ``base``.
+    """
     return decode_pages(ListingTables(spark, base).ad_pages())
 
 
@@ -58,6 +62,10 @@ def quarantined_pages(pages: DataFrame, with_payload: bool = False) -> DataFrame
 
 
 def landed_page_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Landed pages that cannot be ingested, with reason ``status`` or ``corrupt``.
+
+    Reads the tables stored under ``base``.
+    """
     return quarantined_pages(ListingTables(spark, base).ad_pages())
 
 
@@ -119,6 +127,7 @@ def resume_requests(pages: DataFrame, runs: DataFrame, districts: DataFrame) ->
 
 
 def crawl_resume_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Page requests still needed to finish stopped crawls, from the tables stored under ``base``."""
     t = ListingTables(spark, base)
     return resume_requests(t.ad_pages(), t.crawl_runs(), t.districts())
 
@@ -136,6 +145,10 @@ def rejected_ads(pages: DataFrame) -> DataFrame:
 
 
 def require_keys_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Ads of usable pages that lack a required key, with the missing keys in order.
+
+    Reads the tables stored under ``base``.
+    """
     return rejected_ads(ListingTables(spark, base).ad_pages())
 
 
@@ -150,6 +163,10 @@ def listing_days(pages: DataFrame, zone: str = "Asia/Ho_Chi_Minh") -> DataFrame:
 
 
 def listing_day_in_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Each page ad's epoch-ms list_time as its UTC day and its day in ``zone``.
+
+    Reads the tables stored under ``base``.
+    """
     return listing_days(ListingTables(spark, base).ad_pages())
 
 
@@ -165,6 +182,10 @@ def lateness_report(pages: DataFrame) -> DataFrame:
 
 
 def late_ad_report(spark: SparkSession, base: str) -> DataFrame:
+    """Ads per requested district and lateness bucket (fetch day minus listing day).
+
+    Reads the tables stored under ``base``.
+    """
     return lateness_report(ListingTables(spark, base).ad_pages())
 
 
@@ -184,6 +205,10 @@ def presence(pages: DataFrame) -> DataFrame:
 
 
 def ad_crawl_presence(spark: SparkSession, base: str) -> DataFrame:
+    """Per ad id seen in usable pages: crawls, first and last fetch, districts, versions.
+
+    Reads the tables stored under ``base``.
+    """
     return presence(ListingTables(spark, base).ad_pages())
 
 
@@ -210,6 +235,10 @@ def coverage(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawl and district: usable pages and ads landed against the claimed total and quota.
+
+    Reads the tables stored under ``base``.
+    """
     t = ListingTables(spark, base)
     return coverage(t.ad_pages(), t.crawl_runs())
 
@@ -232,6 +261,10 @@ def run_health(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def crawl_run_health(spark: SparkSession, base: str) -> DataFrame:
+    """One row per crawl run: pages, failed pages, districts reached and duration.
+
+    Reads the tables stored under ``base``.
+    """
     t = ListingTables(spark, base)
     return run_health(t.ad_pages(), t.crawl_runs())
 
@@ -244,6 +277,7 @@ def error_rates(pages: DataFrame) -> DataFrame:
 
 
 def page_error_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Landed pages per UTC fetch day, status and body usability, from the tables stored under ``base``."""
     return error_rates(ListingTables(spark, base).ad_pages())
 
 
@@ -257,4 +291,8 @@ def listing_totals(pages: DataFrame) -> DataFrame:
 
 
 def district_listing_totals(spark: SparkSession, base: str) -> DataFrame:
+    """The API's reported ad total per district and UTC day, from the day's latest page 1.
+
+    Reads the tables stored under ``base``.
+    """
     return listing_totals(ListingTables(spark, base).ad_pages())

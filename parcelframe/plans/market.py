@@ -25,6 +25,7 @@ from parcelframe.sources.tables import ListingTables
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
+    """Lazy handles on the listing tables stored under ``base``, from the tables stored under ``base``."""
     return ListingTables(spark, base).raw_ads()
 
 
@@ -40,6 +41,10 @@ def price_history(raw: DataFrame) -> DataFrame:
 
 
 def price_change_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct (ad, day, price) in time order with the change from the previous price.
+
+    Reads the tables stored under ``base``.
+    """
     return price_history(_raw(spark, base))
 
 
@@ -64,6 +69,10 @@ def lifetimes(raw: DataFrame) -> DataFrame:
 
 
 def ad_lifetime(spark: SparkSession, base: str) -> DataFrame:
+    """One row per ad: first and last day, versions, stored rows, first and last price.
+
+    Reads the tables stored under ``base``.
+    """
     return lifetimes(_raw(spark, base))
 
 
@@ -79,6 +88,10 @@ def first_and_returning(raw: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_ads(spark: SparkSession, base: str) -> DataFrame:
+    """Per listing day: ads seen for the first time and ads seen on an earlier day.
+
+    Reads the tables stored under ``base``.
+    """
     return first_and_returning(_raw(spark, base))
 
 
@@ -115,6 +128,10 @@ def active_inventory(raw: DataFrame, max_age_days: int = 29) -> DataFrame:
 
 
 def active_inventory_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Ads on the market per day and district: latest listing at most ``max_age_days`` old.
+
+    Reads the tables stored under ``base``.
+    """
     return active_inventory(_raw(spark, base))
 
 
@@ -146,6 +163,10 @@ def relisted_pairs(raw: DataFrame) -> DataFrame:
 
 
 def relisted_ads(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of different ad ids with the same account, subject, place, category and size.
+
+    Reads the tables stored under ``base``.
+    """
     return relisted_pairs(_raw(spark, base))
 
 
@@ -160,6 +181,10 @@ def duplicate_clusters(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_ad_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters of ads linked by a shared (ward, normalised subject), transitively.
+
+    Reads the tables stored under ``base``.
+    """
     return duplicate_clusters(_raw(spark, base))
 
 
@@ -184,6 +209,10 @@ def outliers(raw: DataFrame, k: float = 5 * 1.4826) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose price per m2 lies more than ``k`` scaled MADs from its district-category median.
+
+    Reads the tables stored under ``base``.
+    """
     return outliers(_raw(spark, base))
 
 
@@ -195,6 +224,10 @@ def histogram(raw: DataFrame, width: float = 10.0) -> DataFrame:
 
 
 def price_per_m2_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct raw rows per category and price-per-m2 bucket of ``width`` million.
+
+    Reads the tables stored under ``base``.
+    """
     return histogram(_raw(spark, base))
 
 
@@ -210,6 +243,10 @@ def district_daily(raw: DataFrame) -> DataFrame:
 
 
 def district_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """District, day and category averages over cleaned distinct rows, skipping missing measures.
+
+    Reads the tables stored under ``base``.
+    """
     return district_daily(_raw(spark, base))
 
 
@@ -225,6 +262,10 @@ def weekly_trend(raw: DataFrame) -> DataFrame:
 
 
 def weekly_district_price_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly mean price per m2 per district and category, with the change from the prior week.
+
+    Reads the tables stored under ``base``.
+    """
     return weekly_trend(_raw(spark, base))
 
 
@@ -242,6 +283,10 @@ def rolling_ward_price(raw: DataFrame, days: int = 7) -> DataFrame:
 
 
 def rolling_7day_ward_price(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and mean price per m2 over the last ``days`` days, per ward and listing day.
+
+    Reads the tables stored under ``base``.
+    """
     return rolling_ward_price(_raw(spark, base))
 
 
@@ -255,6 +300,10 @@ def grid_density(raw: DataFrame, cells_per_degree: int = 100) -> DataFrame:
 
 
 def geo_grid_density(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct ads and mean price per m2 per grid cell and category.
+
+    Reads the tables stored under ``base``.
+    """
     return grid_density(_raw(spark, base))
 
 
@@ -269,6 +318,10 @@ def comparables(served: DataFrame, k: int = 5, radius_m: float = 1000.0) -> Data
 
 
 def comparable_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Each served ad's ``k`` nearest served ads of its category within ``radius_m``.
+
+    Reads the tables stored under ``base``.
+    """
     return comparables(ListingTables(spark, base).house_served())
 
 
@@ -291,6 +344,10 @@ def ward_summary_info(raw: DataFrame, wards: DataFrame) -> DataFrame:
 
 
 def ward_summary_with_info(spark: SparkSession, base: str) -> DataFrame:
+    """Daily distinct ads per ward with the ward's name, population and ads per 10k residents.
+
+    Reads the tables stored under ``base``.
+    """
     t = ListingTables(spark, base)
     return ward_summary_info(t.raw_ads(), t.ward_info())
 
@@ -302,6 +359,10 @@ def top_wards(raw: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_wards_daily(spark: SparkSession, base: str) -> DataFrame:
+    """The ``k`` wards with the most distinct ads on each day, ties at the cut kept.
+
+    Reads the tables stored under ``base``.
+    """
     return top_wards(_raw(spark, base))
 
 
@@ -314,6 +375,10 @@ def top_agencies(raw: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_agencies_by_district(spark: SparkSession, base: str) -> DataFrame:
+    """The ``k`` accounts with the most distinct ads in each district, ties at the cut kept.
+
+    Reads the tables stored under ``base``.
+    """
     return top_agencies(_raw(spark, base))
 
 
@@ -327,6 +392,7 @@ def category_mix(raw: DataFrame) -> DataFrame:
 
 
 def category_mix_by_district(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each category among a district's distinct ads, from the tables stored under ``base``."""
     return category_mix(_raw(spark, base))
 
 
@@ -340,6 +406,10 @@ def account_activity(raw: DataFrame) -> DataFrame:
 
 
 def account_activity_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per normalised account and day: distinct ads, districts and stored rows.
+
+    Reads the tables stored under ``base``.
+    """
     return account_activity(_raw(spark, base))
 
 
@@ -358,6 +428,10 @@ def legal_mentions(raw: DataFrame, phrase: str = "so hong") -> DataFrame:
 
 
 def legal_document_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Share of a district's ads whose subject or body mentions ``phrase``, diacritics ignored.
+
+    Reads the tables stored under ``base``.
+    """
     return legal_mentions(_raw(spark, base))
 
 
@@ -368,4 +442,8 @@ def phone_exposures(raw: DataFrame) -> DataFrame:
 
 
 def phone_number_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct raw rows whose body exposes a phone number, with the number of mentions.
+
+    Reads the tables stored under ``base``.
+    """
     return phone_exposures(_raw(spark, base))

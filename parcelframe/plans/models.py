@@ -53,6 +53,10 @@ def cluster_locations(served: DataFrame, k: int = 12, seed: int = 7) -> DataFram
 
 
 def location_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Assign each served ad (its latest row) to one of ``k`` geographic clusters.
+
+    Reads the tables stored under ``base``.
+    """
     return cluster_locations(ListingTables(spark, base).house_served())
 
 
@@ -85,6 +89,10 @@ def price_predictions(raw: DataFrame, seed: int = 11) -> DataFrame:
 
 
 def price_model(spark: SparkSession, base: str) -> DataFrame:
+    """Predict price per m2 of held-out listings from place, category, size, rooms and day.
+
+    Reads the tables stored under ``base``.
+    """
     return price_predictions(ListingTables(spark, base).raw_ads())
 
 
@@ -110,6 +118,10 @@ def rooms_imputation(raw: DataFrame, seed: int = 13) -> DataFrame:
 
 
 def rooms_imputation_model(spark: SparkSession, base: str) -> DataFrame:
+    """Predict room counts of homes; score missing ones and held-out known ones.
+
+    Reads the tables stored under ``base``.
+    """
     return rooms_imputation(ListingTables(spark, base).raw_ads())
 
 

@@ -79,6 +79,10 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def data_quality_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One row per column: rows, NULLs, NaNs, 'nan' text, blank text and distinct values.
+
+    Reads the tables stored under ``base``.
+    """
     return profile(ListingTables(spark, base).raw_ads())
 
 
@@ -93,6 +97,10 @@ def price_inconsistencies(raw: DataFrame, threshold: float = 0.01) -> DataFrame:
 
 
 def price_consistency_check(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose supplied price per m2 differs from price / size by more than ``threshold`` (relative).
+
+    Reads the tables stored under ``base``.
+    """
     return price_inconsistencies(ListingTables(spark, base).raw_ads())
 
 
@@ -111,6 +119,10 @@ def run_coordinate_quarantine(raw: DataFrame, side_table: str, fmt: str = "parqu
 
 
 def coordinate_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Rows with missing coordinates or coordinates outside the city's bounding box.
+
+    Reads the tables stored under ``base``.
+    """
     return coordinate_issues(ListingTables(spark, base).raw_ads())
 
 
@@ -123,6 +135,10 @@ def unlisted_districts(raw: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def unlisted_district_ads(spark: SparkSession, base: str) -> DataFrame:
+    """Raw ads of districts missing from the configured list, per district.
+
+    Reads the tables stored under ``base``.
+    """
     t = ListingTables(spark, base)
     return unlisted_districts(t.raw_ads(), t.districts())
 
@@ -135,6 +151,10 @@ def missing_wards(raw: DataFrame, wards: DataFrame) -> DataFrame:
 
 
 def wards_missing_from_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """(district, ward) pairs used by ads but absent from the ward dimension.
+
+    Reads the tables stored under ``base``.
+    """
     t = ListingTables(spark, base)
     return missing_wards(t.raw_ads(), t.ward_info())
 
@@ -146,6 +166,10 @@ def clean_ward_dimension(wards: DataFrame) -> DataFrame:
 
 
 def ward_dimension_latest(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per ward with its name normalised (NFC, spacing, capitalised words).
+
+    Reads the tables stored under ``base``.
+    """
     return clean_ward_dimension(ListingTables(spark, base).ward_info())
 
 
@@ -157,6 +181,10 @@ def dedup_summary(summary: DataFrame) -> DataFrame:
 
 
 def summary_log_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Summary rows once each, flagging group keys that hold more than one distinct row.
+
+    Reads the tables stored under ``base``.
+    """
     return dedup_summary(ListingTables(spark, base).summary_log())
 
 
@@ -182,6 +210,10 @@ def reconcile(summary: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def summary_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Full outer join of logged summaries with a fresh computation for the days they cover.
+
+    Reads the tables stored under ``base``.
+    """
     t = ListingTables(spark, base)
     return reconcile(t.summary_log(), t.raw_ads())
 
@@ -199,6 +231,7 @@ def stale_served(served: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def house_served_stale_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Served rows superseded by a later raw version of the same ad, from the tables stored under ``base``."""
     t = ListingTables(spark, base)
     return stale_served(t.house_served(), t.raw_ads())
 

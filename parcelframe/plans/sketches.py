@@ -34,6 +34,10 @@ def price_quartiles(raw: DataFrame) -> DataFrame:
 
 
 def ward_price_percentiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quartiles of price per m2 per ward and category, with the exact count.
+
+    Reads the tables stored under ``base``.
+    """
     return price_quartiles(ListingTables(spark, base).raw_ads())
 
 
@@ -46,6 +50,7 @@ def price_index(raw: DataFrame) -> DataFrame:
 
 
 def approx_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Daily approximate median price per m2 per category, from the tables stored under ``base``."""
     return price_index(ListingTables(spark, base).raw_ads())
 
 
@@ -57,6 +62,10 @@ def distinct_accounts(raw: DataFrame) -> DataFrame:
 
 
 def distinct_accounts_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct posting accounts per district and day, from HyperLogLog sketches.
+
+    Reads the tables stored under ``base``.
+    """
     return distinct_accounts(ListingTables(spark, base).raw_ads())
 
 
@@ -73,6 +82,10 @@ def heavy_hitters(raw: DataFrame, share: float = 0.05) -> DataFrame:
 
 
 def heavy_hitter_wards(spark: SparkSession, base: str) -> DataFrame:
+    """Wards holding at least ``share`` of all raw rows, with their row counts.
+
+    Reads the tables stored under ``base``.
+    """
     return heavy_hitters(ListingTables(spark, base).raw_ads())
 
 
@@ -83,4 +96,8 @@ def district_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> D
 
 
 def stratified_sample_ads(spark: SparkSession, base: str) -> DataFrame:
+    """A uniform sample of ``ceil(fraction * n)`` distinct ads from each district of ``n`` ads.
+
+    Reads the tables stored under ``base``.
+    """
     return district_sample(ListingTables(spark, base).raw_ads())
