@@ -112,6 +112,7 @@ def merge_latest(served: DataFrame, raw: DataFrame) -> DataFrame:
             .unionByName(serving_rows(raw).withColumn("_is_raw", F.lit(1)))
             .where(F.col("ad_id").isNotNull()))
     order = ["list_time", "_is_raw", "price", "price_million_per_m2", "size"]
+    # full ties are settled by the remaining columns, largest first, so the choice is deterministic
     rest = [c for c in HOUSE_COLUMNS if c not in order and c != "ad_id"]
     best = cand.groupBy("ad_id").agg(F.max(F.struct(*order, *rest)).alias("b"))
     return best.select("ad_id", *[F.col(f"b.{c}").alias(c) for c in HOUSE_COLUMNS if c != "ad_id"]).select(*HOUSE_COLUMNS)

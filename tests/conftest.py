@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import os
 import tempfile
 from pathlib import Path
@@ -50,6 +52,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return "nan" if v != v else round(v, 6)
     return v

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelframe.functions.text import PHONE_PATTERN
-from parcelframe.plans import landing, market, quality, sketches
+from parcelframe.plans import landing, market, quality, refresh, sketches
 from parcelframe.operators.components import connected_components
 from tests.conftest import assert_same_rows, data_dir, oracle_rows, rows_of
 
@@ -46,6 +46,17 @@ ORACLES = [
     (landing.crawl_coverage, "crawl_district_coverage.sql"),
     (landing.district_listing_totals, "reported_district_totals.sql"),
     (landing.page_requests, "planned_page_requests.sql"),
+    (landing.page_decode, "ads_of_decodable_pages.sql"),
+    (landing.require_keys_rejects, "ads_missing_required_keys.sql"),
+    (landing.listing_day_in_zone, "page_ad_listing_days.sql"),
+    (landing.late_ad_report, "ad_lateness_buckets.sql"),
+    (landing.ad_crawl_presence, "ad_presence_in_crawls.sql"),
+    (refresh.summary_export_append, "summary_rows_to_append.sql"),
+    (refresh.refresh_house_keep_history, "house_with_history_kept.sql"),
+    (refresh.house_merge_latest, "house_latest_per_ad.sql"),
+    (quality.summary_reconcile, "logged_against_fresh_summary.sql"),
+    (refresh.high_water_mark, "table_marks.sql"),
+    (quality.ward_dimension_latest, "current_ward_rows.sql"),
 ]
 
 
