@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelframe.functions.text import PHONE_PATTERN
-from parcelframe.plans import landing, market, quality, refresh, sketches
+from parcelframe.plans import ingest, landing, market, quality, refresh, sketches
 from parcelframe.operators.components import connected_components
 from tests.conftest import assert_same_rows, data_dir, oracle_rows, rows_of
 
@@ -57,6 +57,11 @@ ORACLES = [
     (quality.summary_reconcile, "logged_against_fresh_summary.sql"),
     (refresh.high_water_mark, "table_marks.sql"),
     (quality.ward_dimension_latest, "current_ward_rows.sql"),
+    (ingest.ingest_pages_to_raw, "typed_ads_after_raw_mark.sql"),
+    (ingest.ingest_inclusive_boundary, "typed_ads_from_raw_mark_not_stored.sql"),
+    (landing.landed_page_quarantine, "unusable_landed_pages.sql"),
+    (landing.crawl_resume_requests, "stopped_crawl_missing_pages.sql"),
+    (refresh.refresh_if_new_data, "raw_and_serving_marks.sql"),
 ]
 
 
