@@ -100,3 +100,24 @@ def test_phrase_in_any_text(spark):
     df = spark.createDataFrame([("Có SỔ HỒNG", None), (None, "nhà so\thong"), ("x", "sổ hồngxx"), (None, None)], "a string, b string")
     got = [r[0] for r in df.select(mentions_phrase_in_any(["a", "b"], "so hong")).collect()]
     assert got == [True, True, False, False]
+
+
+def test_mean_half_up_matches_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = st.lists(st.integers(min_value=-10_000_000, max_value=10_000_000), min_size=1, max_size=12)
+
+    @settings(max_examples=40, deadline=None)
+    @given(st.lists(values, min_size=1, max_size=6))
+    def check(groups):
+        rows = [(g, v / 1000.0) for g, vs in enumerate(groups) for v in vs]
+        df = spark.createDataFrame(rows, "g int, x double")
+        got = dict(df.groupBy("g").agg(mean_half_up(scaled_units("x", 3), 3, 2).alias("m")).collect())
+        for g, vs in enumerate(groups):
+            exact = sum(Decimal(v) / 1000 for v in vs) / len(vs)
+            assert Decimal(str(got[g])) == exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    check()
