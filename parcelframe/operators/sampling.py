@@ -2,7 +2,7 @@
 
 Every member gets a pseudo-random key from a seeded hash; the sample of a
 stratum is its ``k`` smallest keys, which is a uniformly random ``k``-subset.
-Keys are cut into 2048 ordered buckets; per-stratum bucket counts (a small
+Keys are cut into 65,536 ordered buckets; per-stratum bucket counts (a small
 aggregate) locate the bucket holding the k-th key, so only that one bucket
 of each stratum is ranked row by row.  No task ever holds a whole stratum,
 even when one stratum holds a third of the rows.
@@ -24,7 +24,7 @@ def sample_per_stratum(members: DataFrame, stratum: str, member: str, size: Colu
     ensure_checkpoint_dir(members.sparkSession)
     # materialised once: it feeds both the bucket counts and the final selection
     keyed = (members.withColumn("_key", F.xxhash64(F.lit(seed), F.col(stratum), F.col(member)))
-             .withColumn("_bucket", F.shiftright(F.col("_key"), 53)).checkpoint())
+             .withColumn("_bucket", F.shiftright(F.col("_key"), 48)).checkpoint())
     counts = keyed.groupBy(stratum, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(stratum).orderBy("_bucket")
     cum = (counts.withColumn("_n", F.sum("_c").over(Window.partitionBy(stratum)))

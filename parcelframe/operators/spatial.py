@@ -44,6 +44,25 @@ def _cell(c: str, size: Column | float) -> Column:
     return F.floor(F.col(c) / size).cast("bigint")
 
 
+# Sub-groups a site is split into before its smallest ids are picked.
+SITE_SALTS = 64
+
+
+def smallest_ids_per_site(pts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` smallest ids of each site (same group and coordinates).
+
+    A site holding a large share of all points (a placeholder location, say)
+    is first split by a hash of the id into sub-groups, each keeping its own
+    ``n`` smallest; the site then picks from at most ``SITE_SALTS * n`` rows,
+    so no task sorts a whole crowded site.
+    """
+    salted = pts.withColumn("_s", F.pmod(F.xxhash64("id"), F.lit(SITE_SALTS)))
+    part = Window.partitionBy("g", "lat", "lon", "_s").orderBy("id")
+    first = salted.withColumn("_r", F.row_number().over(part)).where(F.col("_r") <= n).drop("_r", "_s")
+    whole = Window.partitionBy("g", "lat", "lon").orderBy("id")
+    return first.withColumn("_r", F.row_number().over(whole)).where(F.col("_r") <= n).drop("_r")
+
+
 def nearest_within(points: DataFrame, id_col: str, group_col: str, k: int, radius_m: float,
                    lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """For each point, its ``k`` nearest other points of the same group within ``radius_m``.
@@ -55,8 +74,7 @@ def nearest_within(points: DataFrame, id_col: str, group_col: str, k: int, radiu
     pts = points.select(F.col(id_col).alias("id"), F.col(group_col).alias("g"),
                         F.col(lat).alias("lat"), F.col(lon).alias("lon"))
     ensure_checkpoint_dir(points.sparkSession)
-    site_w = Window.partitionBy("g", "lat", "lon").orderBy("id")
-    ref_ids = pts.withColumn("_r", F.row_number().over(site_w)).where(F.col("_r") <= k + 1).drop("_r").checkpoint()
+    ref_ids = smallest_ids_per_site(pts, k + 1).checkpoint()
     sites = ref_ids.groupBy("g", "lat", "lon").agg(F.count(F.lit(1)).alias("w"))
 
     # ids per cell at every fine level, summed over each cell's 3x3 block
