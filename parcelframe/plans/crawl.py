@@ -33,6 +33,31 @@ def run_crawl(spark: SparkSession, districts: DataFrame, landed_path: str, crawl
     append_table(pages, landed_path)
 
 
+def run_crawl_and_ingest(spark: SparkSession, tables: ListingTables, landed_path: str, raw_path: str,
+                         quarantine_path: str, crawl_id: int, region: int = 13000, page_size: int = 20,
+                         quota: int = 200, options: dict[str, str] | None = None) -> int:
+    """The ingest job: land one crawl's pages, then append its new ads to the raw table.
+
+    Pages are landed first (so a failed ingest never loses fetched bodies),
+    then read back and ingested with the raw mark read once before writing;
+    unusable pages go to the quarantine table.  Returns the rows appended.
+    """
+    from parcelframe.plans.ingest import run_ingest
+
+    opts = {"transport": "http", "pause_s": "5", **(options or {})}
+    append_table(crawl_pages(spark, tables.districts(), crawl_id, region, page_size, quota, opts), landed_path)
+    pages = spark.read.parquet(landed_path).where(F.col("crawl_id") == crawl_id)
+    runs = spark.createDataFrame([(crawl_id, region, page_size, quota)],
+                                 "crawl_id bigint, region_v2 bigint, page_size int, quota int")
+    try:
+        raw = spark.read.parquet(raw_path)
+    except Exception as err:  # no raw table yet: everything loads
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        raw = None
+    return run_ingest(spark, pages, runs, tables.districts(), raw_path, raw=raw, quarantine_path=quarantine_path)[1]
+
+
 def crawl_listing_api(spark: SparkSession, base: str) -> DataFrame:
     """Re-run the most recent crawl's paging against its landed bodies (no network needed)."""
     t = ListingTables(spark, base)

@@ -59,3 +59,25 @@ def test_replayed_crawl_lands_only_pages_that_were_landed(spark):
     assert ok.join(landed, ["crawl_id", "area_v2", "page"], "left_anti").count() == 0
     assert out.select("area_v2").distinct().count() == spark.read.parquet(f"{base}/districts.parquet").count()
     assert out.groupBy("area_v2").agg(F.max("page").alias("m")).where("m > 11").count() == 0
+
+
+def test_crawl_then_ingest(spark, tmp_path):
+    from parcelframe.sources.tables import ListingTables
+    base = data_dir("sf0.01")
+    tables = ListingTables(spark, base)
+    latest = tables.crawl_runs().orderBy(F.col("started_at").desc()).first()
+    n = crawl.run_crawl_and_ingest(spark, tables, f"{tmp_path}/landed", f"{tmp_path}/raw", f"{tmp_path}/q",
+                                   int(latest["crawl_id"]),
+                                   options={"transport": "replay", "pages_path": tables.path("ad_pages"), "pause_s": "0"})
+    assert n > 0 and spark.read.parquet(f"{tmp_path}/raw").count() == n
+    again = crawl.run_crawl_and_ingest(spark, tables, f"{tmp_path}/landed", f"{tmp_path}/raw", f"{tmp_path}/q",
+                                       int(latest["crawl_id"]),
+                                       options={"transport": "replay", "pages_path": tables.path("ad_pages"), "pause_s": "0"})
+    assert again == 0
+
+
+def test_command_line_report(spark, tmp_path):
+    from parcelframe.__main__ import main
+    out = f"{tmp_path}/report"
+    assert main(["report", "--base", data_dir("sf0.001"), "--name", "district_daily_summary", "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
