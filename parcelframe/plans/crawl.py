@@ -58,6 +58,29 @@ def run_crawl_and_ingest(spark: SparkSession, tables: ListingTables, landed_path
     return run_ingest(spark, pages, runs, tables.districts(), raw_path, raw=raw, quarantine_path=quarantine_path)[1]
 
 
+def run_resume(spark: SparkSession, tables: ListingTables, landed_path: str, crawl_id: int,
+               options: dict[str, str] | None = None) -> int:
+    """Resume a stopped crawl: fetch only the pages it still needs and land them under its crawl id.
+
+    Pages already landed usable are not fetched again.  Returns the number of
+    pages fetched.  The request list is bounded by districts times quota pages.
+    """
+    from parcelframe.plans.landing import resume_requests
+
+    run = tables.crawl_runs().where(F.col("crawl_id") == crawl_id).first()
+    todo = (resume_requests(spark.read.parquet(landed_path), tables.crawl_runs(), tables.districts())
+            .where(F.col("crawl_id") == crawl_id).select("area_v2", "page").collect())
+    if not todo:
+        return 0
+    spec = ",".join(f"{r['area_v2']}:{r['page']}" for r in todo)
+    opts = {"transport": "http", "pause_s": "5", **(options or {})}
+    register(spark)
+    pages = (spark.read.format("listing_api").option("pages", spec).option("region", str(run["region_v2"]))
+             .option("crawl_id", str(crawl_id)).option("page_size", str(run["page_size"])).options(**opts).load())
+    append_table(pages, landed_path)
+    return len(todo)
+
+
 def crawl_listing_api(spark: SparkSession, base: str) -> DataFrame:
     """Re-run the most recent crawl's paging against its landed bodies (no network needed)."""
     t = ListingTables(spark, base)

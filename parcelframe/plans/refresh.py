@@ -180,9 +180,23 @@ def run_refresh(spark: SparkSession, tables: ListingTables, house_path: str, ana
 
 
 def run_keep_history(spark: SparkSession, tables: ListingTables, house_path: str, fmt: str = "parquet") -> None:
-    """Replace only the house days on or after the serving mark with refreshed rows."""
+    """Replace only the house days on or after the serving mark with refreshed rows.
+
+    Days before the mark are untouched.  A served day on or after the mark
+    that no longer has any refreshed row has its partition overwritten with
+    no rows, so served rows on or after the mark are always replaced.
+    """
+    ensure_checkpoint_dir(spark)
     mark = mark_value(tables.summary_log())
-    overwrite_partitions(house_rows(tables.raw_ads(), mark), house_path, ["list_time"], fmt)
+    fresh = house_rows(tables.raw_ads(), mark).checkpoint()
+    served_days = spark.read.format(fmt).load(house_path).select("list_time").distinct()
+    if mark is not None:
+        served_days = served_days.where(F.col("list_time") >= F.lit(mark))
+    emptied = served_days.join(fresh.select("list_time").distinct(), "list_time", "left_anti").collect()
+    overwrite_partitions(fresh, house_path, ["list_time"], fmt)
+    empty = fresh.limit(0).drop("list_time")
+    for r in emptied:
+        empty.write.format(fmt).mode("overwrite").save(f"{house_path}/list_time={r['list_time'].isoformat()}")
 
 
 def run_summary_export(spark: SparkSession, tables: ListingTables, summary_path: str, fmt: str = "parquet") -> None:

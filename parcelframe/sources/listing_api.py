@@ -128,11 +128,33 @@ def crawl_district(transport, crawl_id: int, region: int, area: int, page_size:
             time.sleep(pause_s)
 
 
+def fetch_pages(transport, crawl_id: int, region: int, area: int, pages: list[int], page_size: int,
+                pause_s: float):
+    """Fetch exactly the given pages of one district, in order (resuming a stopped crawl)."""
+    for i, page in enumerate(sorted(pages)):
+        if i and pause_s:
+            time.sleep(pause_s)
+        status, body = transport.get(region, area, page, page_size)
+        yield (crawl_id, area, page, datetime.datetime.now(datetime.timezone.utc), status, body)
+
+
+def _requested_pages(spec: str) -> dict[int, list[int]]:
+    """Parse ``"area:page,area:page,..."`` into pages per district."""
+    out: dict[int, list[int]] = {}
+    for item in spec.split(","):
+        if item.strip():
+            area, page = item.split(":")
+            out.setdefault(int(area), []).append(int(page))
+    return out
+
+
 class ListingApiReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.o = options
 
     def partitions(self):
+        if self.o.get("pages"):
+            return [InputPartition(a) for a in sorted(_requested_pages(self.o["pages"]))]
         return [InputPartition(int(a)) for a in self.o["districts"].split(",") if a.strip()]
 
     def read(self, partition):
@@ -142,14 +164,19 @@ class ListingApiReader(DataSourceReader):
         else:
             transport = HttpTransport(o["base_url"], float(o.get("timeout_s", "30")), int(o.get("retries", "3")),
                                       float(o.get("backoff_s", "5")))
+        if o.get("pages"):
+            yield from fetch_pages(transport, int(o["crawl_id"]), int(o["region"]), partition.value,
+                                   _requested_pages(o["pages"])[partition.value], int(o.get("page_size", "20")),
+                                   float(o.get("pause_s", "5")))
+            return
         yield from crawl_district(transport, int(o["crawl_id"]), int(o["region"]), partition.value,
                                   int(o.get("page_size", "20")), int(o.get("quota", "200")),
                                   float(o.get("pause_s", "5")), int(o.get("max_pages", "1000")))
 
 
 class ListingApiSource(DataSource):
-    """Options: districts (comma list), region, crawl_id, page_size, quota, pause_s,
-    transport (``http`` with base_url, or ``replay`` with pages_path)."""
+    """Options: districts (comma list) or pages (``area:page`` list, fetched as given), region,
+    crawl_id, page_size, quota, pause_s, transport (``http`` with base_url, or ``replay`` with pages_path)."""
 
     @classmethod
     def name(cls) -> str:

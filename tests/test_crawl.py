@@ -81,3 +81,33 @@ def test_command_line_report(spark, tmp_path):
     out = f"{tmp_path}/report"
     assert main(["report", "--base", data_dir("sf0.001"), "--name", "district_daily_summary", "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_resume_fetches_only_missing_pages(spark, tmp_path):
+    from parcelframe.plans.landing import resume_requests
+    from parcelframe.sources.tables import ListingTables
+    base = data_dir("sf0.1")
+    tables = ListingTables(spark, base)
+    stopped = tables.crawl_runs().where("status = 'stopped'").first()
+    landed = f"{tmp_path}/landed"
+    spark.read.parquet(tables.path("ad_pages")).write.parquet(landed)
+    before = resume_requests(spark.read.parquet(landed), tables.crawl_runs(), tables.districts()).count()
+    n = crawl.run_resume(spark, tables, landed, int(stopped["crawl_id"]),
+                         options={"transport": "replay", "pages_path": tables.path("ad_pages"), "pause_s": "0"})
+    assert n == before > 0
+    fetched = spark.read.parquet(landed).count() - spark.read.parquet(tables.path("ad_pages")).count()
+    assert fetched == n
+
+
+def test_keep_history_job_replaces_days_from_the_mark(spark, tmp_path):
+    from parcelframe.plans import refresh
+    from parcelframe.sources.tables import ListingTables
+    base = data_dir("sf0.01")
+    tables = ListingTables(spark, base)
+    house = f"{tmp_path}/house"
+    tables.house_served().write.partitionBy("list_time").parquet(house)
+    refresh.run_keep_history(spark, tables, house)
+    cols = sorted(tables.house_served().columns)
+    got = sorted(map(tuple, spark.read.parquet(house).select(*cols).collect()), key=repr)
+    expected = sorted(map(tuple, refresh.refresh_house_keep_history(spark, base).select(*cols).collect()), key=repr)
+    assert got == expected
