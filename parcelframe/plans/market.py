@@ -150,16 +150,15 @@ def relisted_pairs(raw: DataFrame) -> DataFrame:
                   .select("ad_id", acct.alias("acct"), "subject", "area_v2", "ward", "category", size1.alias("size1"))
                   .where("acct IS NOT NULL AND size1 IS NOT NULL AND subject IS NOT NULL"))
     ensure_checkpoint_dir(raw.sparkSession)
+    first = raw.where(F.col("ad_id").isNotNull()).groupBy("ad_id").agg(F.min("list_time").alias("first_day"))
+    # each keyed ad carries its first day, so the pair join needs no lookups afterwards
     keyed = (spread(candidates).select("ad_id", "acct", subj.alias("subj"), "area_v2", "ward", "category", "size1")
-             .where("subj IS NOT NULL").distinct().checkpoint())
+             .where("subj IS NOT NULL").distinct().join(first, "ad_id").checkpoint())
     keys = ["acct", "subj", "area_v2", "ward", "category", "size1"]
-    a = keyed.select(*keys, F.col("ad_id").alias("ad_id_a"))
-    b = keyed.select(*keys, F.col("ad_id").alias("ad_id_b"))
-    pairs = a.join(b, keys).where(F.col("ad_id_a") < F.col("ad_id_b")).select("ad_id_a", "ad_id_b").distinct()
-    first = raw.where(F.col("ad_id").isNotNull()).groupBy("ad_id").agg(F.min("list_time").alias("first_day"))
-    fa = first.select(F.col("ad_id").alias("ad_id_a"), F.col("first_day").alias("first_day_a"))
-    fb = first.select(F.col("ad_id").alias("ad_id_b"), F.col("first_day").alias("first_day_b"))
-    return pairs.join(fa, "ad_id_a").join(fb, "ad_id_b").select("ad_id_a", "ad_id_b", "first_day_a", "first_day_b")
+    a = keyed.select(*keys, F.col("ad_id").alias("ad_id_a"), F.col("first_day").alias("first_day_a"))
+    b = keyed.select(*keys, F.col("ad_id").alias("ad_id_b"), F.col("first_day").alias("first_day_b"))
+    return (a.join(b, keys).where(F.col("ad_id_a") < F.col("ad_id_b"))
+            .select("ad_id_a", "ad_id_b", "first_day_a", "first_day_b").distinct())
 
 
 def relisted_ads(spark: SparkSession, base: str) -> DataFrame:
