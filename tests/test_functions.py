@@ -66,7 +66,7 @@ def test_account_normalisation(spark):
 
 
 def test_subject_normalisation_composes_unicode(spark):
-    decomposed = "Nhà  Đẹp "  # "Nhà Đẹp" written with combining marks
+    decomposed = unicodedata.normalize("NFD", "Nhà  Đẹp ")
     df = spark.createDataFrame([(decomposed,), ("  NHÀ   đẹp",), ("nan",), ("",)], "s string")
     got = [r[0] for r in df.select(normalized_subject("s")).collect()]
     assert got[0] == got[1] == "nhà đẹp"
@@ -74,9 +74,9 @@ def test_subject_normalisation_composes_unicode(spark):
 
 
 def test_ward_name_normalisation(spark):
-    df = spark.createDataFrame([("  phường   bình  thạnh ",), ("PHƯƠØNG",)], "s string")
+    df = spark.createDataFrame([("  phường   bình  thạnh ",), (unicodedata.normalize("NFD", "PHƯỜNG  AN"),)], "s string")
     got = [r[0] for r in df.select(normalized_name("s")).collect()]
-    assert got[0] == "Phường Bình Thạnh"
+    assert got == ["Phường Bình Thạnh", "Phường An"]
 
 
 def test_title_certificate_mention_ignores_diacritics(spark):
