@@ -269,7 +269,7 @@ def export_raw(raw: DataFrame, out_path: str, fmt: str = "parquet") -> DataFrame
     src = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
     expected = src.count()
     overwrite_table(src, out_path, fmt, partition_by=["list_time"])
-    back = spark.read.format(fmt).schema(RAW_SCHEMA).load(out_path)
+    back = spark.read.format(fmt).schema(RAW_SCHEMA).load(out_path).select(*AD_COLUMNS)
     written = back.count()
     if written != expected:
         raise RuntimeError(f"export wrote {written} rows, expected {expected}")
