@@ -126,3 +126,51 @@ AD_PAGES_SCHEMA = T.StructType([
     T.StructField("http_status", T.IntegerType(), True),
     T.StructField("payload", T.StringType(), True),
 ])
+
+CRAWL_RUNS_SCHEMA = T.StructType([
+    T.StructField("crawl_id", T.LongType(), True),
+    T.StructField("started_at", T.TimestampType(), True),
+    T.StructField("finished_at", T.TimestampType(), True),
+    T.StructField("status", T.StringType(), True),
+    T.StructField("region_v2", T.LongType(), True),
+    T.StructField("page_size", T.IntegerType(), True),
+    T.StructField("quota", T.IntegerType(), True),
+])
+
+DISTRICTS_SCHEMA = T.StructType([
+    T.StructField("area_v2", T.LongType(), True),
+    T.StructField("region_v2", T.LongType(), True),
+    T.StructField("district_name", T.StringType(), True),
+])
+
+WARD_INFO_SCHEMA = T.StructType([
+    T.StructField("ward", T.LongType(), True),
+    T.StructField("area_v2", T.LongType(), True),
+    T.StructField("ward_name", T.StringType(), True),
+    T.StructField("ward_kind", T.StringType(), True),
+    T.StructField("population", T.LongType(), True),
+    T.StructField("area_km2", T.DoubleType(), True),
+    T.StructField("updated_at", T.TimestampType(), True),
+])
+
+HOUSE_SCHEMA = T.StructType(
+    [T.StructField(n, RAW_SCHEMA[n].dataType if n not in ("price",) else T.DoubleType(), True)
+     for n in ANALYSIS_COLUMNS] + [T.StructField("sources", T.StringType(), True)])
+
+SUMMARY_LOG_SCHEMA = T.StructType(
+    [T.StructField(n, T.LongType() if n != "list_time" else T.DateType(), True) for n in SUMMARY_KEYS]
+    + [T.StructField(n, T.DoubleType(), True) for n in ("average_price", "average_price_per_m2", "average_size")]
+    + [T.StructField("number_list", T.LongType(), True),
+       T.StructField("ward_name", T.StringType(), True),
+       T.StructField("sources", T.StringType(), True)])
+
+# Declared schema of every stored table, by table name.
+TABLE_SCHEMAS = {
+    "ad_pages": AD_PAGES_SCHEMA,
+    "crawl_runs": CRAWL_RUNS_SCHEMA,
+    "raw_ads": RAW_SCHEMA,
+    "districts": DISTRICTS_SCHEMA,
+    "ward_info": WARD_INFO_SCHEMA,
+    "house_served": HOUSE_SCHEMA,
+    "summary_log": SUMMARY_LOG_SCHEMA,
+}

@@ -11,7 +11,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelframe.schema import RAW_SCHEMA
+from parcelframe.schema import RAW_SCHEMA, TABLE_SCHEMAS
+
+# Formats that carry their own schema; any other format is read with the declared one.
+SELF_DESCRIBING = ("parquet", "orc", "delta", "iceberg", "jdbc", "catalog")
 
 TABLE_NAMES = (
     "ad_pages", "crawl_runs", "raw_ads", "districts", "ward_info", "house_served", "summary_log",
@@ -38,6 +41,8 @@ class ListingTables:
         return f"{self.base.rstrip('/')}/{name}{suffix}"
 
     def table(self, name: str, schema=None) -> DataFrame:
+        if schema is None and self.fmt not in SELF_DESCRIBING:
+            schema = TABLE_SCHEMAS.get(name)
         if self.fmt == "catalog":
             df = self.spark.table(f"{self.base}.{name}")
             return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]) if schema else df

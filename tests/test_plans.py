@@ -78,3 +78,16 @@ def test_typed_ads_round_trip_through_pages(spark):
     exp = expected.select([F.nanvl(c, F.lit(None)).alias(c) if t.simpleString() == "double" else F.col(c)
                            for c, t in ((f.name, f.dataType) for f in RAW_SCHEMA.fields)])
     assert back.exceptAll(exp).count() == 0 and exp.exceptAll(back).count() == 0
+
+
+def test_tables_in_json_read_with_declared_schemas(spark, tmp_path):
+    from parcelframe.schema import TABLE_SCHEMAS
+    src = data_dir("sf0.001")
+    for t in TABLE_SCHEMAS:
+        spark.read.parquet(f"{src}/{t}.parquet").write.json(f"{tmp_path}/{t}.json")
+    as_json = ListingTables(spark, str(tmp_path), fmt="json")
+    for t, schema in TABLE_SCHEMAS.items():
+        assert as_json.table(t).schema == schema
+    from parcelframe.operators.marks import mark_column
+    got = refresh.house_analysis_rows(as_json.raw_ads(), mark_column(as_json.summary_log()))
+    assert rows_of(got) == rows_of(refresh.refresh_house_analysis(spark, src))
