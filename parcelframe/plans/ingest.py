@@ -139,6 +139,15 @@ def run_ingest(spark: SparkSession, pages: DataFrame, runs: DataFrame, districts
     mark = mark_value(raw) if raw is not None else None
     ads = typed_ads(pages, runs, districts, zone)
     new = on_or_after_mark_not_stored(ads, raw, mark) if (inclusive and raw is not None) else after_mark(ads, mark)
+    if inclusive and raw is not None and mark is not None:
+        # ads without an id never match a stored (ad_id, day) pair; on a rerun, skip those whose
+        # whole row the mark's day already holds, so the rerun appends nothing new
+        stored = raw.where((F.col("list_time") == F.lit(mark)) & F.col("ad_id").isNull()).select(*AD_COLUMNS).distinct()
+        same = None
+        for c in AD_COLUMNS:
+            cond = new[c].eqNullSafe(stored[c])
+            same = cond if same is None else same & cond
+        new = new.join(stored, same, "left_anti")
     new = new.persist()
     try:
         n = new.count()

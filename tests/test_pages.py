@@ -138,3 +138,16 @@ def test_ingest_quarantines_unusable_pages(spark, scratch):
                       quarantine_path=f"{scratch}/quarantine")
     q = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert [(r.page, r.reason, r.payload) for r in q] == [(2, "status", "<html>bad gateway</html>")]
+
+
+def test_inclusive_rerun_appends_nothing(spark, scratch):
+    raw_path = f"{scratch}/raw"
+    day1 = 1704153600000
+    first = pages_df(spark, [(1, 13096, 1, 0, 200, page_body([ad(1, ms=day1)], 1))])
+    ingest.run_ingest(spark, first, runs_df(spark), districts_df(spark), raw_path)
+    second = pages_df(spark, [(2, 13096, 1, 60, 200, page_body([ad(1, ms=day1), ad(3, ms=day1), ad(None, ms=day1)], 3))])
+    runs2 = runs_df(spark, crawls=(2,))
+    assert ingest.run_ingest(spark, second, runs2, districts_df(spark), raw_path,
+                             raw=spark.read.parquet(raw_path), inclusive=True)[1] == 2
+    assert ingest.run_ingest(spark, second, runs2, districts_df(spark), raw_path,
+                             raw=spark.read.parquet(raw_path), inclusive=True)[1] == 0
