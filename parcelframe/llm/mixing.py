@@ -97,19 +97,21 @@ def rake(cells: DataFrame, targets: Mapping[str, float | Mapping[str, float]], t
 
 
 def sample_to_targets(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]] = DEFAULT_TARGETS,
-                      max_tokens: int | None = None, seed: int = 11) -> DataFrame:
+                      max_tokens: int | None = None, shortfall: float = 0.05, seed: int = 11) -> DataFrame:
     """Sample ``docs`` so that tokens follow the target shares; adds ``_probability``.
 
-    ``docs`` comes from :func:`with_cells`.  The sample is the largest that
-    keeps the fitted proportions without repeating a document, or is scaled
-    down to ``max_tokens`` expected tokens.  A document's draw depends on its
-    id alone, so a rerun keeps the same documents.  Repeated rows share one
-    draw, and an empty input gives an empty sample.
+    ``docs`` comes from :func:`with_cells`.  No document is repeated, so scarce
+    cells are kept whole and may fall short of their weight; the sample is the
+    largest in which such cells hold at most the share ``shortfall`` of all
+    weight, or is scaled down to ``max_tokens`` expected tokens.  A document's
+    draw depends on its id alone, so a rerun keeps the same documents.
+    Repeated rows share one draw, and an empty input gives an empty sample.
     """
     dims = [f"_{name}" for name in targets]
     cells = staged(docs.groupBy(*dims).agg(F.sum("_tokens").alias("tokens")), "mix_cells")
     fitted = rake(cells, {f"_{name}": t for name, t in targets.items()}).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    most, total = fitted.agg(F.max("ratio"), F.sum("weight")).first()
+    parts = F.ceil(F.col("weight") * 1_000_000).cast("long")  # weights sum to 1
+    most, total = fitted.where("weight > 0").agg(F.percentile("ratio", F.lit(1 - shortfall), parts), F.sum("weight")).first()
     scale = 1.0 / most if most else 0.0
     if max_tokens is not None and total:
         scale = min(scale, max_tokens / total)
