@@ -27,7 +27,7 @@ from parcelframe.llm.common import hash_order, read_table, staged
 
 SEQUENCE_TOKENS = 2048
 #: Words whose ids a worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 2_000_000
 
 
 class WordEncoder:
