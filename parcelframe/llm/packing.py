@@ -15,13 +15,14 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
+from tokenizers import Tokenizer
 
 from parcelframe.llm.common import hash_order, read_table, staged
 
@@ -38,10 +39,12 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        self.path, self.known = path, {}
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the Spark task has one core
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        return Tokenizer.from_file(self.path)
 
     def learn(self, words: list[str]) -> None:
         for at in range(0, len(words), 512):
@@ -62,20 +65,17 @@ class WordEncoder:
             return b"".join(map(self.known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
-    """The worker's encoder, kept between tasks with the words it knows."""
-    return WordEncoder(path)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Each document's ids, then id 0, cut into pieces of ``limit`` tokens; only the last may be shorter.
 
     A null text counts as empty and gives the single id 0.  ``with_ids`` adds
     the ids themselves as little-endian 32-bit integers.
     """
+    # a worker keeps its copy between tasks, and with it the words it knows
+    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer))
+
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode
+        encode = encoder.value.encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -161,8 +161,9 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     Documents without secrets, also those with a null text, stay as they are.
     """
     findings, _ = scan_versions(docs)
-    hit = staged(findings.where(F.size("spans") > 0).select(F.col("path").alias("doc_id"), "spans").distinct(), "secret_paths")
-    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    joined = docs.join(hit, "doc_id", "left").withColumn("text", clean)
-    return joined.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text").cast("long"))).select(*docs.columns)
+    hit = staged(findings.where(F.size("spans") > 0).select(F.col("path").alias("doc_id"), F.col("spans").alias("_secrets"))
+                 .distinct(), "secret_paths")
+    found = F.col("_secrets").isNotNull()
+    joined = docs.join(hit, "doc_id", "left").withColumn(
+        "text", F.when(found, redact(F.col("text"), F.col("_secrets"))).otherwise(F.col("text")))
+    return joined.withColumn("n_chars", F.when(found, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
