@@ -4,7 +4,7 @@ A landed page is one fetched body: ``crawl_id, area_v2, page, fetched_at,
 http_status, payload``.  Bodies are decoded with a declared schema: the page
 object with ``total`` and ``ads`` kept as an array of raw JSON texts, so one
 malformed ad never spoils its page, then each ad is decoded on its own.
-Bodies that are not JSON objects keep their text in ``_corrupt_record``.
+Bodies that are not exactly one JSON object are unusable.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from parcelframe.schema import AD_TEXT_SCHEMA
 PAGE_ENVELOPE = T.StructType([
     T.StructField("total", T.StringType(), True),
     T.StructField("ads", T.ArrayType(T.StringType(), True), True),
-    T.StructField("_corrupt_record", T.StringType(), True),
 ])
 
 PAGE_KEYS = ["crawl_id", "area_v2", "page"]
@@ -27,10 +26,11 @@ PAGE_KEYS = ["crawl_id", "area_v2", "page"]
 
 def with_envelope(pages: DataFrame) -> DataFrame:
     """Add ``body`` (the decoded envelope) and ``usable_body`` to landed pages."""
-    body = F.from_json("payload", PAGE_ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    return (pages.withColumn("body", body)
-            .withColumn("usable_body", F.coalesce(F.col("body.ads").isNotNull() & F.col("body._corrupt_record").isNull(),
-                                                  F.lit(False))))
+    # read as the only element of a list, so that text after the object makes the body invalid
+    bodies = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), T.ArrayType(PAGE_ENVELOPE),
+                         {"allowSingleQuotes": "false"})
+    return (pages.withColumn("body", F.when(F.size(bodies) == 1, bodies[0]))
+            .withColumn("usable_body", F.col("body.ads").isNotNull()))
 
 
 def is_usable(status_col: str = "http_status") -> Column:

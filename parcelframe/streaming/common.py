@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,13 +10,25 @@ from parcelframe.session import ensure_checkpoint_dir
 from parcelframe.sources.sinks import overwrite_partitions
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the cluster's file system holds a single file, not a folder, under ``path``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the cluster's file system holds anything under ``path``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of a table: a folder, or a single file given by its path."""
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(f".{fmt}") and not path.endswith("/") and "." in os.path.basename(path):
+    if is_file(spark, path):
         folder, name = path.rsplit("/", 1)
         # a single-file table: watch its folder for files of that name
         return reader.option("pathGlobFilter", name).load(folder)
@@ -37,15 +47,11 @@ def upsert_by_partition(batch: DataFrame, target: str, keys: list[str], partitio
     ensure_checkpoint_dir(spark)
     batch = batch.checkpoint()
     touched = batch.select(partition_col).distinct()
-    try:
-        existing = spark.read.format(fmt).load(target)
-        old = (existing.join(touched, partition_col, "left_semi")
+    merged = batch
+    if exists(spark, target):  # not before the first batch
+        old = (spark.read.format(fmt).load(target).join(touched, partition_col, "left_semi")
                .join(batch.select(*keys), keys, "left_anti"))
         merged = old.select(*batch.columns).unionByName(batch)
-    except Exception as err:  # the target does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        merged = batch
     overwrite_partitions(merged.checkpoint(), target, [partition_col], fmt)
 
 
@@ -54,7 +60,3 @@ def run_available(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
-
-
-def batch_partition(df: DataFrame, epoch_id: int) -> DataFrame:
-    return df.withColumn("_batch", F.lit(epoch_id))

@@ -30,7 +30,7 @@ from parcelframe.schema import AD_COLUMNS, AD_PAGES_SCHEMA, RAW_PREVIEW_COLUMNS
 from parcelframe.session import ensure_checkpoint_dir, scratch_path
 from parcelframe.sources.sinks import overwrite_partitions
 from parcelframe.sources.tables import ListingTables
-from parcelframe.streaming.common import file_stream, run_available
+from parcelframe.streaming.common import exists, file_stream, run_available
 
 GROUP = ["crawl_id", "area_v2"]
 
@@ -38,11 +38,8 @@ GROUP = ["crawl_id", "area_v2"]
 def _start_mark(spark: SparkSession, raw: DataFrame, state_dir: str):
     """The raw mark at the stream's first start, remembered in the stream's state folder."""
     path = f"{state_dir}/start_mark"
-    try:
+    if exists(spark, path):
         return spark.read.parquet(path).first()["mark"]
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
     mark = mark_value(raw)
     spark.createDataFrame([(mark,)], "mark date").coalesce(1).write.mode("overwrite").parquet(path)
     return mark
@@ -78,14 +75,11 @@ def start_ingest(spark: SparkSession, pages_path: str, runs: DataFrame, district
         if mark is not None:
             fresh = fresh.where(F.col("list_time") > F.lit(mark))
         fresh = fresh.withColumn("g_crawl", F.col("crawl_id")).withColumn("g_area", F.col("page_area_v2")).checkpoint()
-        try:
+        old_days = None
+        if exists(s, cand):
             old_days = (s.read.format(fmt).load(cand).join(
                 groups.withColumnRenamed("crawl_id", "g_crawl").withColumnRenamed("area_v2", "g_area"),
                 ["g_crawl", "g_area"], "left_semi").select("list_time").distinct().checkpoint())
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            old_days = None
         overwrite_partitions(fresh, cand, ["g_crawl", "g_area"], fmt)
         # a touched group whose pages no longer yield ads gets its candidate partition emptied
         gone = (groups.withColumnRenamed("crawl_id", "g_crawl").withColumnRenamed("area_v2", "g_area")
@@ -119,9 +113,6 @@ def stream_ingest_pages(spark: SparkSession, base: str) -> DataFrame:
     t = ListingTables(spark, base)
     root = scratch_path(spark, "stream_ingest")
     start_ingest(spark, t.path("ad_pages"), t.crawl_runs(), t.districts(), t.raw_ads(), f"{root}/raw", root)
-    try:
-        return spark.read.parquet(f"{root}/raw").select(*RAW_PREVIEW_COLUMNS)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], t.raw_ads().select(*RAW_PREVIEW_COLUMNS).schema)
+    if not exists(spark, f"{root}/raw"):  # no page held an ad after the mark
+        return t.raw_ads().select(*RAW_PREVIEW_COLUMNS).limit(0)
+    return spark.read.parquet(f"{root}/raw").select(*RAW_PREVIEW_COLUMNS)
