@@ -108,10 +108,10 @@ def _ads_and_total(status: int, body: str) -> tuple[int | None, int | None]:
 
 
 def crawl_district(transport, crawl_id: int, region: int, area: int, page_size: int, quota: int,
-                   pause_s: float, max_pages: int):
+                   pause_s: float):
     """Fetch one district's pages in order; yield one landed row per fetched page."""
     page, running, n_pages = 1, 0, None
-    while page <= max_pages and (n_pages is None or page <= n_pages):
+    while n_pages is None or page <= n_pages:
         status, body = transport.get(region, area, page, page_size)
         yield (crawl_id, area, page, datetime.datetime.now(datetime.timezone.utc), status, body)
         n_ads, total = _ads_and_total(status, body)
@@ -171,7 +171,7 @@ class ListingApiReader(DataSourceReader):
             return
         yield from crawl_district(transport, int(o["crawl_id"]), int(o["region"]), partition.value,
                                   int(o.get("page_size", "20")), int(o.get("quota", "200")),
-                                  float(o.get("pause_s", "5")), int(o.get("max_pages", "1000")))
+                                  float(o.get("pause_s", "5")))
 
 
 class ListingApiSource(DataSource):

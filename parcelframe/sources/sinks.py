@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 
 def _writer(df: DataFrame, fmt: str, mode: str, partition_by: list[str] | None, options: dict | None):
+    if partition_by:
+        # gathers a small partition's rows in one file and still splits a large one's
+        df = df.hint("rebalance", *partition_by)
     w = df.write.format(fmt).mode(mode).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
