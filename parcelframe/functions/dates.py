@@ -11,9 +11,18 @@ _MS_PER_DAY = 86_400_000
 _US_PER_DAY = 86_400_000_000
 
 
+# First and last day of the years 1 to 9999, as days since 1970-01-01.
+_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
+
+
+def _plausible(ms: Column) -> Column:
+    """The instant, or NULL outside the years 1 to 9999 (nanoseconds taken for milliseconds, say)."""
+    return F.when(ms.between(_FIRST_DAY * _MS_PER_DAY, (_LAST_DAY - 1) * _MS_PER_DAY), ms)
+
+
 def epoch_ms_to_utc_date(ms: str | Column) -> Column:
-    """Calendar day in UTC of an epoch-millisecond instant (floor division by a day)."""
-    return F.date_from_unix_date(F.floor(col_of(ms) / _MS_PER_DAY).cast("int"))
+    """Calendar day in UTC of an epoch-millisecond instant; NULL outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.floor(_plausible(col_of(ms)) / _MS_PER_DAY).cast("int"))
 
 
 def epoch_ms_to_local_date(ms: str | Column, tz: str) -> Column:
@@ -24,7 +33,7 @@ def epoch_ms_to_local_date(ms: str | Column, tz: str) -> Column:
     """
     if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
         return epoch_ms_to_utc_date(ms)
-    wall_utc = F.timestamp_add("MILLISECOND", col_of(ms), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    wall_utc = F.timestamp_add("MILLISECOND", _plausible(col_of(ms)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_utc))
 
 

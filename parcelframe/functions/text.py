@@ -2,7 +2,7 @@
 
 Trimming, case folding, white-space collapsing and pattern counts run as
 built-in JVM expressions.  Unicode normalisation has no built-in Spark
-function, so NFC and diacritic folding are small Arrow-batched pandas UDFs.
+function, so NFC is a small Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def _fold_table() -> dict[int, object]:
     table: dict[int, object] = {}
     for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
         base = "".join(ch for ch in unicodedata.normalize("NFD", chr(cp)) if not unicodedata.combining(ch))
-        if base and base != chr(cp):
+        if len(base) == 1 and base != chr(cp):
             table[cp] = base
     for cp in range(0x0300, 0x0370):
         table[cp] = None
@@ -68,19 +68,12 @@ def _fold_table() -> dict[int, object]:
 _FOLD = _fold_table()
 
 
-def _fold(v: str) -> str:
-    folded = v.translate(_FOLD)
-    if folded.isascii():
-        return folded
-    # rare letters outside the table: decompose and drop marks
-    decomposed = unicodedata.normalize("NFD", folded)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-
-
-@F.pandas_udf(T.StringType())
-def fold_diacritics(s: pd.Series) -> pd.Series:
-    """Decompose, drop combining marks and read ``đ``/``Đ`` as ``d``/``D``."""
-    return s.map(lambda v: _fold(v) if isinstance(v, str) else None)
+def folded_text(c: str | Column) -> Column:
+    """Text in lower case without diacritics, ``đ`` read as ``d``."""
+    letters = {chr(cp): base for cp, base in _FOLD.items() if base is not None}
+    marks = "".join(chr(cp) for cp, base in _FOLD.items() if base is None)
+    # characters of the first list without a partner in the second are deleted
+    return F.lower(F.translate(col_of(c), "".join(letters) + marks, "".join(letters.values())))
 
 
 def normalized_subject(c: str | Column = "subject") -> Column:
@@ -95,41 +88,11 @@ def normalized_name(c: str | Column) -> Column:
     return F.initcap(F.lower(t))
 
 
-def folded_text(c: str | Column) -> Column:
-    """Text without diacritics, lower case, white-space runs as one space."""
-    return F.regexp_replace(F.lower(fold_diacritics(col_of(c))), rf"{_WS}+", " ")
-
-
-def mentions_phrase(c: str | Column, phrase: str) -> Column:
-    """True when the folded text holds ``phrase`` as whole words."""
-    return F.coalesce(folded_text(c).rlike(rf"(?U)(?<!\w){phrase}(?!\w)"), F.lit(False))
-
-
-def _phrase_matcher(phrase: str):
-    words = [re.escape(w) for w in phrase.split()]
-    pattern = re.compile(r"(?<!\w)" + r"\s+".join(words) + r"(?!\w)")
-
-    def found(v) -> bool:
-        return isinstance(v, str) and pattern.search(_fold(v).lower()) is not None
-    return found
-
-
 def mentions_phrase_in_any(cols: list[str | Column], phrase: str) -> Column:
-    """True when any of the texts, folded (no diacritics, lower case, single spaces), holds ``phrase``.
-
-    One Arrow-batched UDF reads all the texts and returns only a flag, so long
-    texts cross to Python once and nothing large comes back.
-    """
-    found = _phrase_matcher(phrase)
-
-    @F.pandas_udf(T.BooleanType())
-    def any_mention(*series: pd.Series) -> pd.Series:
-        out = pd.Series(False, index=series[0].index)
-        for s in series:
-            out |= s.map(found).astype(bool)
-        return out
-
-    return any_mention(*[col_of(c) for c in cols])
+    """True when any of the texts, diacritics and case ignored, holds the words of ``phrase`` in a row."""
+    words = r"\s+".join(re.escape(w) for w in phrase.split())
+    found = [F.coalesce(folded_text(c).rlike(rf"(?U)(?<!\w){words}(?!\w)"), F.lit(False)) for c in cols]
+    return F.greatest(*found, F.lit(False))
 
 
 # A contact phone number: a 0 then nine more digits, single spaces or dots

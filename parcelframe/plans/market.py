@@ -16,7 +16,6 @@ from parcelframe.functions.numeric import exact_mean, exact_sum, is_missing, mea
 from parcelframe.functions.text import mentions_phrase_in_any, normalized_account, normalized_subject, phone_mentions
 from parcelframe.operators.clean import analysis_rows
 from parcelframe.operators.components import connected_components
-from parcelframe.operators.parallelism import spread
 from parcelframe.operators.quantiles import exact_median
 from parcelframe.operators.ranking import top_k_with_ties
 from parcelframe.operators.spatial import nearest_within
@@ -37,7 +36,7 @@ def price_history(raw: DataFrame) -> DataFrame:
     w = Window.partitionBy("ad_id").orderBy("list_time", "price")
     prev = F.lag("price").over(w)
     return d.select("ad_id", "list_time", "price", prev.alias("previous_price")).withColumn(
-        "change_pct", 100.0 * (F.col("price") - F.col("previous_price")) / F.col("previous_price"))
+        "change_pct", F.try_divide(100.0 * (F.col("price") - F.col("previous_price")), F.col("previous_price")))
 
 
 def price_change_history(spark: SparkSession, base: str) -> DataFrame:
@@ -152,7 +151,7 @@ def relisted_pairs(raw: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(raw.sparkSession)
     first = raw.where(F.col("ad_id").isNotNull()).groupBy("ad_id").agg(F.min("list_time").alias("first_day"))
     # each keyed ad carries its first day, so the pair join needs no lookups afterwards
-    keyed = (spread(candidates).select("ad_id", "acct", subj.alias("subj"), "area_v2", "ward", "category", "size1")
+    keyed = (candidates.select("ad_id", "acct", subj.alias("subj"), "area_v2", "ward", "category", "size1")
              .where("subj IS NOT NULL").distinct().join(first, "ad_id").checkpoint())
     keys = ["acct", "subj", "area_v2", "ward", "category", "size1"]
     a = keyed.select(*keys, F.col("ad_id").alias("ad_id_a"), F.col("first_day").alias("first_day_a"))
@@ -171,11 +170,12 @@ def relisted_ads(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_clusters(raw: DataFrame) -> DataFrame:
     """Clusters of ads linked by a shared (ward, normalised subject), transitively."""
-    texts = spread(raw.where(F.col("ad_id").isNotNull() & F.col("subject").isNotNull()), ["ad_id", "ward", "subject"])
+    texts = raw.where(F.col("ad_id").isNotNull() & F.col("subject").isNotNull())
     links = texts.select("ad_id", "ward", normalized_subject("subject").alias("subj")).where("subj IS NOT NULL")
-    comp = connected_components(links, "ad_id", ["ward", "subj"])
-    sized = comp.withColumn("cluster_size", F.count(F.lit(1)).over(Window.partitionBy("component")))
-    return sized.where(F.col("cluster_size") >= 2).select(
+    comp = connected_components(links, "ad_id", ["ward", "subj"]).checkpoint()
+    # stored before the join, so that adaptive execution can split a very large cluster
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where("cluster_size >= 2").checkpoint()
+    return comp.join(sizes, "component").select(
         "ad_id", F.col("component").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
 
 
@@ -257,7 +257,7 @@ def weekly_trend(raw: DataFrame) -> DataFrame:
         exact_mean("price_million_per_m2", 2).alias("mean_price_per_m2"))
     w = Window.partitionBy("area_v2", "category").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.last("mean_price_per_m2", ignorenulls=True).over(w)
-    return wk.withColumn("change_pct", 100.0 * (F.col("mean_price_per_m2") - prior) / prior)
+    return wk.withColumn("change_pct", F.try_divide(100.0 * (F.col("mean_price_per_m2") - prior), prior))
 
 
 def weekly_district_price_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -417,8 +417,7 @@ def account_activity_daily(spark: SparkSession, base: str) -> DataFrame:
 def legal_mentions(raw: DataFrame, phrase: str = "so hong") -> DataFrame:
     """Share of a district's ads whose subject or body mentions ``phrase``, diacritics ignored."""
     r = raw.where(F.col("ad_id").isNotNull())
-    texts = spread(r, ["ad_id", "subject", "body"])
-    flagged = texts.select("ad_id", mentions_phrase_in_any(["subject", "body"], phrase).alias("m"))
+    flagged = r.select("ad_id", mentions_phrase_in_any(["subject", "body"], phrase).alias("m"))
     per_ad = flagged.groupBy("ad_id").agg(F.max(F.col("m").cast("int")).alias("m"))
     places = r.select("area_v2", "ad_id").distinct().join(per_ad, "ad_id")
     return places.groupBy("area_v2").agg(
@@ -436,7 +435,7 @@ def legal_document_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 def phone_exposures(raw: DataFrame) -> DataFrame:
     """Distinct raw rows whose body exposes a phone number, with the number of mentions."""
-    m = spread(raw).withColumn("mentions", phone_mentions("body")).where(F.col("mentions") > 0)
+    m = raw.withColumn("mentions", phone_mentions("body")).where(F.col("mentions") > 0)
     return m.dropDuplicates().select("ad_id", "list_time", "mentions")
 
 

@@ -73,9 +73,9 @@ def price_predictions(raw: DataFrame, seed: int = 11) -> DataFrame:
     and scored on every held-out labelled row.
     """
     rows = _features(analysis_rows(raw, with_rooms=True)
-                     .where("price_million_per_m2 IS NOT NULL AND size IS NOT NULL AND price_million_per_m2 > 0"))
+                     .where("price_million_per_m2 IS NOT NULL AND size IS NOT NULL"))
     held = (F.col("ad_id") % HOLDOUT_MODULUS) == 0
-    train = rows.where(F.col("ad_id").isNull() | ~held).withColumn("label", F.log(F.col("price_million_per_m2")))
+    train = rows.where((F.col("ad_id").isNull() | ~held) & (F.col("price_million_per_m2") > 0)).withColumn("label", F.log(F.col("price_million_per_m2")))
     test = rows.where(held)
     cols = PLACE_FEATURES + ["size", "log_size", "rooms_f", "day"]
     model = Pipeline(stages=[

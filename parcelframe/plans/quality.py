@@ -16,7 +16,6 @@ from parcelframe.functions.numeric import is_missing, nan_to_null
 from parcelframe.functions.text import normalized_name
 from parcelframe.operators.clean import serving_rows
 from parcelframe.operators.marks import mark_column
-from parcelframe.operators.parallelism import spread
 from parcelframe.operators.summary import daily_summary
 from parcelframe.plans.market import latest_wards
 from parcelframe.schema import AD_COLUMNS, RAW_PREVIEW_COLUMNS, RAW_SCHEMA, SUMMARY_KEYS
@@ -24,10 +23,6 @@ from parcelframe.session import ensure_checkpoint_dir, scratch_path
 from parcelframe.sources.sinks import append_table, overwrite_table
 from parcelframe.sources.tables import ListingTables
 
-# Text values longer than this are compared by a 128-bit digest when counting
-# distinct values, so long bodies do not travel through the shuffle whole.
-_DIGEST_OVER = 64
-
 
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, NULLs, NaNs, 'nan' text, blank text and distinct values.
@@ -36,7 +31,7 @@ def profile(df: DataFrame) -> DataFrame:
     (Spark's Expand operator), and every measure comes from one aggregate
     over distinct cells, partially aggregated before the shuffle.  Doubles
     render NaN as ``NaN`` and -0.0 as 0.0, so NaN counts as one value; text is
-    compared exactly (long texts by a 128-bit digest).
+    compared exactly.
     """
     text_cols, dbl_cols = [], []
     values = []
@@ -51,7 +46,7 @@ def profile(df: DataFrame) -> DataFrame:
         else:
             v = c.cast("string")
         values.append(v.alias(str(i)))
-    cells = spread(df.select(*values)).unpivot([], [str(i) for i in range(len(values))], "i", "v")
+    cells = df.select(*values).unpivot([], [str(i) for i in range(len(values))], "i", "v")
     is_text = F.col("i").isin(text_cols)
     # anchored patterns stop at the first character of ordinary text, so long bodies cost little
     nan_text = F.coalesce(F.col("v").rlike(r"^(?U)\s*(?i)nan(?U)\s*$"), F.lit(False))
@@ -59,7 +54,7 @@ def profile(df: DataFrame) -> DataFrame:
     long = cells.select(
         F.col("i").cast("int").alias("i"),
         (F.col("i").isin(dbl_cols) & (F.col("v") == "NaN")).alias("nan"),
-        F.when(is_text & (F.length("v") > _DIGEST_OVER), F.concat(F.lit("#"), F.md5("v"))).otherwise(F.col("v")).alias("k"),
+        F.col("v").alias("k"),
         (is_text & nan_text).alias("nt"),
         (is_text & blank).alias("bl"))
     per_value = long.groupBy("i", "k").agg(
@@ -92,7 +87,7 @@ def price_inconsistencies(raw: DataFrame, threshold: float = 0.01) -> DataFrame:
                   & (F.col("size") > 0))
     implied = F.col("price") / F.col("size") / 1e6
     out = r.select("ad_id", "list_time", "price", "size", "price_million_per_m2", implied.alias("implied_price_per_m2"))
-    gap = (F.col("price_million_per_m2") - F.col("implied_price_per_m2")) / F.col("implied_price_per_m2")
+    gap = F.try_divide(F.col("price_million_per_m2") - F.col("implied_price_per_m2"), F.col("implied_price_per_m2"))
     return out.withColumn("relative_gap", gap).where(F.abs(F.col("relative_gap")) > threshold)
 
 

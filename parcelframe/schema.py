@@ -110,14 +110,6 @@ SUMMARY_COLUMNS: list[str] = SUMMARY_KEYS + [
 # afterwards with explicit, lenient casts.
 AD_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in AD_COLUMNS])
 
-# Page body of the listing API: the district's total and the array of ads.
-# ``_corrupt_record`` keeps bodies that are not JSON objects.
-PAGE_SCHEMA = T.StructType([
-    T.StructField("total", T.StringType(), True),
-    T.StructField("ads", T.ArrayType(AD_TEXT_SCHEMA, True), True),
-    T.StructField("_corrupt_record", T.StringType(), True),
-])
-
 AD_PAGES_SCHEMA = T.StructType([
     T.StructField("crawl_id", T.LongType(), True),
     T.StructField("area_v2", T.LongType(), True),

@@ -26,10 +26,15 @@ class FakeApi:
 
 
 def fetched(api, quota=200):
-    rows = list(crawl_district(api, 1, 13000, 13096, 20, quota, 0, 1000))
+    rows = list(crawl_district(api, 1, 13000, 13096, 20, quota, 0))
     return [r[2] for r in rows]
 
 
+def test_district_of_more_than_a_thousand_pages_is_fetched_whole():
+    api = FakeApi({page: 20 for page in range(1, 1201)}, 24_000)
+    assert fetched(api, quota=24_000) == list(range(1, 1201))
+
+
 def test_small_district_stops_at_its_total():
     assert fetched(FakeApi({1: 20, 2: 20, 3: 5, 4: 20}, 45)) == [1, 2, 3]
 

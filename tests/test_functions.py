@@ -11,7 +11,7 @@ from parcelframe.functions.dates import epoch_ms_to_local_date, epoch_ms_to_utc_
 from parcelframe.functions.numeric import lenient_long, mean_half_up, nan_to_null, price_in_billions, scaled_units
 from parcelframe.functions.text import (
     PHONE_PATTERN,
-    mentions_phrase,
+    mentions_phrase_in_any,
     normalized_account,
     normalized_name,
     normalized_subject,
@@ -81,7 +81,7 @@ def test_ward_name_normalisation(spark):
 
 def test_title_certificate_mention_ignores_diacritics(spark):
     df = spark.createDataFrame([("Có SỔ HỒNG riêng",), ("so  hong",), ("sổ hồngxx",), ("lasso hong",), (None,)], "t string")
-    assert [r[0] for r in df.select(mentions_phrase("t", "so hong")).collect()] == [True, True, False, False, False]
+    assert [r[0] for r in df.select(mentions_phrase_in_any(["t"], "so hong")).collect()] == [True, True, False, False, False]
 
 
 def test_phone_mentions_match_python_regex(spark):
@@ -96,7 +96,6 @@ def test_phone_mentions_match_python_regex(spark):
 
 
 def test_phrase_in_any_text(spark):
-    from parcelframe.functions.text import mentions_phrase_in_any
     df = spark.createDataFrame([("Có SỔ HỒNG", None), (None, "nhà so\thong"), ("x", "sổ hồngxx"), (None, None)], "a string, b string")
     got = [r[0] for r in df.select(mentions_phrase_in_any(["a", "b"], "so hong")).collect()]
     assert got == [True, True, False, False]
