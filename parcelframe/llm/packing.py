@@ -34,12 +34,13 @@ REMEMBERED_WORDS = 2_000_000
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit bytes.
 
-    For tokenizers that never join text across a space or a line end: each
-    word is then encoded once and remembered.
+    For tokenizers that read lower case and never join text across a space, a
+    line end, or a letter and the full stops and commas after it: each word is
+    then encoded once and remembered.
     """
 
     def __init__(self, path: str):
-        self.path, self.known = path, {}
+        self.path, self.known = path, {"": b""}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -47,12 +48,19 @@ class WordEncoder:
         return Tokenizer.from_file(self.path)
 
     def learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 512):
-            part = words[at:at + 512]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        parts = []
+        for word in words:
+            low = word if "Σ" in word else word.lower()  # its lower case depends on its neighbours
+            stem = low.rstrip(".,")
+            parts.append((stem, low[len(stem):]) if stem[-1:].isalpha() else (low, ""))
+        new = [x for x in dict.fromkeys(x for pair in parts for x in pair) if x not in self.known]
+        for at in range(0, len(new), 512):
+            block = new[at:at + 512]
+            found = self.tokenizer.encode(block, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
-            ends = 4 * np.searchsorted(np.array(found.word_ids, int), np.arange(len(part) + 1))
-            self.known.update((w, ids[a:b]) for w, a, b in zip(part, ends, ends[1:]))
+            ends = (4 * np.searchsorted(np.array(found.word_ids, int), np.arange(len(block) + 1))).tolist()
+            self.known.update((x, ids[a:b]) for x, a, b in zip(block, ends, ends[1:]))
+        self.known.update((w, self.known[stem] + self.known[tail]) for w, (stem, tail) in zip(words, parts))
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -60,7 +68,7 @@ class WordEncoder:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
+                self.known = {"": b""}
             self.learn([w for w in dict.fromkeys(words) if w not in self.known])
             return b"".join(map(self.known.__getitem__, words))
 
