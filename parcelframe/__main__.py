@@ -3,6 +3,9 @@
     python -m parcelframe refresh  --base /data/listings --house /serving/house --analysis /serving/house_analysis [--force]
     python -m parcelframe ingest   --base /data/listings --pages /landing/ad_pages --raw /data/listings/raw_ads.parquet
     python -m parcelframe export   --base /data/listings --out /exports/raw_ads
+    python -m parcelframe crawl    --base /data/listings --pages /landing/ad_pages --raw /data/listings/raw_ads.parquet --quarantine /landing/quarantine --crawl-id 7 --url https://...
+    python -m parcelframe merge | keep-history   --base /data/listings --out /serving/house
+    python -m parcelframe summary-export | backfill   --base /data/listings --out /serving/summary
     python -m parcelframe report   --base /data/listings --name district_daily_summary --out /reports/district_daily
 
 ``--base`` is the folder holding the stored tables as ``{name}.parquet``.
@@ -17,6 +20,7 @@ import sys
 from parcelframe.plans import crawl, ingest, landing, market, models, quality, refresh, sketches
 from parcelframe.session import build_session
 from parcelframe.sources.tables import ListingTables
+from parcelframe.streaming.common import exists
 
 REPORT_MODULES = (refresh, ingest, landing, market, quality, sketches, models, crawl)
 
@@ -43,6 +47,17 @@ def main(argv: list[str] | None = None) -> int:
     i.add_argument("--raw", required=True)
     i.add_argument("--quarantine")
     i.add_argument("--inclusive", action="store_true")
+    c = sub.add_parser("crawl", help="crawl all districts once and append their new ads to the raw table")
+    for option in ("--base", "--pages", "--raw", "--quarantine", "--url"):
+        c.add_argument(option, required=True)
+    c.add_argument("--crawl-id", type=int, required=True)
+    for name, what in (("merge", "upsert cleaned raw ads into the house table"),
+                       ("keep-history", "refresh the house table from the serving mark on"),
+                       ("summary-export", "append the daily summary since the mark"),
+                       ("backfill", "rebuild the daily summary of every day")):
+        j = sub.add_parser(name, help=what)
+        j.add_argument("--base", required=True)
+        j.add_argument("--out", required=True)
     e = sub.add_parser("export", help="copy the raw table to a day-partitioned folder, checked by count")
     e.add_argument("--base", required=True)
     e.add_argument("--out", required=True)
@@ -61,9 +76,21 @@ def main(argv: list[str] | None = None) -> int:
     elif args.cmd == "ingest":
         pages = spark.read.parquet(args.pages)
         mark, n = ingest.run_ingest(spark, pages, tables.crawl_runs(), tables.districts(), args.raw,
-                                    raw=spark.read.parquet(args.raw), inclusive=args.inclusive,
+                                    raw=spark.read.parquet(args.raw) if exists(spark, args.raw) else None, inclusive=args.inclusive,
                                     quarantine_path=args.quarantine)
         print(json.dumps({"mark": str(mark), "appended": n}))
+    elif args.cmd == "crawl":
+        n = crawl.run_crawl_and_ingest(spark, tables, args.pages, args.raw, args.quarantine, args.crawl_id,
+                                       options={"base_url": args.url})
+        print(json.dumps({"appended": n}))
+    elif args.cmd == "merge":
+        refresh.run_house_merge(spark, args.out, tables.raw_ads())
+    elif args.cmd == "keep-history":
+        refresh.run_keep_history(spark, tables, args.out)
+    elif args.cmd == "summary-export":
+        refresh.run_summary_export(spark, tables, args.out)
+    elif args.cmd == "backfill":
+        refresh.run_full_history(spark, tables, args.out)
     elif args.cmd == "export":
         n = quality.export_raw(tables.raw_ads(declared=True), args.out).count()
         print(json.dumps({"exported": n}))

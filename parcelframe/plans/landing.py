@@ -296,3 +296,22 @@ def district_listing_totals(spark: SparkSession, base: str) -> DataFrame:
     Reads the tables stored under ``base``.
     """
     return listing_totals(ListingTables(spark, base).ad_pages())
+
+
+def duplicate_fetches(pages: DataFrame) -> DataFrame:
+    """Pages that one crawl fetched more than once: how often, how many failed and whether the body changed."""
+    env = with_envelope(pages.select("crawl_id", "area_v2", "page", "fetched_at", "http_status", "payload"))
+    # equal bodies are counted in the scan's task already, so few of them are shuffled
+    bodies = env.groupBy("crawl_id", "area_v2", "page", "payload").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(quarantine_reason().isNotNull().cast("bigint")).alias("bad"),
+        F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    return (bodies.groupBy("crawl_id", "area_v2", "page")
+            .agg(F.sum("n").alias("fetches"), F.sum("bad").alias("unusable_fetches"), F.count("payload").alias("bodies"),
+                 (F.count("payload") > 1).alias("body_changed"),
+                 F.min("first").alias("first_fetched"), F.max("last").alias("last_fetched"))
+            .where("fetches > 1"))
+
+
+def crawl_duplicate_fetches(spark: SparkSession, base: str) -> DataFrame:
+    """Pages that one crawl fetched more than once, from the tables stored under ``base``."""
+    return duplicate_fetches(ListingTables(spark, base).ad_pages())

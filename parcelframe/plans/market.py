@@ -268,6 +268,23 @@ def weekly_district_price_trend(spark: SparkSession, base: str) -> DataFrame:
     return weekly_trend(_raw(spark, base))
 
 
+def monthly_trend(ads: DataFrame) -> DataFrame:
+    """Monthly mean price per m2 per district and category, with the change from the same month a year earlier."""
+    monthly = (analysis_rows(ads).groupBy("area_v2", "category", F.trunc("list_time", "month").alias("month"))
+               .agg(F.countDistinct("ad_id").alias("ads"), exact_mean("price_million_per_m2", 2).alias("mean_price_per_m2")))
+    year_ago = monthly.select("area_v2", "category", F.add_months("month", 12).alias("month"),
+                              F.col("mean_price_per_m2").alias("year_ago_mean"))
+    change = F.try_divide(100.0 * (F.col("mean_price_per_m2") - F.col("year_ago_mean")), F.col("year_ago_mean"))
+    return monthly.join(year_ago, ["area_v2", "category", "month"], "left").withColumn("change_pct", change)
+
+
+def monthly_district_price_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly prices per district and category over the raw and the archived ads stored under ``base``."""
+    tables = ListingTables(spark, base)
+    archive = tables.table("ads_archive")
+    return monthly_trend(tables.raw_ads().select(*archive.columns).unionByName(archive))
+
+
 def rolling_ward_price(raw: DataFrame, days: int = 7) -> DataFrame:
     """Rows and mean price per m2 over the last ``days`` days, per ward and listing day."""
     c = analysis_rows(raw)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from parcelframe.functions.dates import epoch_ms_to_local_date, epoch_ms_to_utc_date
 from parcelframe.operators.quantiles import exact_median
-from parcelframe.plans.market import price_history
+from parcelframe.__main__ import main
+from parcelframe.plans.landing import duplicate_fetches
+from parcelframe.plans.market import monthly_trend, price_history
 from parcelframe.sources.pages import with_envelope
 from parcelframe.sources.sinks import append_table
 from parcelframe.streaming.ingest import stream_ingest_pages
@@ -58,3 +60,30 @@ def test_streams_read_folder_tables_as_well_as_single_files(spark, scratch):
             os.symlink(f"{base}/{name}", f"{scratch}/{name}")
     for query in (stream_ingest_pages, stream_page_health):
         assert rows_of(query(spark, scratch)) == rows_of(query(spark, base)) != []
+
+
+def test_repeated_fetches_of_a_page(spark):
+    at = [datetime.datetime(2026, 1, 1, h) for h in range(6)]
+    good, other = '{"ads": []}', '{"ads": [] }'
+    rows = [(1, 5, 1, at[0], 200, good), (1, 5, 1, at[0], 200, good), (1, 5, 2, at[1], 503, good), (1, 5, 2, at[2], 200, other),
+            (1, 5, 3, at[3], 200, good), (2, 5, 3, at[4], 200, good)]
+    df = spark.createDataFrame(rows, "crawl_id long, area_v2 long, page int, fetched_at timestamp, http_status int, payload string")
+    assert sorted(map(tuple, duplicate_fetches(df).collect())) == [
+        (1, 5, 1, 2, 0, 1, False, at[0], at[0]), (1, 5, 2, 2, 1, 2, True, at[1], at[2])]
+
+
+def test_change_from_the_same_month_a_year_earlier(spark):
+    day = datetime.date
+    rows = [(1, day(2025, 1, 3), 40.0), (2, day(2025, 1, 9), 60.0), (2, day(2025, 1, 9), 60.0), (3, day(2026, 1, 1), 75.0),
+            (4, day(2026, 2, 1), float("nan"))]
+    ads = spark.createDataFrame([(i, 7, 8, d, 1020, 10**9, p, 20.0, 10.0, 106.0) for i, d, p in rows],
+                                "ad_id long, area_v2 long, ward long, list_time date, category long, price long, "
+                                "price_million_per_m2 double, size double, latitude double, longitude double")
+    got = [tuple(r)[2:] for r in monthly_trend(ads).orderBy("month").collect()]
+    assert got == [(day(2025, 1, 1), 2, 50.0, None, None), (day(2026, 1, 1), 1, 75.0, 50.0, 50.0), (day(2026, 2, 1), 1, None, None, None)]
+
+
+def test_first_ingest_from_the_command_line_creates_the_raw_table(spark, scratch):
+    base = data_dir("sf0.001")
+    main(["ingest", "--base", base, "--pages", f"{base}/ad_pages.parquet", "--raw", f"{scratch}/raw"])
+    assert spark.read.parquet(f"{scratch}/raw").count() > 0
