@@ -5,8 +5,9 @@ Points with the same coordinates collapse into one *site* that keeps only its
 query can select more than that many of them.
 
 Each site then looks for candidates on the finest of a ladder of grids
-(cells halve in size level by level) whose 3x3 block around it already holds
-``k + 1`` ids; the block is found from per-cell counts, a small aggregate.
+(cells halve in size level by level) whose 3x3 block around it holds several
+times ``k + 1`` ids, so that the nearest of them nearly always lie within one
+cell's width; the block is found from per-cell counts, a small aggregate.
 Within that block the site's ``k + 1`` nearest ids are exact as soon as the
 last of them is closer than the block's guaranteed clearance around the site
 (no point outside the block can be nearer).  Dense areas therefore resolve on
@@ -30,6 +31,11 @@ EARTH_RADIUS_M = 6_371_008.8
 # Grid levels below the radius-sized cells: level L has cells 2**-L radius wide.
 FINE_LEVELS = 6
 
+# A site's block holds at least this many times the ids it looks for.  A circle
+# of one cell's width covers a third of the block, so evenly spread points
+# settle there in nearly all cases.
+BLOCK_SURPLUS = 5
+
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres between two points given in degrees."""
@@ -87,7 +93,7 @@ def nearest_within(points: DataFrame, id_col: str, group_col: str, k: int, radiu
     blocks = (counts.select("g", "L", "n", "ci", "cj", offsets)
               .select("g", "L", "n", (F.col("ci") + F.col("o.a")).alias("ci"), (F.col("cj") + F.col("o.b")).alias("cj"))
               .groupBy("g", "L", "ci", "cj").agg(F.sum("n").alias("block")))
-    finest = (leveled.join(blocks, ["g", "L", "ci", "cj"]).where(F.col("block") >= k + 1)
+    finest = (leveled.join(blocks, ["g", "L", "ci", "cj"]).where(F.col("block") >= BLOCK_SURPLUS * (k + 1))
               .groupBy("g", "lat", "lon").agg(F.max("L").alias("L")))
 
     # candidates from the 3x3 block on each site's finest level

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelframe.operators.marks import mark_column
+from parcelframe.plans.ingest import after_mark, run_ingest, typed_ads
+from parcelframe.plans.landing import resume_requests
+from parcelframe.schema import RAW_PREVIEW_COLUMNS
 from parcelframe.sources.listing_api import register
+from parcelframe.sources.pages import is_usable, with_envelope
 from parcelframe.sources.sinks import append_table
 from parcelframe.sources.tables import ListingTables
 
@@ -42,8 +47,6 @@ def run_crawl_and_ingest(spark: SparkSession, tables: ListingTables, landed_path
     then read back and ingested with the raw mark read once before writing;
     unusable pages go to the quarantine table.  Returns the rows appended.
     """
-    from parcelframe.plans.ingest import run_ingest
-
     opts = {"transport": "http", "pause_s": "5", **(options or {})}
     append_table(crawl_pages(spark, tables.districts(), crawl_id, region, page_size, quota, opts), landed_path)
     pages = spark.read.parquet(landed_path).where(F.col("crawl_id") == crawl_id)
@@ -65,8 +68,6 @@ def run_resume(spark: SparkSession, tables: ListingTables, landed_path: str, cra
     Pages already landed usable are not fetched again.  Returns the number of
     pages fetched.  The request list is bounded by districts times quota pages.
     """
-    from parcelframe.plans.landing import resume_requests
-
     run = tables.crawl_runs().where(F.col("crawl_id") == crawl_id).first()
     todo = (resume_requests(spark.read.parquet(landed_path), tables.crawl_runs(), tables.districts())
             .where(F.col("crawl_id") == crawl_id).select("area_v2", "page").collect())
@@ -88,3 +89,30 @@ def crawl_listing_api(spark: SparkSession, base: str) -> DataFrame:
     return crawl_pages(spark, t.districts(), int(latest["crawl_id"]), int(latest["region_v2"]),
                        int(latest["page_size"]), int(latest["quota"]),
                        {"transport": "replay", "pages_path": t.path("ad_pages"), "pause_s": "0"})
+
+
+def latest_answers(pages: DataFrame, districts: DataFrame, crawl_id: int) -> DataFrame:
+    """What the API last answered for each page of the configured districts, as pages of one new crawl.
+
+    Only usable answers count.  A district's pages end before the first page
+    number that was never answered, as paging would.
+    """
+    usable = (with_envelope(pages).where(is_usable() & (F.col("page") >= 1))
+              .join(districts.select("area_v2"), "area_v2", "left_semi"))
+    latest = usable.groupBy("area_v2", "page").agg(
+        F.max_by(F.struct("fetched_at", "http_status", "payload"), F.struct("fetched_at", "crawl_id")).alias("answer"))
+    in_order = Window.partitionBy("area_v2").orderBy("page")
+    return (latest.withColumn("place", F.row_number().over(in_order)).where("place = page")
+            .select(F.lit(crawl_id).cast("bigint").alias("crawl_id"), "area_v2", "page", "answer.*"))
+
+
+def crawl_and_ingest(spark: SparkSession, base: str, quota: int = 200, page_size: int = 20) -> DataFrame:
+    """Rows that a crawl of every configured district appends to the raw table, given the API's last answers.
+
+    Replays the landed pages under ``base``; :func:`run_crawl_and_ingest` does
+    the same against the live API.
+    """
+    t = ListingTables(spark, base)
+    run = spark.createDataFrame([(0, page_size, quota)], "crawl_id bigint, page_size int, quota int")
+    ads = typed_ads(latest_answers(t.ad_pages(), t.districts(), 0), run, t.districts())
+    return after_mark(ads, mark_column(t.raw_ads())).select(*RAW_PREVIEW_COLUMNS)

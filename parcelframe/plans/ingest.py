@@ -20,7 +20,8 @@ from parcelframe.operators.marks import mark_column, mark_value
 from parcelframe.operators.quota import quota_walk
 from parcelframe.schema import AD_COLUMNS, DEFAULT_FALSE_FLAGS, RAW_PREVIEW_COLUMNS, REQUIRED_KEYS
 from parcelframe.plans.landing import write_quarantine
-from parcelframe.sources.pages import decode_ad_text, explode_ads, usable_pages
+from parcelframe.session import ensure_checkpoint_dir
+from parcelframe.sources.pages import decode_ad_text, explode_ads, is_usable, usable_pages, with_envelope
 from parcelframe.sources.sinks import append_table
 from parcelframe.sources.tables import ListingTables
 
@@ -35,15 +36,21 @@ def typed_ads(pages: DataFrame, runs: DataFrame, districts: DataFrame, zone: str
     requested district ``page_area_v2``, page, fetched_at, position), for
     de-duplication downstream; an ad's own district can differ from the page's.
     """
-    walk = quota_walk(usable_pages(pages), runs).where("kept").withColumnRenamed("area_v2", "page_area_v2")
-    ads = explode_ads(walk, ["crawl_id", "page_area_v2", "page", "fetched_at"], decode_ad_text)
+    typed = ads_of_pages(quota_walk(usable_pages(pages), runs).where("kept"), districts, zone)
+    return typed if keep_origin else typed.select(*AD_COLUMNS)
+
+
+def ads_of_pages(pages: DataFrame, districts: DataFrame, zone: str = "UTC") -> DataFrame:
+    """All complete ads of decoded ``pages`` in the configured districts, typed, with the page they came from."""
+    ads = explode_ads(pages.withColumnRenamed("area_v2", "page_area_v2"),
+                      ["crawl_id", "page_area_v2", "page", "fetched_at"], decode_ad_text)
     typed = ads.select(*PAGE_ORIGIN, *typed_ad_columns(F.col("ad")))
     typed = typed.withColumn("list_time", epoch_ms_to_local_date("list_time_ms", zone))
     for flag in DEFAULT_FALSE_FLAGS:
         typed = typed.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     typed = typed.na.drop(how="any", subset=REQUIRED_KEYS)
     typed = typed.join(districts.select("region_v2", "area_v2"), ["region_v2", "area_v2"], "left_semi")
-    return typed.select(*AD_COLUMNS, *(PAGE_ORIGIN if keep_origin else []))
+    return typed.select(*AD_COLUMNS, *PAGE_ORIGIN)
 
 
 def after_mark(ads: DataFrame, mark) -> DataFrame:
@@ -83,6 +90,42 @@ def ingest_inclusive_boundary(spark: SparkSession, base: str) -> DataFrame:
     return on_or_after_mark_not_stored(ads, raw, mark_column(raw)).select(*RAW_PREVIEW_COLUMNS)
 
 
+def late_ads(pages: DataFrame, districts: DataFrame, raw: DataFrame) -> DataFrame:
+    """Landed ads dated on or before the raw table's mark that it does not hold, as raw rows.
+
+    An ad that appears on a page only after its day was ingested never passes
+    the ingest's date test; these are the rows that test lost.  Pages beyond
+    the quota count too.  Each (ad_id, list_time) comes once, from its latest
+    fetch; the choice is a grouped ``max_by``, so an ad on very many pages is
+    settled within the scan's tasks.  An empty raw table has lost nothing.
+    """
+    landed = (with_envelope(pages).where(is_usable())
+              .select("crawl_id", "area_v2", "page", "fetched_at", F.col("body.ads").alias("ads")))
+    late = ads_of_pages(landed, districts).where(F.col("ad_id").isNotNull() & (F.col("list_time") <= mark_column(raw)))
+    rest = [c for c in AD_COLUMNS if c not in ("ad_id", "list_time")]
+    latest = late.groupBy("ad_id", "list_time").agg(
+        F.max_by(F.struct(*rest), F.struct("fetched_at", "crawl_id", "page_area_v2", "page", "position")).alias("ad"))
+    return (latest.join(raw.select("ad_id", "list_time").distinct(), ["ad_id", "list_time"], "left_anti")
+            .select("ad_id", "list_time", "ad.*").select(*AD_COLUMNS))
+
+
+def late_ad_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Landed ads that the ingest's date test shut out of the raw table, from the tables stored under ``base``."""
+    t = ListingTables(spark, base)
+    return late_ads(t.ad_pages(), t.districts(), t.raw_ads()).select(*RAW_PREVIEW_COLUMNS)
+
+
+def run_late_backfill(spark: SparkSession, pages: DataFrame, districts: DataFrame, raw_path: str,
+                      fmt: str = "parquet") -> int:
+    """Append the late ads to the raw table at ``raw_path``; a rerun appends nothing.  Returns the rows appended."""
+    ensure_checkpoint_dir(spark)
+    new = late_ads(pages, districts, spark.read.format(fmt).load(raw_path)).checkpoint()
+    n = new.count()
+    if n:
+        append_table(new, raw_path, fmt, partition_by=["list_time"])
+    return n
+
+
 def funnel(pages: DataFrame, runs: DataFrame, districts: DataFrame, raw: DataFrame) -> DataFrame:
     """Per crawl: how many pages and ads survive each ingest step.
 

@@ -1,7 +1,7 @@
 -- Ads per requested district and lateness bucket (DuckDB dialect).
 WITH usable AS (
   SELECT crawl_id, area_v2, page, fetched_at, payload
-  FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, area_v2, page ORDER BY fetched_at DESC, payload DESC) AS rn
+  FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, area_v2, page ORDER BY fetched_at DESC, md5(payload) DESC) AS rn
         FROM ad_pages WHERE http_status = 200 AND coalesce(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' AND json_type(TRY_CAST(payload AS JSON), '$.ads') = 'ARRAY', false)) x
   WHERE rn = 1),
 a AS (SELECT area_v2, fetched_at, CAST(i AS INTEGER) AS position, json_extract(payload, '$.ads[' || i || ']') AS ad

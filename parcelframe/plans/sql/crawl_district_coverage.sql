@@ -1,7 +1,7 @@
 -- Per crawl and district: usable pages and ads against the claimed total and quota (DuckDB dialect).
 WITH usable AS (
   SELECT crawl_id, area_v2, page, fetched_at, json_array_length(payload, '$.ads') AS n_ads, TRY_CAST(TRY_CAST(trim(payload->>'$.total') AS DECIMAL(38,6)) AS BIGINT) AS total
-  FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, area_v2, page ORDER BY fetched_at DESC, payload DESC) AS rn
+  FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, area_v2, page ORDER BY fetched_at DESC, md5(payload) DESC) AS rn
         FROM ad_pages WHERE http_status = 200 AND coalesce(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' AND json_type(TRY_CAST(payload AS JSON), '$.ads') = 'ARRAY', false)) x
   WHERE rn = 1),
 a AS (SELECT crawl_id, area_v2, count(*) AS pages_landed, sum(n_ads) AS ads_landed,

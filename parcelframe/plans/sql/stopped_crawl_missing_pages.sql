@@ -1,7 +1,7 @@
 -- Page requests still needed to finish stopped crawls (DuckDB dialect).
 WITH usable AS (
   SELECT crawl_id, area_v2, page, json_array_length(payload, '$.ads') AS n_ads, TRY_CAST(TRY_CAST(trim(json_extract_string(payload, '$.total')) AS DECIMAL(38,6)) AS BIGINT) AS total
-  FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, area_v2, page ORDER BY fetched_at DESC, payload DESC) AS rn
+  FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, area_v2, page ORDER BY fetched_at DESC, md5(payload) DESC) AS rn
         FROM ad_pages WHERE http_status = 200 AND coalesce(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' AND json_type(TRY_CAST(payload AS JSON), '$.ads') = 'ARRAY', false)) x WHERE rn = 1),
 targets AS (SELECT r.crawl_id, d.area_v2, r.quota, r.page_size FROM crawl_runs r JOIN districts d ON d.region_v2 = r.region_v2
             WHERE r.status = 'stopped'),

@@ -156,6 +156,9 @@ SUMMARY_LOG_SCHEMA = T.StructType(
        T.StructField("ward_name", T.StringType(), True),
        T.StructField("sources", T.StringType(), True)])
 
+# Older days of the raw ads, kept with fewer columns and not cleaned.
+ADS_ARCHIVE_SCHEMA = T.StructType([T.StructField(n, RAW_SCHEMA[n].dataType, True) for n in ANALYSIS_COLUMNS])
+
 # Declared schema of every stored table, by table name.
 TABLE_SCHEMAS = {
     "ad_pages": AD_PAGES_SCHEMA,
@@ -165,4 +168,5 @@ TABLE_SCHEMAS = {
     "ward_info": WARD_INFO_SCHEMA,
     "house_served": HOUSE_SCHEMA,
     "summary_log": SUMMARY_LOG_SCHEMA,
+    "ads_archive": ADS_ARCHIVE_SCHEMA,
 }

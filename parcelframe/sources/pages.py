@@ -50,15 +50,15 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     Pages are hash-partitioned on (crawl_id, area_v2) once; the per-page
     de-duplication and any later per-district window reuse that partitioning.
     Adds ``ads`` (array of ad texts), ``n_ads`` and ``total`` (lenient integer).
+    All of them are computed before the shuffle, so reports that only count
+    ads move no page body.
     """
-    usable = with_envelope(pages).where(is_usable())
-    w = Window.partitionBy(*PAGE_KEYS).orderBy(F.col("fetched_at").desc(), F.col("payload").desc())
+    usable = with_envelope(pages).where(is_usable()).select(
+        *PAGE_KEYS, "fetched_at", "http_status", F.col("body.ads").alias("ads"), F.size("body.ads").alias("n_ads"),
+        lenient_long("body.total").alias("total"), F.md5("payload").alias("_digest"))
+    w = Window.partitionBy(*PAGE_KEYS).orderBy(F.col("fetched_at").desc(), F.col("_digest").desc())
     return (usable.repartition("crawl_id", "area_v2")
-            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .select("crawl_id", "area_v2", "page", "fetched_at", "http_status",
-                    F.col("body.ads").alias("ads"),
-                    F.size("body.ads").alias("n_ads"),
-                    lenient_long("body.total").alias("total")))
+            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_digest"))
 
 
 def explode_ads(pages: DataFrame, keep: list[str], decode=None) -> DataFrame:

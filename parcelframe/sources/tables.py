@@ -18,6 +18,7 @@ SELF_DESCRIBING = ("parquet", "orc", "delta", "iceberg", "jdbc", "catalog")
 
 TABLE_NAMES = (
     "ad_pages", "crawl_runs", "raw_ads", "districts", "ward_info", "house_served", "summary_log",
+    "ads_archive",
 )
 
 
@@ -71,3 +72,6 @@ class ListingTables:
 
     def summary_log(self) -> DataFrame:
         return self.table("summary_log")
+
+    def ads_archive(self) -> DataFrame:
+        return self.table("ads_archive")
