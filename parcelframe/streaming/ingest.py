@@ -2,15 +2,16 @@
 
 Each micro-batch:
 
-1. stages its pages (partition ``_batch=<epoch>``, overwritten on replay) and
-   appends its unusable pages to a quarantine table the same way;
+1. stages its pages (partitioned by crawl and ``_batch=<epoch>``, overwritten
+   on replay) and appends its unusable pages to a quarantine table by batch;
 2. recomputes the typed, in-quota ads of the (crawl, district) groups it
    touched from all staged pages of those groups, replacing those groups'
    candidate partitions;
 3. rewrites the raw table's days that those candidates touch, after the
    mark fixed when the stream first started: per non-null (ad_id, list_time)
    the ad from the latest fetch (then crawl, page, position) wins, and ads
-   without an id all stay.  A day left without ads (a re-fetched page can
+   without an id all stay.  Rows of those days that other jobs wrote stay too,
+   unless the stream has the same ad and day.  A day left without ads (a re-fetched page can
    shorten a district's walk) has its partition overwritten with no rows.
 
 Every step is a deterministic function of the staged pages, so replaying a
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from parcelframe.operators.marks import mark_value
 from parcelframe.plans.ingest import typed_ads
 from parcelframe.plans.landing import quarantined_pages
-from parcelframe.schema import AD_COLUMNS, AD_PAGES_SCHEMA, RAW_PREVIEW_COLUMNS
+from parcelframe.schema import AD_COLUMNS, AD_PAGES_SCHEMA, RAW_PREVIEW_COLUMNS, RAW_SCHEMA
 from parcelframe.session import ensure_checkpoint_dir, scratch_path
 from parcelframe.sources.sinks import overwrite_partitions
 from parcelframe.sources.tables import ListingTables
@@ -53,6 +54,13 @@ def winners(candidates: DataFrame) -> DataFrame:
     return keyed.drop("_r").unionByName(candidates.where(F.col("ad_id").isNull()))
 
 
+def not_among(stored: DataFrame, ours: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose ad and day ``ours`` lacks; ads without an id are told apart by all their columns."""
+    name = F.coalesce(F.col("ad_id").cast("string"), F.sha2(F.to_json(F.struct(*AD_COLUMNS)), 256)).alias("_ad")
+    known = ours.select("list_time", name).distinct()
+    return stored.select(*AD_COLUMNS, name).join(known, ["list_time", "_ad"], "left_anti").select(*AD_COLUMNS)
+
+
 def start_ingest(spark: SparkSession, pages_path: str, runs: DataFrame, districts: DataFrame, raw: DataFrame,
                  raw_target: str, state_dir: str, available_now: bool = True, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None):
@@ -66,20 +74,22 @@ def start_ingest(spark: SparkSession, pages_path: str, runs: DataFrame, district
     def sink(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         b = batch.withColumn("_batch", F.lit(epoch_id)).checkpoint()
-        overwrite_partitions(b, staged, ["_batch"], fmt)
+        overwrite_partitions(b, staged, ["crawl_id", "_batch"], fmt)
         overwrite_partitions(quarantined_pages(b, with_payload=True).withColumn("_batch", F.lit(epoch_id)),
                              quarantine, ["_batch"], fmt)
         groups = b.select(*GROUP).distinct()
-        pages = s.read.format(fmt).load(staged).drop("_batch").join(groups, GROUP, "left_semi")
+        crawls = [r["crawl_id"] for r in groups.select("crawl_id").distinct().collect()]
+        pages = (s.read.format(fmt).load(staged).where(F.col("crawl_id").isin(crawls)).drop("_batch")
+                 .withColumn("crawl_id", F.col("crawl_id").cast("bigint")).join(groups, GROUP, "left_semi"))
         fresh = typed_ads(pages, runs, districts, keep_origin=True)
         if mark is not None:
             fresh = fresh.where(F.col("list_time") > F.lit(mark))
         fresh = fresh.withColumn("g_crawl", F.col("crawl_id")).withColumn("g_area", F.col("page_area_v2")).checkpoint()
-        old_days = None
+        before = None  # what the touched groups held so far
         if exists(s, cand):
-            old_days = (s.read.format(fmt).load(cand).join(
+            before = (s.read.format(fmt).load(cand).join(
                 groups.withColumnRenamed("crawl_id", "g_crawl").withColumnRenamed("area_v2", "g_area"),
-                ["g_crawl", "g_area"], "left_semi").select("list_time").distinct().checkpoint())
+                ["g_crawl", "g_area"], "left_semi").select(*AD_COLUMNS).checkpoint())
         overwrite_partitions(fresh, cand, ["g_crawl", "g_area"], fmt)
         # a touched group whose pages no longer yield ads gets its candidate partition emptied
         gone = (groups.withColumnRenamed("crawl_id", "g_crawl").withColumnRenamed("area_v2", "g_area")
@@ -88,11 +98,16 @@ def start_ingest(spark: SparkSession, pages_path: str, runs: DataFrame, district
         for g in gone:
             no_rows.write.format(fmt).mode("overwrite").save(f"{cand}/g_crawl={g['g_crawl']}/g_area={g['g_area']}")
         days = fresh.select("list_time").distinct()
-        if old_days is not None:
-            days = days.unionByName(old_days).distinct()
+        if before is not None:
+            days = days.unionByName(before.select("list_time")).distinct()
         days = days.checkpoint()
         all_cand = s.read.format(fmt).load(cand).join(days, "list_time", "left_semi")
-        rows = winners(all_cand).select(*AD_COLUMNS).checkpoint()
+        rows = winners(all_cand).select(*AD_COLUMNS)
+        if exists(s, raw_target):
+            stored = s.read.format(fmt).schema(RAW_SCHEMA).load(raw_target).join(days, "list_time", "left_semi")
+            ours = all_cand.select(*AD_COLUMNS)
+            rows = rows.unionByName(not_among(stored, ours if before is None else ours.unionByName(before)))
+        rows = rows.checkpoint()
         overwrite_partitions(rows, raw_target, ["list_time"], fmt)
         # a day whose ads were all retracted (a re-fetched page shortened its district's walk)
         # gets its partition overwritten with no rows

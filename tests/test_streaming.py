@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from parcelframe.plans import ingest, refresh
-from parcelframe.schema import RAW_PREVIEW_COLUMNS
+from parcelframe.schema import AD_COLUMNS, RAW_PREVIEW_COLUMNS
+from parcelframe.sources.sinks import append_table
 from parcelframe.sources.tables import ListingTables
 from parcelframe.streaming import daily_summary, page_health
 from parcelframe.streaming import ingest as stream_ingest
@@ -58,6 +59,13 @@ def test_stream_ingest_matches_batch_and_survives_restart(spark, scratch):
     os.makedirs(pages_dir)
     split_copy(t.path("ad_pages"), pages_dir, 3)
     state, raw_out = f"{scratch}/state", f"{scratch}/raw"
+    # another job has rows on the days that the stream will write, one of them without an id
+    ads = ingest.typed_ads(t.ad_pages(), t.crawl_runs(), t.districts(), keep_origin=True)
+    day = ads.agg(F.max("list_time")).first()[0]
+    foreign = t.raw_ads().limit(2).withColumn("list_time", F.lit(day)).withColumn(
+        "ad_id", F.when(F.monotonically_increasing_id() == 0, F.lit(-1)).cast("long"))
+    append_table(foreign.select(*AD_COLUMNS), raw_out, partition_by=["list_time"])
+    foreign = spark.read.parquet(raw_out).select(*RAW_PREVIEW_COLUMNS).collect()
     files = sorted(os.listdir(pages_dir))
     hidden = f"{scratch}/later"
     os.makedirs(hidden)
@@ -68,7 +76,8 @@ def test_stream_ingest_matches_batch_and_survives_restart(spark, scratch):
     stream_ingest.start_ingest(spark, pages_dir, t.crawl_runs(), t.districts(), t.raw_ads(), raw_out, state,
                                max_files_per_trigger=1)
     got = spark.read.parquet(raw_out).select(*RAW_PREVIEW_COLUMNS)
-    ads = ingest.typed_ads(t.ad_pages(), t.crawl_runs(), t.districts(), keep_origin=True)
     expected = stream_ingest.winners(ingest.after_mark(ads, ingest.mark_value(t.raw_ads()))).select(*RAW_PREVIEW_COLUMNS)
+    assert len(foreign) == 2
+    expected = expected.unionByName(spark.createDataFrame(foreign, expected.schema))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
