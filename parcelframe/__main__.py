@@ -2,6 +2,9 @@
 
     python -m parcelframe refresh  --base /data/listings --house /serving/house --analysis /serving/house_analysis [--force]
     python -m parcelframe ingest   --base /data/listings --pages /landing/ad_pages --raw /data/listings/raw_ads.parquet
+    python -m parcelframe bootstrap --base /data/listings --raw /data/listings/raw_ads.parquet --house /serving/house --analysis /serving/house_analysis
+    python -m parcelframe late-ads --base /data/listings --raw /data/listings/raw_ads.parquet
+    python -m parcelframe share    --base /data/listings --out /exports/shared_ads --secret-file /secrets/token_key
     python -m parcelframe export   --base /data/listings --out /exports/raw_ads
     python -m parcelframe crawl    --base /data/listings --pages /landing/ad_pages --raw /data/listings/raw_ads.parquet --quarantine /landing/quarantine --crawl-id 7 --url https://...
     python -m parcelframe merge | keep-history   --base /data/listings --out /serving/house
@@ -16,13 +19,16 @@ from __future__ import annotations
 import argparse
 import json
 import sys
+from pathlib import Path
 
-from parcelframe.plans import crawl, ingest, landing, market, models, quality, refresh, sketches
+from parcelframe.plans import (
+    bootstrap, crawl, ingest, landing, market, models, price_index, quality, refresh, sharing, sketches,
+)
 from parcelframe.session import build_session
 from parcelframe.sources.tables import ListingTables
 from parcelframe.streaming.common import exists
 
-REPORT_MODULES = (refresh, ingest, landing, market, quality, sketches, models, crawl)
+REPORT_MODULES = (refresh, ingest, landing, market, quality, sketches, models, crawl, price_index)
 
 
 def _report(name: str):
@@ -58,6 +64,15 @@ def main(argv: list[str] | None = None) -> int:
         j = sub.add_parser(name, help=what)
         j.add_argument("--base", required=True)
         j.add_argument("--out", required=True)
+    b = sub.add_parser("bootstrap", help="first run: build raw, house and house_analysis from the landed pages")
+    for option in ("--base", "--raw", "--house", "--analysis"):
+        b.add_argument(option, required=True)
+    a = sub.add_parser("late-ads", help="append landed ads that the ingest's date test shut out")
+    a.add_argument("--base", required=True)
+    a.add_argument("--raw", required=True)
+    s = sub.add_parser("share", help="write the ads without phone numbers and with accounts as tokens")
+    for option in ("--base", "--out", "--secret-file"):
+        s.add_argument(option, required=True)
     e = sub.add_parser("export", help="copy the raw table to a day-partitioned folder, checked by count")
     e.add_argument("--base", required=True)
     e.add_argument("--out", required=True)
@@ -91,6 +106,14 @@ def main(argv: list[str] | None = None) -> int:
         refresh.run_summary_export(spark, tables, args.out)
     elif args.cmd == "backfill":
         refresh.run_full_history(spark, tables, args.out)
+    elif args.cmd == "bootstrap":
+        n = bootstrap.run_bootstrap(spark, tables.ad_pages(), tables.crawl_runs(), tables.districts(), args.raw, args.house,
+                                    args.analysis)
+        print(json.dumps({"appended": n}))
+    elif args.cmd == "late-ads":
+        print(json.dumps({"appended": ingest.run_late_backfill(spark, tables.ad_pages(), tables.districts(), args.raw)}))
+    elif args.cmd == "share":
+        sharing.run_sharing(tables.raw_ads(), args.out, Path(args.secret_file).read_bytes())
     elif args.cmd == "export":
         n = quality.export_raw(tables.raw_ads(declared=True), args.out).count()
         print(json.dumps({"exported": n}))
