@@ -36,12 +36,11 @@ DEFAULT_TARGETS: dict[str, float | Mapping[str, float]] = {"source": 0.7, "lang"
 def topic_of(text: Column, stems: Mapping[str, tuple[str, ...]] = TOPIC_STEMS) -> Column:
     """The topic with the most different stems in the text; ties go to the first, none is ``general``."""
     low = F.lower(text)
-    hits = {t: sum((low.contains(s).cast("int") for s in words), F.lit(0)) for t, words in stems.items()}
-    best = F.greatest(*hits.values(), F.lit(0))
-    topic = F.when(F.coalesce(best, F.lit(0)) == 0, "general")
-    for t, n in hits.items():
-        topic = topic.when(n == best, t)
-    return topic
+    hits = [F.struct(sum((low.contains(s).cast("int") for s in words), F.lit(0)).alias("n"), F.lit(-i).alias("order"), F.lit(t).alias("topic"))
+            for i, (t, words) in enumerate(stems.items())]
+    none = F.struct(F.lit(0).alias("n"), F.lit(1).alias("order"), F.lit("general").alias("topic"))
+    # never null, so that joins on the topic need no extra look at the text
+    return F.coalesce(F.array_max(F.array(none, *hits))["topic"], F.lit("general"))
 
 
 def with_cells(docs: DataFrame) -> DataFrame:
