@@ -6,7 +6,7 @@ Each micro-batch:
    on replay) and appends its unusable pages to a quarantine table by batch;
 2. recomputes the typed, in-quota ads of the (crawl, district) groups it
    touched from all staged pages of those groups, replacing those groups'
-   candidate partitions;
+   rows in the candidates, which are partitioned by day and crawl;
 3. rewrites the raw table's days that those candidates touch, after the
    mark fixed when the stream first started: per non-null (ad_id, list_time)
    the ad from the latest fetch (then crawl, page, position) wins, and ads
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelframe.operators.marks import mark_value
 from parcelframe.plans.ingest import typed_ads
@@ -61,6 +62,11 @@ def not_among(stored: DataFrame, ours: DataFrame) -> DataFrame:
     return stored.select(*AD_COLUMNS, name).join(known, ["list_time", "_ad"], "left_anti").select(*AD_COLUMNS)
 
 
+def of_days(spark: SparkSession, path: str, days: list, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Rows of a table partitioned by ``list_time`` on the given days; other days' files are not opened."""
+    return spark.read.format(fmt).schema(schema).load(path).where(F.col("list_time").isin(days))
+
+
 def start_ingest(spark: SparkSession, pages_path: str, runs: DataFrame, districts: DataFrame, raw: DataFrame,
                  raw_target: str, state_dir: str, available_now: bool = True, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None):
@@ -84,37 +90,37 @@ def start_ingest(spark: SparkSession, pages_path: str, runs: DataFrame, district
         fresh = typed_ads(pages, runs, districts, keep_origin=True)
         if mark is not None:
             fresh = fresh.where(F.col("list_time") > F.lit(mark))
-        fresh = fresh.withColumn("g_crawl", F.col("crawl_id")).withColumn("g_area", F.col("page_area_v2")).checkpoint()
-        before = None  # what the touched groups held so far
-        if exists(s, cand):
-            before = (s.read.format(fmt).load(cand).join(
-                groups.withColumnRenamed("crawl_id", "g_crawl").withColumnRenamed("area_v2", "g_area"),
-                ["g_crawl", "g_area"], "left_semi").select(*AD_COLUMNS).checkpoint())
-        overwrite_partitions(fresh, cand, ["g_crawl", "g_area"], fmt)
-        # a touched group whose pages no longer yield ads gets its candidate partition emptied
-        gone = (groups.withColumnRenamed("crawl_id", "g_crawl").withColumnRenamed("area_v2", "g_area")
-                .join(fresh.select("g_crawl", "g_area").distinct(), ["g_crawl", "g_area"], "left_anti").collect())
-        no_rows = fresh.limit(0).drop("g_crawl", "g_area")
-        for g in gone:
-            no_rows.write.format(fmt).mode("overwrite").save(f"{cand}/g_crawl={g['g_crawl']}/g_area={g['g_area']}")
-        days = fresh.select("list_time").distinct()
-        if before is not None:
-            days = days.unionByName(before.select("list_time")).distinct()
-        days = days.checkpoint()
-        all_cand = s.read.format(fmt).load(cand).join(days, "list_time", "left_semi")
+        fresh = (fresh.where(F.col("list_time").isNotNull())
+                 .withColumns({"g_crawl": F.col("crawl_id"), "g_area": F.col("page_area_v2")}).checkpoint())
+        part, before, kept = ["list_time", "g_crawl"], fresh.limit(0), fresh.limit(0)
+        if exists(s, cand):  # what the touched crawls held so far, in the touched groups and beside them
+            held = s.read.format(fmt).schema(fresh.schema).load(cand).where(F.col("g_crawl").isin(crawls))
+            keys = groups.toDF("g_crawl", "g_area")
+            before = held.join(keys, ["g_crawl", "g_area"], "left_semi").select(*fresh.columns).checkpoint()
+            kept = held.join(keys, ["g_crawl", "g_area"], "left_anti").select(*fresh.columns)
+        touched = fresh.select(*part).unionByName(before.select(*part)).distinct().checkpoint()
+        days = [r["list_time"] for r in touched.select("list_time").distinct().collect()]
+        if not days:
+            return
+        now = fresh.unionByName(kept.join(touched, part, "left_semi").select(*fresh.columns)).checkpoint()
+        overwrite_partitions(now, cand, part, fmt)
+        # a partition whose pages no longer yield ads is emptied
+        for g in touched.join(now.select(*part).distinct(), part, "left_anti").collect():
+            (now.limit(0).drop(*part).write.format(fmt).mode("overwrite")
+             .save(f"{cand}/list_time={g['list_time'].isoformat()}/g_crawl={g['g_crawl']}"))
+        all_cand = of_days(s, cand, days, fresh.schema, fmt)
         rows = winners(all_cand).select(*AD_COLUMNS)
         if exists(s, raw_target):
-            stored = s.read.format(fmt).schema(RAW_SCHEMA).load(raw_target).join(days, "list_time", "left_semi")
-            ours = all_cand.select(*AD_COLUMNS)
-            rows = rows.unionByName(not_among(stored, ours if before is None else ours.unionByName(before)))
+            ours = all_cand.select(*AD_COLUMNS).unionByName(before.select(*AD_COLUMNS))
+            rows = rows.unionByName(not_among(of_days(s, raw_target, days, RAW_SCHEMA, fmt), ours))
         rows = rows.checkpoint()
         overwrite_partitions(rows, raw_target, ["list_time"], fmt)
         # a day whose ads were all retracted (a re-fetched page shortened its district's walk)
         # gets its partition overwritten with no rows
-        emptied = days.join(rows.select("list_time").distinct(), "list_time", "left_anti").collect()
+        filled = {r["list_time"] for r in rows.select("list_time").distinct().collect()}
         empty = rows.limit(0).drop("list_time")
-        for r in emptied:
-            empty.write.format(fmt).mode("overwrite").save(f"{raw_target}/list_time={r['list_time'].isoformat()}")
+        for day in set(days) - filled:
+            empty.write.format(fmt).mode("overwrite").save(f"{raw_target}/list_time={day.isoformat()}")
 
     stream = file_stream(spark, pages_path, AD_PAGES_SCHEMA, fmt, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(sink)

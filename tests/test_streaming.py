@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from parcelframe.plans import ingest, refresh
-from parcelframe.schema import AD_COLUMNS, RAW_PREVIEW_COLUMNS
+from parcelframe.schema import AD_COLUMNS, RAW_PREVIEW_COLUMNS, RAW_SCHEMA
 from parcelframe.sources.sinks import append_table
 from parcelframe.sources.tables import ListingTables
 from parcelframe.streaming import daily_summary, page_health
 from parcelframe.streaming import ingest as stream_ingest
 from tests.conftest import data_dir
+from tests.pages_fixture import ad, districts_df, page_body, pages_df, runs_df
 
 
 def split_copy(src: str, folder: str, parts: int) -> None:
@@ -24,7 +28,6 @@ def split_copy(src: str, folder: str, parts: int) -> None:
 
 def test_stream_summary_equals_batch_after_restart(spark, scratch):
     base = data_dir("odd")
-    import os
     src = f"{scratch}/raw_in"
     os.makedirs(src)
     split_copy(f"{base}/raw_ads.parquet", src, 4)
@@ -53,7 +56,6 @@ def test_stream_page_health_counts_every_page(spark):
 
 def test_stream_ingest_matches_batch_and_survives_restart(spark, scratch):
     base = data_dir("odd")
-    import os
     t = ListingTables(spark, base)
     pages_dir = f"{scratch}/pages"
     os.makedirs(pages_dir)
@@ -81,3 +83,28 @@ def test_stream_ingest_matches_batch_and_survives_restart(spark, scratch):
     expected = expected.unionByName(spark.createDataFrame(foreign, expected.schema))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_batch_opens_only_the_days_it_touches(spark, scratch):
+    days = [datetime.date(2026, 1, d) for d in range(1, 11)]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "ad_id long, list_time date")
+    append_table(df, f"{scratch}/t", partition_by=["list_time"])
+    for day in days[2:]:  # reading one of these files would fail
+        for name in os.listdir(f"{scratch}/t/list_time={day}"):
+            if name.endswith(".parquet"):
+                with open(f"{scratch}/t/list_time={day}/{name}", "wb") as f:
+                    f.write(b"made up for the test: not a table")
+    assert sorted(map(tuple, stream_ingest.of_days(spark, f"{scratch}/t", days[:2], df.schema).collect())) == [(0, days[0]), (1, days[1])]
+
+
+def test_a_refetched_page_takes_back_only_its_own_ads(spark, scratch):
+    day = 86_400_000
+    first = [(1, 13096, 1, 0, 200, page_body([ad(1), ad(2, ms=1704153600000 + day)], 2)),
+             (1, 13098, 1, 0, 200, page_body([ad(9, 13098)], 1))]
+    again = [(1, 13096, 1, 5, 200, page_body([ad(1, price=7)], 1))]
+    for rows in (first, again):
+        pages_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/pages")
+        stream_ingest.start_ingest(spark, f"{scratch}/pages", runs_df(spark), districts_df(spark),
+                                   spark.createDataFrame([], RAW_SCHEMA), f"{scratch}/raw", f"{scratch}/state")
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{scratch}/raw")
+    assert sorted((r.ad_id, r.price) for r in raw.collect()) == [(1, 7), (9, 2500000000)]
