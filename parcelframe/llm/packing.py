@@ -50,7 +50,8 @@ class WordEncoder:
     def learn(self, words: list[str]) -> None:
         parts = []
         for word in words:
-            low = word if "Σ" in word else word.lower()  # its lower case depends on its neighbours
+            # the lower case of Σ depends on its neighbours, and only lower-case control tokens are such
+            low = word if "Σ" in word or "<|" in word else word.lower()
             stem = low.rstrip(".,")
             parts.append((stem, low[len(stem):]) if stem[-1:].isalpha() else (low, ""))
         new = [x for x in dict.fromkeys(x for pair in parts for x in pair) if x not in self.known]
