@@ -1,8 +1,11 @@
-"""Pack tokenized documents into as few fixed-length sequences as possible.
-
-Bins are completed one after another by branch and bound: around the largest
-piece left, the undominated fillings of the remaining room are enumerated,
-with the best-fit filling as the first incumbent and the waste as the bound.
+"""Pack tokenized documents into few fixed-length sequences.
+
+Bins are completed one after another around the largest piece left.  The
+search for the fullest filling of the remaining room is a reduced one: it tries
+the best-fit filling, then parts of it or one of the largest pieces, each with
+the best pair beside it, and stops at a filling without waste.  Not all
+fillings are enumerated and no finished bin is revisited, so the number of
+sequences can be above the least possible one.
 Pieces of equal length are interchangeable, so the search runs over the
 number of pieces per length, a table of at most one row per length whatever
 the number of documents, and a filling is used as often as its pieces last.
