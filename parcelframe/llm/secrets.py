@@ -82,8 +82,9 @@ def scan_unseen(versions: DataFrame, addressed: DataFrame, ledger: DataFrame | N
     """Ledger rows for every pair of blob and rule version that ``ledger`` lacks.
 
     ``addressed`` is :func:`address` of the same versions, stored.  Each blob
-    is read from the version with its smallest path.  An empty input gives no
-    rows, and a blob without findings gives rows with empty spans.
+    is read from the version with its smallest path, or from one without a path
+    if no other has it.  An empty input gives no rows, and a blob without
+    findings gives rows with empty spans.
     """
     spark = versions.sparkSession
     known = ledger if ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
@@ -92,14 +93,16 @@ def scan_unseen(versions: DataFrame, addressed: DataFrame, ledger: DataFrame | N
               .select("blob", "path", F.inline(current))
               .join(known.select("blob", "kind", "rule_version"), ["blob", "kind", "rule_version"], "left_anti")
               .groupBy("blob", "path").agg(F.collect_set("kind").alias("kinds")))
-    texts = versions.select(F.col(path).alias("path"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    scanned = unseen.join(texts, "path").where(F.sha2("_text", 256) == F.col("blob"))
+    texts = (versions.select(F.col(path).alias("_path"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+             .withColumn("_blob", F.sha2("_text", 256)))
+    scanned = unseen.join(texts, (F.col("blob") == F.col("_blob")) & F.col("path").eqNullSafe(F.col("_path")))
     rows = F.filter(F.array(*[
         F.when(F.array_contains("kinds", r.kind),
                F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("rule_version"),
                         spans_of(F.col("_text"), r).alias("spans")))
         for r in rules]), lambda x: x.isNotNull())
-    return scanned.select("blob", F.inline(rows))
+    # several versions without a path, or repeated rows, can carry the same blob
+    return scanned.select("blob", F.inline(rows)).dropDuplicates(["blob", "kind", "rule_version"])
 
 
 def findings_by_blob(ledger: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
@@ -159,11 +162,16 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     """The documents with their secrets replaced by a mark; ``n_chars`` follows the new text.
 
     Documents without secrets, also those with a null text, stay as they are.
+    Ids may be null or repeated: each text is cut at the spans of its own content.
     """
     findings, _ = scan_versions(docs)
-    hit = staged(findings.where(F.size("spans") > 0).select(F.col("path").alias("doc_id"), F.col("spans").alias("_secrets"))
-                 .distinct(), "secret_paths")
+    hit = staged(findings.where(F.size("spans") > 0).select(F.col("path").alias("_path"), F.col("blob").alias("_blob"),
+                                                            F.col("spans").alias("_secrets"))
+                 .dropDuplicates(["_path", "_blob"]), "secret_paths")
     found = F.col("_secrets").isNotNull()
-    joined = docs.join(hit, "doc_id", "left").withColumn(
+    # the id beside the digest spreads the copies of a common text over the tasks
+    same = (F.col("_content") == F.col("_blob")) & F.col("doc_id").eqNullSafe(F.col("_path"))
+    addressed = docs.withColumn("_content", F.sha2(F.coalesce("text", F.lit("")), 256))
+    joined = addressed.join(hit, same, "left").withColumn(
         "text", F.when(found, redact(F.col("text"), F.col("_secrets"))).otherwise(F.col("text")))
     return joined.withColumn("n_chars", F.when(found, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
