@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe.llm.common import fold, hash_order, read_table
+from parcelframe.llm.common import fold, hash_order, read_table, staged
 
 #: Folds of the documents; rows of fold 1 are held out of training.
 FOLDS = 3
@@ -155,14 +155,41 @@ def label_texts(texts: list[str], model: LanguageModel, known: dict[str, int], t
             for s, n, ok in zip(sums, sizes, has_letter)]
 
 
+def drawn(rows: DataFrame, limit: int, *key: str) -> tuple[DataFrame, int]:
+    """A fixed random choice of at most an equal part of ``limit`` rows for each ``lang``, and the size of that part.
+
+    ``key`` names the columns that tell rows apart.  Every language keeps at
+    least one row, and a language with no more rows than its part keeps all.
+    """
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    part = max(1, limit // max(1, len(counts)))
+    order = hash_order(F.struct(*key))
+    # the first row of each slot: no task has to see a whole language
+    slot = F.when(F.col("lang").isin([x for x, n in counts.items() if n > part]), F.pmod(order, F.lit(part))).otherwise(order)
+    others = [c for c in rows.columns if c != "lang"]
+    return (rows.groupBy("lang", slot.alias("slot")).agg(F.min_by(F.struct(*others), order).alias("row"))
+            .select("lang", "row.*")), part
+
+
 def train_language(docs: DataFrame, max_documents: int = 4_000, max_sentences: int = 16_000) -> LanguageModel:
-    """Fit on a fixed random sample of sentences from documents outside the held-out fold."""
-    sample = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold("doc_id", FOLDS) != 1))
-              .select("doc_id", "lang").orderBy(hash_order("doc_id"), "doc_id").limit(max_documents))
-    parts = (docs.select("doc_id", "text").join(sample, "doc_id")
-             .select("lang", F.explode(F.split("text", r"[.!?\n]+")).alias("part")).where("length(part) BETWEEN 10 AND 2000"))
-    rows = parts.orderBy(hash_order("part"), "part", "lang").limit(max_sentences).collect()
-    return fit([(r["lang"], r["part"]) for r in rows])
+    """Fit on a fixed random sample of sentences from documents outside the held-out fold.
+
+    Every language has an equal part of the sample.  The sentences of a rare
+    one are repeated to fill it; otherwise its features would weigh too little.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (fold("doc_id", FOLDS) != 1))
+    sample, _ = drawn(labelled.select("doc_id", "lang"), max_documents, "doc_id")
+    parts = F.filter(F.split("text", r"[.!?\n]+"), lambda x: x.rlike(r"\p{L}"))
+    full = F.filter(parts, lambda x: F.length(x) >= 10)
+    sentences = F.transform(F.when(F.size(full) > 0, full).otherwise(parts), lambda x: F.substring(x, 1, 2000))
+    found = staged(labelled.select("doc_id", "lang", "text").join(sample, ["doc_id", "lang"])
+                   .select("doc_id", "lang", F.posexplode(sentences).alias("place", "part")), "language_sentences")
+    chosen, part = drawn(found, max_sentences, "doc_id", "place")
+    by_language: dict[str, list[str]] = {}
+    for lang, text in sorted((r["lang"], r["part"]) for r in chosen.select("lang", "part").collect()):
+        by_language.setdefault(lang, []).append(text)
+    rows = [(lang, texts[i % len(texts)]) for lang, texts in by_language.items() for i in range(part)]
+    return fit([rows[i] for i in np.random.default_rng(0).permutation(len(rows))])
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
