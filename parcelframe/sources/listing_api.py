@@ -2,22 +2,20 @@
 
 ``spark.read.format("listing_api")`` plans one input partition per district,
 so districts are fetched in parallel across executors while pages of one
-district are fetched in order, with a pause between pages.  Page 1 doubles as
-the probe: its ``total`` fixes how many pages the district needs, at most the
-quota.  A district stops early at an empty page or once its running ad count
-reaches ``min(total, quota)``; the page that reaches it is kept whole.  Every
-fetched body is landed as is, with its status, for the ingest job to decode.
-
-Transports: ``http`` (timeouts and bounded retries with back-off on 429 and
-5xx) or ``replay``, which serves bodies landed earlier in a pages table and
-lets the paging logic run without a network.
+district are fetched in order, with a pause between pages.  A district goes on
+until its running ad count reaches ``min(total, quota)``, however short its
+pages are, or until an empty or unusable page.  The page that reaches the count
+is kept whole.  Every fetched body is landed as is, with its status, for the
+ingest job to decode.
+
+Requests have timeouts and bounded retries with back-off on 429 and 5xx.  A
+subclass of the reader can bring another ``transport``.
 """
 
 from __future__ import annotations
 
 import datetime
 import json
-import math
 import sys
 import time
 import urllib.error
@@ -66,29 +64,6 @@ class HttpTransport:
         return status, body
 
 
-class ReplayTransport:
-    """Serve the latest landed body of (area_v2, page) of one crawl from a pages table."""
-
-    def __init__(self, pages_path: str, crawl_id: int):
-        self.pages_path, self.crawl_id, self._cache = pages_path, crawl_id, None
-
-    def _load(self, area: int) -> dict:
-        import pyarrow.parquet as pq
-        t = pq.read_table(self.pages_path, columns=["crawl_id", "area_v2", "page", "fetched_at", "http_status", "payload"],
-                          filters=[("crawl_id", "=", self.crawl_id), ("area_v2", "=", area)])
-        t = t.sort_by([("page", "ascending"), ("fetched_at", "ascending")])
-        out = {}
-        for page, status, payload in zip(t.column("page").to_pylist(), t.column("http_status").to_pylist(),
-                                         t.column("payload").to_pylist()):
-            out[page] = (status, payload)  # later fetches replace earlier ones
-        return out
-
-    def get(self, region: int, area: int, page: int, limit: int) -> tuple[int, str]:
-        if self._cache is None or self._cache[0] != area:
-            self._cache = (area, self._load(area))
-        return self._cache[1].get(page, (404, '{"error": "not landed"}'))
-
-
 def _ads_and_total(status: int, body: str) -> tuple[int | None, int | None]:
     """Number of ads and the reported total of a body; (None, None) when unusable."""
     if status != 200:
@@ -110,18 +85,15 @@ def _ads_and_total(status: int, body: str) -> tuple[int | None, int | None]:
 def crawl_district(transport, crawl_id: int, region: int, area: int, page_size: int, quota: int,
                    pause_s: float):
     """Fetch one district's pages in order; yield one landed row per fetched page."""
-    page, running, n_pages = 1, 0, None
-    while n_pages is None or page <= n_pages:
+    page, running = 1, 0
+    while True:
         status, body = transport.get(region, area, page, page_size)
         yield (crawl_id, area, page, datetime.datetime.now(datetime.timezone.utc), status, body)
         n_ads, total = _ads_and_total(status, body)
         if n_ads is None or n_ads == 0:
             return
-        target = min(total, quota) if total is not None else quota
-        if page == 1:
-            n_pages = math.ceil(target / page_size) if target > 0 else 0
         running += n_ads
-        if running >= target:
+        if running >= (quota if total is None else min(total, quota)):
             return
         page += 1
         if pause_s:
@@ -157,13 +129,14 @@ class ListingApiReader(DataSourceReader):
             return [InputPartition(a) for a in sorted(_requested_pages(self.o["pages"]))]
         return [InputPartition(int(a)) for a in self.o["districts"].split(",") if a.strip()]
 
-    def read(self, partition):
+    def transport(self):
+        """What fetches a page: an object with ``get(region, area, page, limit)``, which returns status and body."""
         o = self.o
-        if o.get("transport", "http") == "replay":
-            transport = ReplayTransport(o["pages_path"], int(o["crawl_id"]))
-        else:
-            transport = HttpTransport(o["base_url"], float(o.get("timeout_s", "30")), int(o.get("retries", "3")),
-                                      float(o.get("backoff_s", "5")))
+        return HttpTransport(o["base_url"], float(o.get("timeout_s", "30")), int(o.get("retries", "3")),
+                             float(o.get("backoff_s", "5")))
+
+    def read(self, partition):
+        o, transport = self.o, self.transport()
         if o.get("pages"):
             yield from fetch_pages(transport, int(o["crawl_id"]), int(o["region"]), partition.value,
                                    _requested_pages(o["pages"])[partition.value], int(o.get("page_size", "20")),
@@ -176,7 +149,7 @@ class ListingApiReader(DataSourceReader):
 
 class ListingApiSource(DataSource):
     """Options: districts (comma list) or pages (``area:page`` list, fetched as given), region,
-    crawl_id, page_size, quota, pause_s, transport (``http`` with base_url, or ``replay`` with pages_path)."""
+    crawl_id, page_size, quota, pause_s, base_url, timeout_s, retries, backoff_s."""
 
     @classmethod
     def name(cls) -> str:
@@ -188,6 +161,3 @@ class ListingApiSource(DataSource):
     def reader(self, schema):
         return ListingApiReader(dict(self.options))
 
-
-def register(spark) -> None:
-    spark.dataSource.register(ListingApiSource)

@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("ad_pages", "crawl_runs", "raw_ads", "districts", "ward_info", "house_served", "summary_log")
+TABLES = ("ad_pages", "crawl_runs", "raw_ads", "districts", "ward_info", "house_served", "summary_log",
+          "ads_archive")
 SQL_DIR = Path(__file__).resolve().parent.parent / "parcelframe" / "plans" / "sql"
 
 

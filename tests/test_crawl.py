@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from parcelframe.plans import crawl
 from parcelframe.sources.listing_api import crawl_district
+from parcelframe.sources.tables import ListingTables
 from tests.conftest import data_dir
+from tests.stored_api import StoredApiSource
 
 
 class FakeApi:
@@ -47,6 +50,11 @@ def test_uneven_pages_keep_the_reaching_page():
     assert fetched(FakeApi({1: 190, 2: 20, 3: 20}, 500)) == [1, 2]
 
 
+def test_short_pages_are_fetched_until_the_quota():
+    assert fetched(FakeApi({p: 10 for p in range(1, 60)}, 500)) == list(range(1, 21))
+    assert fetched(FakeApi({p: 7 for p in range(1, 60)}, 30)) == [1, 2, 3, 4, 5]
+
+
 def test_overstated_total_stops_at_an_empty_page():
     assert fetched(FakeApi({1: 20}, 45)) == [1, 2]
 
@@ -56,28 +64,36 @@ def test_empty_first_page_and_errors_stop_the_district():
     assert fetched(FakeApi({1: 20, 2: 20, 3: 20}, 100, status={2: 503})) == [1, 2]
 
 
-def test_replayed_crawl_lands_only_pages_that_were_landed(spark):
+def test_latest_crawl_lands_what_the_api_source_fetches(spark):
     base = data_dir("sf0.01")
-    out = crawl.crawl_listing_api(spark, base)
-    landed = spark.read.parquet(f"{base}/ad_pages.parquet").select("crawl_id", "area_v2", "page").distinct()
-    ok = out.where("http_status = 200").select("crawl_id", "area_v2", "page")
-    assert ok.join(landed, ["crawl_id", "area_v2", "page"], "left_anti").count() == 0
-    assert out.select("area_v2").distinct().count() == spark.read.parquet(f"{base}/districts.parquet").count()
-    assert out.groupBy("area_v2").agg(F.max("page").alias("m")).where("m > 11").count() == 0
+    tables = ListingTables(spark, base)
+    run = tables.crawl_runs().orderBy(F.col("started_at").desc(), F.col("crawl_id").desc()).first()
+    source = crawl.crawl_pages(spark, tables.districts(), run["crawl_id"], run["region_v2"], run["page_size"], run["quota"],
+                               {"pages_path": tables.path("ad_pages"), "pause_s": "0"}, StoredApiSource)
+    kept = source.where((F.col("http_status") == 200) & (F.get_json_object("payload", "$.ads[0]").isNotNull()))
+    columns = ["crawl_id", "area_v2", "page", "http_status", "payload"]
+    got = crawl.crawl_listing_api(spark, base).select(*columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, kept.select(*columns).collect())) != []
+
+
+def test_crawl_without_a_raw_table_loads_everything(spark, tmp_path):
+    for name in ("ad_pages", "districts"):
+        os.symlink(f"{data_dir('sf0.001')}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    everything = crawl.crawl_and_ingest(spark, str(tmp_path)).count()
+    assert everything > crawl.crawl_and_ingest(spark, data_dir("sf0.001")).count()
 
 
 def test_crawl_then_ingest(spark, tmp_path):
-    from parcelframe.sources.tables import ListingTables
     base = data_dir("sf0.01")
     tables = ListingTables(spark, base)
     latest = tables.crawl_runs().orderBy(F.col("started_at").desc()).first()
     n = crawl.run_crawl_and_ingest(spark, tables, f"{tmp_path}/landed", f"{tmp_path}/raw", f"{tmp_path}/q",
                                    int(latest["crawl_id"]),
-                                   options={"transport": "replay", "pages_path": tables.path("ad_pages"), "pause_s": "0"})
+                                   options={"pages_path": tables.path("ad_pages"), "pause_s": "0"}, source=StoredApiSource)
     assert n > 0 and spark.read.parquet(f"{tmp_path}/raw").count() == n
     again = crawl.run_crawl_and_ingest(spark, tables, f"{tmp_path}/landed", f"{tmp_path}/raw", f"{tmp_path}/q",
                                        int(latest["crawl_id"]),
-                                       options={"transport": "replay", "pages_path": tables.path("ad_pages"), "pause_s": "0"})
+                                       options={"pages_path": tables.path("ad_pages"), "pause_s": "0"}, source=StoredApiSource)
     assert again == 0
 
 
@@ -90,7 +106,6 @@ def test_command_line_report(spark, tmp_path):
 
 def test_resume_fetches_only_missing_pages(spark, tmp_path):
     from parcelframe.plans.landing import resume_requests
-    from parcelframe.sources.tables import ListingTables
     base = data_dir("sf0.1")
     tables = ListingTables(spark, base)
     stopped = tables.crawl_runs().where("status = 'stopped'").first()
@@ -98,7 +113,7 @@ def test_resume_fetches_only_missing_pages(spark, tmp_path):
     spark.read.parquet(tables.path("ad_pages")).write.parquet(landed)
     before = resume_requests(spark.read.parquet(landed), tables.crawl_runs(), tables.districts()).count()
     n = crawl.run_resume(spark, tables, landed, int(stopped["crawl_id"]),
-                         options={"transport": "replay", "pages_path": tables.path("ad_pages"), "pause_s": "0"})
+                         options={"pages_path": tables.path("ad_pages"), "pause_s": "0"}, source=StoredApiSource)
     assert n == before > 0
     fetched = spark.read.parquet(landed).count() - spark.read.parquet(tables.path("ad_pages")).count()
     assert fetched == n
@@ -106,7 +121,6 @@ def test_resume_fetches_only_missing_pages(spark, tmp_path):
 
 def test_keep_history_job_replaces_days_from_the_mark(spark, tmp_path):
     from parcelframe.plans import refresh
-    from parcelframe.sources.tables import ListingTables
     base = data_dir("sf0.01")
     tables = ListingTables(spark, base)
     house = f"{tmp_path}/house"
