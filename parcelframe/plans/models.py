@@ -2,7 +2,8 @@
 
 Training and scoring are distributed Spark ML stages (k-means|| and
 random forests) over the cleaned distinct rows; nothing is
-collected to the driver besides the fitted model.
+collected to the driver besides the fitted model.  Without rows to learn from,
+a model has no results.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ def cluster_locations(served: DataFrame, k: int = 12, seed: int = 7) -> DataFram
     ``ad_id, cluster, latitude, longitude, center_latitude, center_longitude``.
     """
     pts = _latest_points(served).select("ad_id", "latitude", "longitude")
+    if pts.isEmpty():
+        return served.sparkSession.createDataFrame([], "ad_id long, cluster int, latitude double, longitude double, "
+                                                       "center_latitude double, center_longitude double")
     lat0 = pts.select(F.avg("latitude")).scalar()
     plane = pts.withColumn("x", F.col("longitude") * F.cos(F.radians(lat0))).withColumn("y", F.col("latitude"))
     model = Pipeline(stages=[
@@ -76,6 +80,8 @@ def price_predictions(raw: DataFrame, seed: int = 11) -> DataFrame:
                      .where("price_million_per_m2 IS NOT NULL AND size IS NOT NULL"))
     held = (F.col("ad_id") % HOLDOUT_MODULUS) == 0
     train = rows.where((F.col("ad_id").isNull() | ~held) & (F.col("price_million_per_m2") > 0)).withColumn("label", F.log(F.col("price_million_per_m2")))
+    if train.isEmpty():
+        return raw.sparkSession.createDataFrame([], "ad_id long, list_time date, actual double, predicted double")
     test = rows.where(held)
     cols = PLACE_FEATURES + ["size", "log_size", "rooms_f", "day"]
     model = Pipeline(stages=[
@@ -106,6 +112,8 @@ def rooms_imputation(raw: DataFrame, seed: int = 13) -> DataFrame:
                       .where(F.col("category").isin(*HOME_CATEGORIES) & F.col("size").isNotNull()))
     held = (F.col("ad_id") % HOLDOUT_MODULUS) == 0
     train = homes.where(F.col("rooms").isNotNull() & (F.col("ad_id").isNull() | ~held))
+    if train.isEmpty():
+        return raw.sparkSession.createDataFrame([], "ad_id long, list_time date, actual_rooms double, predicted_rooms int")
     score = homes.where(F.col("rooms").isNull() | (held & F.col("rooms").isNotNull()))
     cols = PLACE_FEATURES + ["size", "log_size", "day"]
     model = Pipeline(stages=[

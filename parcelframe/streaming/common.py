@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def written_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream has written under ``path``; no rows if it had nothing to write."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of a table: a folder, or a single file given by its path."""
@@ -49,7 +54,7 @@ def upsert_by_partition(batch: DataFrame, target: str, keys: list[str], partitio
     touched = batch.select(partition_col).distinct()
     merged = batch
     if exists(spark, target):  # not before the first batch
-        old = (spark.read.format(fmt).load(target).join(touched, partition_col, "left_semi")
+        old = (spark.read.format(fmt).schema(batch.schema).load(target).join(touched, partition_col, "left_semi")
                .join(batch.select(*keys), keys, "left_anti"))
         merged = old.select(*batch.columns).unionByName(batch)
     overwrite_partitions(merged.checkpoint(), target, [partition_col], fmt)

@@ -16,7 +16,7 @@ from parcelframe.operators.clean import serving_rows
 from parcelframe.schema import RAW_SCHEMA, SUMMARY_COLUMNS, SUMMARY_KEYS
 from parcelframe.session import scratch_path
 from parcelframe.sources.tables import ListingTables
-from parcelframe.streaming.common import file_stream, run_available, upsert_by_partition
+from parcelframe.streaming.common import file_stream, run_available, upsert_by_partition, written_rows
 
 
 def _half_up(s: Column, n: Column, in_places: int, out_places: int = 2) -> Column:
@@ -65,4 +65,5 @@ def stream_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     """Consume the raw table as a stream and return the maintained summary table."""
     root = scratch_path(spark, "daily_summary")
     start_daily_summary(spark, ListingTables(spark, base).path("raw_ads"), f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table").select(*SUMMARY_COLUMNS)
+    schema = finish(summary_state(serving_rows(spark.createDataFrame([], RAW_SCHEMA)))).schema
+    return written_rows(spark, f"{root}/table", schema).select(*SUMMARY_COLUMNS)

@@ -32,7 +32,7 @@ from parcelframe.schema import AD_COLUMNS, AD_PAGES_SCHEMA, RAW_PREVIEW_COLUMNS,
 from parcelframe.session import ensure_checkpoint_dir, scratch_path
 from parcelframe.sources.sinks import overwrite_partitions
 from parcelframe.sources.tables import ListingTables
-from parcelframe.streaming.common import exists, file_stream, run_available
+from parcelframe.streaming.common import exists, file_stream, run_available, written_rows
 
 GROUP = ["crawl_id", "area_v2"]
 
@@ -80,6 +80,8 @@ def start_ingest(spark: SparkSession, pages_path: str, runs: DataFrame, district
     def sink(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         b = batch.withColumn("_batch", F.lit(epoch_id)).checkpoint()
+        if b.isEmpty():
+            return
         overwrite_partitions(b, staged, ["crawl_id", "_batch"], fmt)
         overwrite_partitions(quarantined_pages(b, with_payload=True).withColumn("_batch", F.lit(epoch_id)),
                              quarantine, ["_batch"], fmt)
@@ -134,6 +136,4 @@ def stream_ingest_pages(spark: SparkSession, base: str) -> DataFrame:
     t = ListingTables(spark, base)
     root = scratch_path(spark, "stream_ingest")
     start_ingest(spark, t.path("ad_pages"), t.crawl_runs(), t.districts(), t.raw_ads(), f"{root}/raw", root)
-    if not exists(spark, f"{root}/raw"):  # no page held an ad after the mark
-        return t.raw_ads().select(*RAW_PREVIEW_COLUMNS).limit(0)
-    return spark.read.parquet(f"{root}/raw").select(*RAW_PREVIEW_COLUMNS)
+    return written_rows(spark, f"{root}/raw", RAW_SCHEMA).select(*RAW_PREVIEW_COLUMNS)

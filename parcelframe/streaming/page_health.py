@@ -9,7 +9,7 @@ from parcelframe.schema import AD_PAGES_SCHEMA
 from parcelframe.session import scratch_path
 from parcelframe.sources.pages import quarantine_reason, with_envelope
 from parcelframe.sources.tables import ListingTables
-from parcelframe.streaming.common import file_stream, run_available, upsert_by_partition
+from parcelframe.streaming.common import file_stream, run_available, upsert_by_partition, written_rows
 
 
 def hourly_health(pages: DataFrame) -> DataFrame:
@@ -45,4 +45,5 @@ def stream_page_health(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "page_health")
     pages_path = ListingTables(spark, base).path("ad_pages")
     start_page_health(spark, pages_path, f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table").select("area_v2", "window_start", "pages", "error_pages")
+    schema = hourly_health(spark.createDataFrame([], AD_PAGES_SCHEMA)).schema
+    return written_rows(spark, f"{root}/table", schema).select("area_v2", "window_start", "pages", "error_pages")
