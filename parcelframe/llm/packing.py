@@ -22,6 +22,8 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
@@ -34,12 +36,27 @@ SEQUENCE_TOKENS = 2048
 REMEMBERED_WORDS = 2_000_000
 
 
+#: Words that are encoded in bulk: printable ASCII and Latin letters, whose lower case and composition depend on nothing else.
+PLAIN = regex.compile(r"[!-~\u00c0-\u012f\u0131-\u024f]+")
+#: How the tokenizer cuts a text; everything between these pieces is dropped.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for."""
+    shown = [b for b in range(256) if chr(b).isprintable() and b > 32 and b != 0xAD]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit bytes.
 
-    For tokenizers that read lower case and never join text across a space, a
-    line end, or a letter and the full stops and commas after it: each word is
-    then encoded once and remembered.
+    For byte-level tokenizers that read lower case, mark the ends of words and
+    never join text across white space: each word is then encoded once and
+    remembered.  Words in plain Latin script are encoded together by a fast
+    library that needs only the vocabulary; it merges in the order of the ids
+    and has a space for the end of a word.  Other words, and those that may
+    hold a control token, go through the tokenizer itself.
     """
 
     def __init__(self, path: str):
@@ -50,21 +67,23 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the Spark task has one core
         return Tokenizer.from_file(self.path)
 
+    @cached_property
+    def bulk(self) -> tiktoken.Encoding:
+        letters, ranks = byte_letters(), {}
+        for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            stem = token.removesuffix("</w>")
+            ranks[bytes(map(letters.__getitem__, stem)) + b" " * (stem != token)] = rank
+        return tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+
     def learn(self, words: list[str]) -> None:
-        parts = []
-        for word in words:
-            # the lower case of Σ depends on its neighbours, and only lower-case control tokens are such
-            low = word if "Σ" in word or "<|" in word else word.lower()
-            stem = low.rstrip(".,")
-            parts.append((stem, low[len(stem):]) if stem[-1:].isalpha() else (low, ""))
-        new = [x for x in dict.fromkeys(x for pair in parts for x in pair) if x not in self.known]
-        for at in range(0, len(new), 512):
-            block = new[at:at + 512]
-            found = self.tokenizer.encode(block, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(found.word_ids, int), np.arange(len(block) + 1))).tolist()
-            self.known.update((x, ids[a:b]) for x, a, b in zip(block, ends, ends[1:]))
-        self.known.update((w, self.known[stem] + self.known[tail]) for w, (stem, tail) in zip(words, parts))
+        plain = [w for w in words if PLAIN.fullmatch(w) and "<|" not in w]
+        text = "".join(f"{w}\n" for w in plain).lower()
+        ids = self.bulk.encode_to_numpy(PIECE.sub(r"\g<0> ", text)).astype("<u4")
+        ends = np.flatnonzero(ids == self.bulk.encode_single_token(b"\n"))
+        data = ids.tobytes()
+        self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(plain, [0, *(ends + 1).tolist()], ends.tolist()))
+        for word in set(words).difference(plain):
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
