@@ -3,8 +3,13 @@
 Every vector's distances to the same few pivots are computed once.  By the
 triangle inequality the largest difference between a query's and a
 candidate's distances bounds their own distance from below, and with both
-lengths this bounds their inner product from above.  Candidates are evaluated
-in the order of that bound until none that is left can reach the result.
+lengths this bounds their inner product from above.
+
+Candidates with similar distances form small runs with one bound.  Runs are
+evaluated in the order of their bounds, each as one matrix product with all
+queries that it could still matter to, until no run that is left can reach any
+result.  A query starts with the score that it surely reaches, known from a
+sample, so that no block of candidates starts from nothing.
 """
 
 from __future__ import annotations
@@ -40,47 +45,81 @@ def pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return vectors.withColumn("d", distances("v"))
 
 
-def top_in_block(query: np.ndarray, query_d: np.ndarray, own: int, ids: np.ndarray, rows: np.ndarray, d: np.ndarray,
-                 squares: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of the ``k`` best of ``rows`` for one query, other than itself.
+def best_of_each(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` best results of every query, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, queries))
+    ordered = queries[order]
+    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+
+
+def top_in_block(own: np.ndarray, queries: np.ndarray, query_d: np.ndarray, least: np.ndarray, ids: np.ndarray,
+                 rows: np.ndarray, d: np.ndarray, k: int, run: int = 400) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place of the query, id, inner product) of what can be among the ``k`` best of ``rows`` for each query.
 
-    ``d`` holds a row for each pivot.  All numbers are whole, so products are exact.
+    ``own`` are the queries' ids, ``least`` the scores they surely reach, and
+    ``query_d`` and ``d`` distances to the pivots.  All numbers are whole, so
+    products are exact.
     """
-    apart = np.zeros(len(ids))
-    for mine, theirs in zip(query_d, d):
-        np.maximum(apart, np.abs(theirs - mine), out=apart)
-    bound = (query @ query + squares - apart * apart) / 2
+    order = np.lexsort((d.min(axis=1), d.argmin(axis=1)))
+    ids, rows, d = ids[order], rows[order], d[order]
+    starts = np.arange(0, len(ids), run)
+    low, high = np.minimum.reduceat(d, starts), np.maximum.reduceat(d, starts)
+    longest = np.maximum.reduceat(np.einsum("ij,ij->i", rows, rows), starts)
+    apart = np.zeros((len(queries), len(starts)))
+    for mine, a, b in zip(query_d.T, low.T, high.T):
+        np.maximum(apart, np.maximum(a - mine[:, None], mine[:, None] - b), out=apart)
+    bound = (np.einsum("ij,ij->i", queries, queries)[:, None] + longest - apart * apart) / 2
     bound += 1e-6 * (1 + np.abs(bound))  # more than rounding can take away
-    bound[ids == own] = -np.inf
-    best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-    size = 8 * k
-    while True:
-        # the next candidates by bound; those that cannot reach the k-th product are never looked at
-        open_ = np.flatnonzero(bound >= (best[k - 1] if len(best) >= k else np.finfo(float).min))
-        if not len(open_):
-            return best_ids, best
-        if len(open_) > size:
-            open_ = open_[np.argpartition(-bound[open_], size)[:size]]
-        best_ids, best = np.append(best_ids, ids[open_]), np.append(best, rows[open_] @ query)
-        order = np.lexsort((best_ids, -best))[:k]
-        best_ids, best = best_ids[order], best[order]
-        bound[open_] = -np.inf
-        size *= 4
-
-
-def largest_products(vectors: DataFrame, is_query, k: int, block_rows: int = 20_000, query_rows: int = 2_000) -> DataFrame:
+    reach, kept, fresh = least.copy(), (np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)), []
+
+    def settle() -> None:
+        nonlocal kept
+        found = tuple(map(np.concatenate, zip(kept, *fresh)))
+        best = best_of_each(*found, k)
+        kept = tuple(x[best] for x in found)
+        fresh.clear()
+        full, last = np.bincount(kept[0], minlength=len(own)) == k, np.full(len(own), np.inf)
+        np.minimum.at(last, kept[0], kept[2])
+        reach[full] = np.maximum(reach[full], last[full])
+
+    for at in np.argsort(-bound.max(axis=0)):
+        open_ = np.flatnonzero(bound[:, at] >= reach)
+        if len(open_):
+            part = slice(starts[at], starts[at] + run)
+            products = queries[open_] @ rows[part].T
+            q, x = np.nonzero(products >= reach[open_, None])
+            other = ids[part][x] != own[open_[q]]
+            q, x = q[other], x[other]
+            fresh.append((open_[q], ids[part][x], products[q, x]))
+            if sum(len(f[0]) for f in fresh) > k * len(own):
+                settle()
+    settle()
+    return kept
+
+
+def largest_products(vectors: DataFrame, is_query, k: int, block_rows: int = 20_000, query_rows: int = 8_000,
+                     sample_rows: int = 2_000) -> DataFrame:
     """For each row of ``vectors`` where ``is_query`` holds, the ``k`` others with the largest inner product.
 
     ``vectors`` has ``vec_id`` and whole-numbered ``v``.  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
     Queries and candidates meet block by block, so no task holds more than one
-    block of each.  An empty table gives no rows.
+    block of each.  A row is never compared with rows of its own id.  Pivots and
+    first scores come from ``sample_rows`` rows.  An empty table gives no rows.
     """
-    sample = vectors.orderBy(hash_order("vec_id"), "vec_id").limit(2_000).toPandas()
+    sample = vectors.orderBy(hash_order("vec_id"), "vec_id").limit(sample_rows).toPandas()
     if sample.empty:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    table = staged(pivot_table(vectors, choose_pivots(matrix(sample["v"]))), "pivot_table")
-    queries = table.where(is_query)
+    known = vectors.sparkSession.sparkContext.broadcast((sample["vec_id"].to_numpy(), matrix(sample["v"])))
+
+    @F.pandas_udf("double")
+    def surely_reached(vec_id: pd.Series, v: pd.Series) -> pd.Series:
+        ids, rows = known.value
+        products = np.where(vec_id.to_numpy()[:, None] == ids, -np.inf, matrix(v) @ rows.T)
+        return pd.Series(np.partition(products, -k, axis=1)[:, -k] if len(ids) >= k else np.full(len(v), -np.inf))
+
+    table = staged(pivot_table(vectors, choose_pivots(known.value[1])), "pivot_table")
+    queries = table.where(is_query).withColumn("least", surely_reached("vec_id", "v"))
     blocks, query_blocks = blocks_for(table.count(), block_rows), blocks_for(queries.count(), query_rows)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.withColumn("q", in_block(query_blocks, 1)).withColumn("c", every(blocks))
@@ -89,13 +128,10 @@ def largest_products(vectors: DataFrame, is_query, k: int, block_rows: int = 20_
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        ids, rows, d = right["vec_id"].to_numpy(), matrix(right["v"]), np.ascontiguousarray(matrix(right["d"]).T)
-        squares = np.einsum("ij,ij->i", rows, rows)
-        out = []
-        for own, query, query_d in zip(left["vec_id"], left["v"], left["d"]):
-            found, score = top_in_block(query, query_d, own, ids, rows, d, squares, k)
-            out.append(pd.DataFrame({"query_id": own, "vec_id": found, "score": score.astype(np.int64)}))
-        return pd.concat(out)
+        own = left["vec_id"].to_numpy()
+        at, ids, scores = top_in_block(own, matrix(left["v"]), matrix(left["d"]), left["least"].to_numpy(),
+                                       right["vec_id"].to_numpy(), matrix(right["v"]), matrix(right["d"]), k)
+        return pd.DataFrame({"query_id": own[at], "vec_id": ids, "score": scores.astype(np.int64)})
 
     found = left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInPandas(search, "query_id long, vec_id long, score long")
     return best_per_query(found, k, largest=True)

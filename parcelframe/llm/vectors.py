@@ -17,14 +17,15 @@ def usable_vectors(vectors: DataFrame, allow_zero: bool = True) -> DataFrame:
     """(``vec_id``, ``v``) of vectors without null or non-finite components, as doubles.
 
     Empty vectors and those of another length than most are left out, and so
-    are all-zero ones unless ``allow_zero``.
+    are all-zero ones unless ``allow_zero``.  Equal rows count once; different
+    vectors of one id all take part.
     """
     doubles = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(
         (F.size("v") > 0) & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
     if not allow_zero:
         doubles = doubles.where(F.exists("v", lambda x: x != 0))
     usual = doubles.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return doubles.where(F.size("v") == (usual["n"] if usual else 0))
+    return doubles.where(F.size("v") == (usual["n"] if usual else 0)).distinct()
 
 
 def blocks_for(rows: int, size: int) -> int:

@@ -29,9 +29,24 @@ def test_largest_products_equal_brute_force_with_ties(spark):
     expected = [(q, n, int(j), int(rows[j] @ rows[q])) for q in range(0, 300, 20)
                 for n, j in enumerate([j for j in np.lexsort((np.arange(300), -(rows @ rows[q]))) if j != q][:7], 1)]
     assert sorted(map(tuple, got)) == sorted(expected)
+    twice = exact_search.largest_products(usable_vectors(vectors(spark, rows).union(vectors(spark, rows))), F.col("vec_id") % 20 == 0, 7)
+    assert sorted(map(tuple, twice.collect())) == sorted(expected)
     assert exact_search.largest_products(whole.limit(0), F.lit(True), 7).count() == 0
 
 
+def test_runs_of_similar_candidates_keep_results_exact():
+    rng = np.random.default_rng(2)
+    rows = np.round(64 * (rng.normal(size=(30, 16))[rng.integers(0, 30, 4000)] * 3 + 0.1 * rng.normal(size=(4000, 16))))
+    pivots = exact_search.choose_pivots(rows[:500])
+    d = np.linalg.norm(rows[:, None] - pivots, axis=2)
+    ids, start = np.arange(4000), np.full(40, -np.inf)
+    at, found, scores = exact_search.top_in_block(ids[:40], rows[:40], d[:40], start, ids, rows, d, 5, run=50)
+    for q in range(40):
+        products = rows @ rows[q]
+        best = [j for j in np.lexsort((ids, -products)) if j != q][:5]
+        assert found[at == q].tolist() == best and scores[at == q].tolist() == products[best].tolist()
+
+
 def test_near_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + 0.2 * rng.normal(size=(3000, 16))
