@@ -130,4 +130,5 @@ def mixed_sample(spark: SparkSession, base: str) -> DataFrame:
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix keeps, with their own columns only."""
-    return sample_to_targets(with_cells(docs)).select(*docs.columns)
+    row = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
+    return sample_to_targets(with_cells(row)).select("row.*")

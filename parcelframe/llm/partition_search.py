@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.llm.common import hash_order, read_table, staged
-from parcelframe.llm.vectors import best_per_query, blocks_for, matrix, usable_vectors
+from parcelframe.llm.vectors import best_per_query, blocks_for, in_block, matrix, usable_vectors
 
 
 def neighbour_graph(rows: np.ndarray, k: int) -> np.ndarray:
@@ -128,14 +128,15 @@ def nearest_in_block(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndar
 
 
 def nearest_vectors(vectors: DataFrame, is_query, k: int, rows_per_part: int = 1_000, most_parts: int = 32,
-                    mass: float = 0.97, sample_rows: int = 6_000, block_rows: int = 20_000) -> DataFrame:
+                    mass: float = 0.97, sample_rows: int = 6_000, block_rows: int = 20_000, query_rows: int = 5_000) -> DataFrame:
     """For each row of ``vectors`` where ``is_query`` holds, ``k`` near others: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     The router is fitted on at most ``sample_rows`` vectors.  A query visits
     the most probable parts until they hold its neighbours with probability
     ``mass`` and more than ``k`` vectors.  Clustered vectors thus need few
     visits, vectors without any structure most parts.  Parts are searched in
-    blocks of ``block_rows``, however many vectors are alike.  An empty table
+    blocks of ``block_rows`` for ``query_rows`` queries at a time, however many
+    vectors are alike.  An empty table
     gives no rows.
     """
     spark = vectors.sparkSession
@@ -164,9 +165,12 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int, rows_per_part: int = 1
         return pd.Series([row[wanted] for row, wanted in zip(order, (before < mass) | (held <= k))])
 
     blocks = F.array(*[F.lit(blocks_for(int(n), block_rows)) for n in sizes])
-    left = (index.where(is_query).select("vec_id", "v", F.explode(visits("v")).alias("part"))
+    queries = index.where(is_query)
+    query_blocks = blocks_for(queries.count(), query_rows)
+    left = (queries.select("vec_id", "v", in_block(query_blocks, 1).alias("q"), F.explode(visits("v")).alias("part"))
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("part")) - 1))))
-    right = index.withColumn("block", F.pmod(hash_order("vec_id"), F.get(blocks, F.col("part"))).cast("int"))
+    right = (index.withColumn("block", F.pmod(hash_order("vec_id"), F.get(blocks, F.col("part"))).cast("int"))
+             .withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
@@ -177,7 +181,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int, rows_per_part: int = 1
                 out.append(pd.DataFrame({"query_id": own, "vec_id": found, "score": score}))
         return pd.concat(out)
 
-    found = (left.groupBy("part", "block").cogroup(right.groupBy("part", "block"))
+    found = (left.groupBy("part", "block", "q").cogroup(right.groupBy("part", "block", "q"))
              .applyInPandas(search, "query_id long, vec_id long, score double"))
     return best_per_query(found, k, largest=False)
 

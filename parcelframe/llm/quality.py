@@ -116,8 +116,12 @@ def train_quality(spark: SparkSession, base: str, statistics: DataFrame, max_row
     return fit_rules(statistics.join(labels, "doc_id"), names)
 
 
+def _measures() -> list[Column]:
+    return [v.alias(k) for k, v in text_statistics(F.col("text")).items()]
+
+
 def _statistics(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", *[v.alias(k) for k, v in text_statistics(F.col("text")).items()])
+    return docs.select("doc_id", *_measures())
 
 
 def quality_scores(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
@@ -129,8 +133,13 @@ def quality_scores(spark: SparkSession, base: str, threshold: float = 0.3) -> Da
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str, threshold: float = 0.3) -> DataFrame:
-    """The documents whose quality score reaches ``threshold``, with their own columns only."""
-    stats = staged(_statistics(docs), "quality_statistics")
-    model = train_quality(spark, base, stats)
-    rejected = stats.where(model.score() < threshold).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose quality score reaches ``threshold``, with their own columns only.
+
+    Each text is judged by itself, also where ids are null or repeated.
+    """
+    content = lambda text: F.xxhash64(text)
+    stats = staged(docs.select("doc_id", content(F.col("text")).alias("content"), *_measures()), "quality_statistics")
+    model = train_quality(spark, base, stats.drop("content"))
+    rejected = stats.where(model.score() < threshold).select("doc_id", "content").distinct()
+    same = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (content(docs["text"]) == rejected["content"])
+    return docs.join(rejected, same, "left_anti")

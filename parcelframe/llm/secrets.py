@@ -171,7 +171,11 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     found = F.col("_secrets").isNotNull()
     # the id beside the digest spreads the copies of a common text over the tasks
     same = (F.col("_content") == F.col("_blob")) & F.col("doc_id").eqNullSafe(F.col("_path"))
-    addressed = docs.withColumn("_content", F.sha2(F.coalesce("text", F.lit("")), 256))
+    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    # other columns travel in one, so that their names cannot clash with those used here
+    addressed = docs.select("doc_id", "text", "n_chars", F.struct(F.lit(0).alias("_"), *rest).alias("rest"),
+                            F.sha2(F.coalesce("text", F.lit("")), 256).alias("_content"))
     joined = addressed.join(hit, same, "left").withColumn(
         "text", F.when(found, redact(F.col("text"), F.col("_secrets"))).otherwise(F.col("text")))
-    return joined.withColumn("n_chars", F.when(found, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    return joined.withColumn("n_chars", F.when(found, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(
+        *[F.col("rest")[c].alias(c) if c in rest else c for c in docs.columns])

@@ -3,9 +3,10 @@
 A fingerprint bit is the majority of that bit over the hashes of all word
 shingles.  Two fingerprints that differ in at most ``d`` bits agree in at
 least ``8 - d`` of their 8 byte positions.  The inverted index files every
-distinct fingerprint under the values at each choice of that many positions,
-so linked fingerprints meet in a posting.  Pairs that meet are checked by the
-number of positional bytes they share and then by their differing bits.
+distinct fingerprint under its bytes at a few sets of positions, chosen so that
+linked fingerprints meet in some posting.  For each pair that meets, the bytes
+shared at the same positions are counted; pairs with the guaranteed number are
+then checked by their differing bits.
 
 Exact copies collapse to one fingerprint before the index, so a group of
 copies costs one entry however large it is.
@@ -46,14 +47,14 @@ def fingerprint(text: bytes, words: int = 3, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = 3, path: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``node``, ``print``) of every document; a null text counts as empty."""
+def fingerprints(docs: DataFrame, words: int = 3, path: str = "doc_id", text: str = "text", kept: tuple[str, ...] = ()) -> DataFrame:
+    """(``node``, ``print``) of every document and the columns ``kept``; a null text counts as empty."""
     @F.pandas_udf("long")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield batch.map(lambda x: fingerprint(x or b"", words)).astype("int64")
 
-    return docs.select(F.col(path).alias("node"), simhash(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("print"))
+    return docs.select(F.col(path).alias("node"), *kept, simhash(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("print"))
 
 
 def shared_bytes(a: Column, b: Column) -> Column:
@@ -62,10 +63,22 @@ def shared_bytes(a: Column, b: Column) -> Column:
     return sum((F.shiftright(differ, 8 * i).bitwiseAND(F.lit(255)) == 0).cast("int") for i in range(BYTES))
 
 
+def posting_positions(max_bits: int) -> list[tuple[int, ...]]:
+    """Sets of byte positions such that any ``max_bits`` positions leave at least one set untouched.
+
+    The 14 sets of four positions that cancel out under XOR do this for up to
+    three bits; more need pairs or single positions.
+    """
+    fours = [p for p in combinations(range(BYTES), 4) if p[0] ^ p[1] ^ p[2] ^ p[3] == 0]
+    for sets in (fours, list(combinations(range(BYTES), 2)), [(i,) for i in range(BYTES)]):
+        if all(any(not set(p) & set(hit) for p in sets) for hit in combinations(range(BYTES), max_bits)):
+            return sets
+    raise ValueError("fingerprints are linked by at most 7 differing bits")
+
+
 def linked_prints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (``a`` < ``b``) of distinct fingerprints with at most ``max_bits`` differing bits."""
-    free = list(combinations(range(BYTES), min(max_bits, BYTES - 1)))
-    keep = [((1 << 64) - 1) ^ sum(255 << (8 * i) for i in positions) for positions in free]
+    keep = [sum(255 << (8 * i) for i in positions) for positions in posting_positions(max_bits)]
     signed = [m - (1 << 64) if m >= 1 << 63 else m for m in keep]
     postings = distinct.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in signed]))
                                .alias("positions", "bytes"))
@@ -105,6 +118,20 @@ def simhash_components(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates of a document with a smaller id."""
-    repeats = near_duplicates(docs).where("node != component").select(F.col("node").alias("doc_id")).distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id, then the smallest digest.
+
+    Texts are told apart by their content, so ids may be null (they come last)
+    or stand for several texts.  Equal rows of id and text count as one.
+    """
+    content = lambda text: F.sha2(F.coalesce(text, F.lit("")), 256)
+    prints = fingerprints(docs.select("doc_id", content(F.col("text")).alias("content"), "text"), kept=("content",))
+    rows = staged(prints.groupBy("node", "content", "print").count(), "simhash_rows")
+    found = components_of_links(linked_prints(rows.select("print").distinct(), 2), "a", "b").withColumnRenamed("node", "print")
+    first = F.struct(F.col("node").isNull(), "node", "content")
+    chosen = staged(rows.join(found, "print", "left").groupBy(F.coalesce("component", "print").alias("group"))
+                    .agg(F.min_by(F.struct("node", "content", "count"), first).alias("row")).select("row.*"), "simhash_chosen")
+    picked = lambda some: docs.join(some, docs["doc_id"].eqNullSafe(some["node"]) & (content(docs["text"]) == some["content"]), "left_semi")
+    again = chosen.where("count > 1")
+    if again.isEmpty():
+        return picked(chosen)
+    return picked(chosen.where("count = 1")).unionByName(picked(again).dropDuplicates(["doc_id", "text"]))

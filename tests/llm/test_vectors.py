@@ -51,7 +51,7 @@ def test_near_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + 0.2 * rng.normal(size=(3000, 16))
     table = usable_vectors(vectors(spark, rows), allow_zero=False)
-    got = partition_search.nearest_vectors(table, F.col("vec_id") % 50 == 0, 10, rows_per_part=300, block_rows=200).collect()
+    got = partition_search.nearest_vectors(table, F.col("vec_id") % 50 == 0, 10, rows_per_part=300, block_rows=200, query_rows=20).collect()
     hits = 0
     for q in range(0, 3000, 50):
         true = {j for j in np.argsort(np.linalg.norm(rows - rows[q], axis=1))[:11].tolist() if j != q}
