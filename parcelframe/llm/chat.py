@@ -1,9 +1,10 @@
 """Format conversations as training windows of bounded length.
 
-Running sums of turn tokens cut a conversation into turn-aligned windows.
-Every window after the first repeats the system turn and the last turns of
-the window before it, up to a limit, as context.  Only assistant turns that
-are new in a window are under its loss mask, so each is learned once.
+Running sums of turn tokens cut a conversation into turn-aligned windows, each
+filled as far as the next turn allows.  Every window after the first repeats
+the system turn and the last turns of the window before it, up to a limit, as
+context.  Only assistant turns that are new in a window are under its loss
+mask, so each is learned once.
 
 Only Spark SQL functions are used.  A window's text looks like this::
 
@@ -11,90 +12,110 @@ Only Spark SQL functions are used.  A window's text looks like this::
     the text
     <|end|>
 
-Marks that occur inside a text get a backslash in front, which reading takes
-away again.
+Marks that occur inside a text are broken up by a backslash after their first
+character, which reading takes out again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
 from parcelframe.llm.common import staged
 
-#: Strings with a meaning to the template or to common chat tokenizers.
-CONTROL = r"<\|[a-z_]+\|>|</?s>|\[/?INST\]|<</?SYS>>"
-TURN = r"(?s)(?<!\\)<\|turn\|>([^\n]*)\n(.*?)\n(?<!\\)<\|end\|>\n"
+#: What follows the first character of strings with a meaning to the template or to common chat tokenizers.
+CONTROL_REST = r"\|[A-Za-z_]+\|>|/?s>|/?INST\]|</?SYS>>"
+TURN = r"(?s)<\|turn\|>([^\n]*)\n(.*?)\n<\|end\|>\n"
+FOOT = "\n<|end|>\n"
 
 
 def escape(text: Column) -> Column:
-    """Put one more backslash before every control string."""
-    return F.regexp_replace(text, rf"(\\*(?:{CONTROL}))", r"\\$1")
+    """Put one more backslash after the first character of every control string."""
+    return F.regexp_replace(text, rf"([<\[])(\\*(?:{CONTROL_REST}))", r"$1\\$2")
 
 
 def unescape(text: Column) -> Column:
     """Undo :func:`escape`."""
-    return F.regexp_replace(text, rf"\\(\\*(?:{CONTROL}))", "$1")
+    return F.regexp_replace(text, rf"([<\[])\\(\\*(?:{CONTROL_REST}))", "$1$2")
+
+
+def windows_of(sizes: Column, fixed: Column, max_tokens: int, history_tokens: int) -> Column:
+    """The window (``no`` from 1, ``alone``) of each turn, given their ``sizes`` in order.
+
+    A window takes turns as long as they fit beside ``fixed`` tokens for the
+    system turn and ``history_tokens`` for repeated ones; the first has no need
+    for the latter.  A turn that does not fit in that way is ``alone``.
+    """
+    room = F.lit(max_tokens - history_tokens) - fixed
+    start = F.struct(F.lit(1).alias("no"), F.lit(0).cast("long").alias("used"), F.array().cast("array<struct<no:int,alone:boolean>>").alias("out"))
+
+    def step(acc: Column, size: Column) -> Column:
+        here = F.when(acc["no"] == 1, room + history_tokens).otherwise(room)
+        begun = (acc["used"] > 0) | ((acc["no"] == 1) & (fixed > 0))
+        fits = ~begun | (acc["used"] + size <= here)
+        no = F.when(fits, acc["no"]).otherwise(acc["no"] + 1)
+        place = F.struct(no.alias("no"), ((no > 1) & (size > room)).alias("alone"))
+        return F.struct(no.alias("no"), F.when(fits, acc["used"] + size).otherwise(size).alias("used"),
+                        F.concat(acc["out"], F.array(place)).alias("out"))
+
+    return F.aggregate(sizes, start, step, lambda acc: acc["out"])
 
 
 def format_windows(turns: DataFrame, max_tokens: int = 2048, history_tokens: int = 256) -> DataFrame:
-    """One row per window: ``conv_id``, ``window``, ``n_context``, ``text`` and ``loss_spans``.
+    """One row per window: ``conv_id``, ``window``, ``n_context``, ``text``, ``tokens`` and ``loss_spans``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  The first
     ``n_context`` turns of a window are repeated ones.  ``loss_spans`` are
     (start, end) in code points of ``text``, end exclusive.  Tokens are
-    counted as a quarter of the characters, rounded up.  A turn longer than a
-    window gets one of its own and is never cut.  Null roles and texts count
-    as empty, and a line break in a role becomes a space.  Turns without a number come last, those with equal
+    counted as a quarter of the characters of a turn with its marks, rounded up.
+
+    No window holds more than ``max_tokens`` unless a single turn does, which
+    is never cut.  A turn too long for the room beside context has a window of
+    its own without any, and a system turn longer than a quarter of a window is
+    not repeated.  Null roles and texts count as empty, and a line break in a
+    role becomes a space.  Turns without a number come last, those with equal
     numbers by role and text, and repeated rows stay repeated.
     """
-    conv = W.Window.partitionBy("conv_id")
-    order = conv.orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = order.rowsBetween(W.Window.unboundedPreceding, -1)
-    clean = turns.select("conv_id", "turn", F.translate(F.coalesce("role", F.lit("")), "\n", " ").alias("role"),
-                         F.coalesce("text", F.lit("")).alias("text"))
-    size = F.ceil(F.length("text") / 4) + 4
-    # the system turn opens the conversation; windows leave room for it and for the history
-    placed = (clean.withColumn("size", size).withColumn("place", F.row_number().over(order))
-              .withColumn("is_system", (F.col("place") == 1) & (F.col("role") == "system"))
-              .withColumn("before", F.coalesce(F.sum("size").over(so_far), F.lit(0)))
-              .withColumn("fixed", F.max(F.when(F.col("is_system"), F.col("size")).otherwise(0)).over(conv)))
-    room = F.greatest(F.lit(max_tokens - history_tokens) - F.col("fixed"), F.lit(history_tokens))
-    cell = F.floor(F.col("before") / room)
-    crosses = (F.col("before") + F.col("size") > (cell + 1) * room).cast("long")
-    cut = placed.withColumn("window", F.dense_rank().over(conv.orderBy(2 * cell + crosses)))
-    in_window = W.Window.partitionBy("conv_id", "window")
-    tail = F.max(F.col("before") + F.col("size")).over(in_window) - F.col("before") <= history_tokens
-    last = F.max("window").over(conv)
-    copies = F.filter(F.array(
-        F.struct(F.col("window").alias("window"), F.lit(True).alias("new")),
-        F.when(tail & ~F.col("is_system") & (F.col("window") < last),
-               F.struct((F.col("window") + 1).alias("window"), F.lit(False).alias("new")))), lambda x: x.isNotNull())
-    again = F.when(F.col("is_system") & (last > 1),
-                   F.transform(F.sequence(F.lit(2), F.greatest(last, F.lit(2))),
-                               lambda w: F.struct(w.alias("window"), F.lit(False).alias("new"))))
-    each = F.when(again.isNotNull(), F.concat(copies, again)).otherwise(copies)
-    head = F.concat(F.lit("<|turn|>"), escape(F.col("role")), F.lit("\n"))
-    shown = cut.withColumn("each", each).select("conv_id", "place", "role", head.alias("head"),
-                                                escape(F.col("text")).alias("body"), F.inline("each"))
-    windows = shown.groupBy("conv_id", "window").agg(
-        F.array_sort(F.collect_list(F.struct("place", "role", "head", "body", "new"))).alias("turns"))
-    foot = "\n<|end|>\n"
+    role = escape(F.translate(F.coalesce("role", F.lit("")), "\n", " "))
+    head, body = F.concat(F.lit("<|turn|>"), role, F.lit("\n")), escape(F.coalesce("text", F.lit("")))
+    size = F.ceil((F.length("head") + F.length("body") + len(FOOT)) / 4)
+    row = F.struct(F.col("turn").isNull(), "turn", "head", "body", "size", (F.col("role") == "assistant").alias("learned"))
+    each = (turns.select("conv_id", "turn", "role", head.alias("head"), body.alias("body")).withColumn("size", size)
+            .groupBy("conv_id").agg(F.array_sort(F.collect_list(row)).alias("turns")))
+    first = F.col("turns")[0]
+    fixed = F.when((first["head"] == "<|turn|>system\n") & (first["size"] <= max_tokens // 4), first["size"]).otherwise(F.lit(0).cast("long"))
+    cut = (each.withColumn("fixed", fixed)
+           .withColumn("sizes", F.transform("turns", lambda t, i: F.when((i == 0) & (F.col("fixed") > 0), 0).otherwise(t["size"])))
+           .withColumn("windows", windows_of(F.col("sizes"), F.col("fixed"), max_tokens, history_tokens)))
+    alone = F.transform(F.filter("windows", lambda w: w["alone"]), lambda w: w["no"])
+    placed = (cut.select("conv_id", "fixed", F.element_at("windows", -1)["no"].alias("last"), F.array_distinct(alone).alias("alone"),
+                         F.posexplode(F.arrays_zip("turns", "windows")).alias("place", "t"))
+              .select("conv_id", "last", "alone", "place", "t.turns.*", F.col("t.windows.no").alias("window"),
+                      ((F.col("place") == 0) & (F.col("fixed") > 0)).alias("is_system")))
+    to_end = W.Window.partitionBy("conv_id", "window").orderBy("place").rowsBetween(0, W.Window.unboundedFollowing)
+    following = F.when((F.sum("size").over(to_end) <= history_tokens) & ~F.col("is_system") & (F.col("window") < F.col("last")),
+                       F.array(F.col("window") + 1)).otherwise(F.array().cast("array<int>"))
+    later = F.when(F.col("is_system") & (F.col("last") > 1), F.sequence(F.lit(2), F.greatest("last", F.lit(2)))).otherwise(F.col("following"))
+    copies = F.transform(F.array_except("later", "alone"), lambda w: F.struct(w.alias("window"), F.lit(False).alias("new")))
+    own = F.array(F.struct(F.col("window").alias("window"), F.lit(True).alias("new")))
+    shown = (placed.withColumn("following", following).withColumn("later", later)
+             .select("conv_id", "place", "head", "body", "size", "learned", F.inline(F.concat(own, copies))))
+    windows = shown.groupBy("conv_id", "window").agg(F.sum("size").alias("tokens"), F.array_sort(
+        F.collect_list(F.struct("place", "head", "body", "learned", "new"))).alias("turns"))
 
     def mark(acc: Column, t: Column) -> Column:
         start = acc["at"] + F.length(t["head"])
         end = start + F.length(t["body"])
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + len(foot)).alias("at"),
-                        F.when(t["new"] & (t["role"] == "assistant"), F.concat(acc["spans"], span))
-                        .otherwise(acc["spans"]).alias("spans"))
+        return F.struct((end + len(FOOT)).alias("at"),
+                        F.when(t["new"] & t["learned"], F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     return windows.select(
         "conv_id", "window", F.size(F.filter("turns", lambda t: ~t["new"])).alias("n_context"),
-        F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(foot))), "").alias("text"),
-        F.aggregate("turns", begin, mark, lambda acc: acc["spans"]).alias("loss_spans"))
+        F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(FOOT))), "").alias("text"),
+        "tokens", F.aggregate("turns", begin, mark, lambda acc: acc["spans"]).alias("loss_spans"))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
