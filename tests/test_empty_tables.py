@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from parcelframe.plans import crawl, history, ingest, landing, market, models, quality, refresh, sketches
+from parcelframe.plans import archive, crawl, history, ingest, landing, market, models, quality, refresh, sketches
 from parcelframe.streaming import daily_summary, page_health
 from parcelframe.streaming import ingest as ingest_stream
 from tests.conftest import TABLES, data_dir
@@ -25,7 +25,7 @@ def empty_base(spark, tmp_path_factory):
     landing.crawl_coverage, market.active_inventory_daily, market.duplicate_ad_clusters, market.price_outliers,
     market.comparable_listings, quality.data_quality_profile, quality.summary_reconcile,
     sketches.stratified_sample_ads, sketches.heavy_hitter_wards,
-    crawl.crawl_listing_api, crawl.crawl_and_ingest, history.summary_as_of_ward, history.time_on_market,
+    archive.archive_old_days, crawl.crawl_listing_api, crawl.crawl_and_ingest, history.summary_as_of_ward, history.time_on_market,
     history.price_change_points, history.district_gaps, models.location_clusters, models.price_model,
     models.rooms_imputation_model, ingest_stream.stream_ingest_pages, daily_summary.stream_daily_summary,
     page_health.stream_page_health,
