@@ -3,6 +3,7 @@
     python -m parcelframe refresh  --base /data/listings --house /serving/house --analysis /serving/house_analysis [--force]
     python -m parcelframe ingest   --base /data/listings --pages /landing/ad_pages --raw /data/listings/raw_ads.parquet
     python -m parcelframe bootstrap --base /data/listings --raw /data/listings/raw_ads.parquet --house /serving/house --analysis /serving/house_analysis
+    python -m parcelframe nightly  --base /data/listings --raw /data/listings/raw_ads.parquet --house /serving/house --analysis /serving/house_analysis --log /data/listings/summary_log.parquet
     python -m parcelframe late-ads --base /data/listings --raw /data/listings/raw_ads.parquet
     python -m parcelframe share    --base /data/listings --out /exports/shared_ads --secret-file /secrets/token_key
     python -m parcelframe export   --base /data/listings --out /exports/raw_ads
@@ -22,13 +23,14 @@ import sys
 from pathlib import Path
 
 from parcelframe.plans import (
-    bootstrap, crawl, ingest, landing, market, models, price_index, quality, refresh, sharing, sketches,
+    archive, bootstrap, crawl, drift, history, ingest, landing, market, models, nightly, price_index, quality, refresh, sharing,
+    sketches,
 )
 from parcelframe.session import build_session
 from parcelframe.sources.tables import ListingTables
 from parcelframe.streaming.common import exists
 
-REPORT_MODULES = (refresh, ingest, landing, market, quality, sketches, models, crawl, price_index)
+REPORT_MODULES = (refresh, ingest, landing, market, quality, sketches, models, crawl, price_index, archive, drift, history)
 
 
 def _report(name: str):
@@ -67,6 +69,9 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("bootstrap", help="first run: build raw, house and house_analysis from the landed pages")
     for option in ("--base", "--raw", "--house", "--analysis"):
         b.add_argument(option, required=True)
+    n = sub.add_parser("nightly", help="ingest the landed pages, then refresh the serving tables and the summary log")
+    for option in ("--base", "--raw", "--house", "--analysis", "--log"):
+        n.add_argument(option, required=True)
     a = sub.add_parser("late-ads", help="append landed ads that the ingest's date test shut out")
     a.add_argument("--base", required=True)
     a.add_argument("--raw", required=True)
@@ -110,6 +115,10 @@ def main(argv: list[str] | None = None) -> int:
         n = bootstrap.run_bootstrap(spark, tables.ad_pages(), tables.crawl_runs(), tables.districts(), args.raw, args.house,
                                     args.analysis)
         print(json.dumps({"appended": n}))
+    elif args.cmd == "nightly":
+        res = nightly.run_nightly(spark, tables.ad_pages(), tables.crawl_runs(), tables.districts(), tables.ward_info(),
+                                  nightly.Store(args.raw, args.house, args.analysis, args.log))
+        print(json.dumps({"appended": res.appended, "refreshed": res.refreshed}))
     elif args.cmd == "late-ads":
         print(json.dumps({"appended": ingest.run_late_backfill(spark, tables.ad_pages(), tables.districts(), args.raw)}))
     elif args.cmd == "share":

@@ -157,12 +157,21 @@ class RefreshResult:
     seconds: float
 
 
+def write_serving_tables(raw: DataFrame, mark, house_path: str, analysis_path: str, fmt: str = "parquet") -> None:
+    """Rebuild house, then house_analysis, from one persisted set of cleaned rows on or after ``mark``."""
+    cleaned = serving_rows(since_mark(raw, mark)).persist()
+    try:
+        overwrite_table(cleaned.dropDuplicates(), house_path, fmt, partition_by=["list_time"])
+        overwrite_table(newest_first(daily_summary(cleaned)), analysis_path, fmt)
+    finally:
+        cleaned.unpersist()
+
+
 def run_refresh(spark: SparkSession, tables: ListingTables, house_path: str, analysis_path: str,
                 force: bool = False, fmt: str = "parquet") -> RefreshResult:
     """Refresh job: rebuild house and house_analysis once when raw has newer days.
 
-    Both outputs come from one persisted set of cleaned rows; house is written
-    before house_analysis.  With ``force`` the refresh runs even without new data.
+    With ``force`` the refresh runs even without new data.
     """
     started = time.monotonic()
     raw = tables.raw_ads()
@@ -170,12 +179,7 @@ def run_refresh(spark: SparkSession, tables: ListingTables, house_path: str, ana
     has_new = src is not None and (tgt is None or tgt < src)
     if not (has_new or force):
         return RefreshResult(src, tgt, False, time.monotonic() - started)
-    cleaned = serving_rows(since_mark(raw, tgt)).persist()
-    try:
-        overwrite_table(cleaned.dropDuplicates(), house_path, fmt, partition_by=["list_time"])
-        overwrite_table(newest_first(daily_summary(cleaned)), analysis_path, fmt)
-    finally:
-        cleaned.unpersist()
+    write_serving_tables(raw, tgt, house_path, analysis_path, fmt)
     return RefreshResult(src, tgt, True, time.monotonic() - started)
 
 
