@@ -25,6 +25,8 @@ from parcelframe.llm.common import fold, hash_order, read_table, staged
 FOLDS = 3
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
+#: Up to 2,000 characters before a space or the end, or as many within a longer word.
+LONG_PART = r"(?s).{1,2000}(?=\s|$)|.{1,2000}"
 #: Characters that are handled at once, and words that a task remembers.
 BLOCK_CHARS, REMEMBERED_WORDS = 1_000_000, 500_000
 
@@ -179,9 +181,9 @@ def train_language(docs: DataFrame, max_documents: int = 4_000, max_sentences: i
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (fold("doc_id", FOLDS) != 1))
     sample, _ = drawn(labelled.select("doc_id", "lang"), max_documents, "doc_id")
-    parts = F.filter(F.split("text", r"[.!?\n]+"), lambda x: x.rlike(r"\p{L}"))
-    full = F.filter(parts, lambda x: F.length(x) >= 10)
-    sentences = F.transform(F.when(F.size(full) > 0, full).otherwise(parts), lambda x: F.substring(x, 1, 2000))
+    # a very long sentence comes in several parts, cut between words where it has any
+    parts = F.flatten(F.transform(F.split("text", r"[.!?\n]+"), lambda x: F.regexp_extract_all(x, F.lit(LONG_PART), F.lit(0))))
+    sentences = F.filter(parts, lambda x: x.rlike(r"\p{L}"))
     found = staged(labelled.select("doc_id", "lang", "text").join(sample, ["doc_id", "lang"])
                    .select("doc_id", "lang", F.posexplode(sentences).alias("place", "part")), "language_sentences")
     chosen, part = drawn(found, max_sentences, "doc_id", "place")

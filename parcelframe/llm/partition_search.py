@@ -91,7 +91,9 @@ def fit_router(rows: np.ndarray, parts: int, neighbours: int = 10, hidden: int =
     """
     links = neighbour_graph(rows, min(neighbours, len(rows) - 1))
     part = balanced_parts(rows, links, parts)
-    target = np.eye(parts)[np.column_stack([part, part[links]])].mean(axis=1)
+    near = np.column_stack([part, part[links]])
+    target = np.zeros((len(rows), parts))
+    np.add.at(target, (np.arange(len(rows))[:, None], near), 1 / near.shape[1])
     rng = np.random.default_rng(seed)
     size = rows.shape[1]
     router = Router(rows.mean(axis=0), float(rows.std()) or 1.0, (
@@ -127,11 +129,13 @@ def nearest_in_block(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndar
     return ids[order], d[order]
 
 
-def nearest_vectors(vectors: DataFrame, is_query, k: int, rows_per_part: int = 1_000, most_parts: int = 32,
-                    mass: float = 0.97, sample_rows: int = 6_000, block_rows: int = 20_000, query_rows: int = 5_000) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query, k: int, mass: float = 0.97, sample_rows: int = 6_000,
+                    sample_per_part: int = 100, block_rows: int = 20_000, query_rows: int = 5_000) -> DataFrame:
     """For each row of ``vectors`` where ``is_query`` holds, ``k`` near others: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    The router is fitted on at most ``sample_rows`` vectors.  A query visits
+    There are as many parts as the cube root of the number of vectors, so that
+    the router stays small for any table.  It is fitted on ``sample_rows``
+    vectors, or ``sample_per_part`` for each part if that is more.  A query visits
     the most probable parts until they hold its neighbours with probability
     ``mass`` and more than ``k`` vectors.  Clustered vectors thus need few
     visits, vectors without any structure most parts.  Parts are searched in
@@ -140,8 +144,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int, rows_per_part: int = 1
     gives no rows.
     """
     spark = vectors.sparkSession
-    parts = max(1, min(most_parts, vectors.count() // rows_per_part))
-    sample = vectors.orderBy(hash_order("vec_id"), "vec_id").limit(sample_rows).toPandas()
+    parts = max(1, round(vectors.count() ** (1 / 3)))
+    sample = vectors.orderBy(hash_order("vec_id"), "vec_id").limit(max(sample_rows, sample_per_part * parts)).toPandas()
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     router = spark.sparkContext.broadcast(fit_router(matrix(sample["v"]), parts)) if parts > 1 else None

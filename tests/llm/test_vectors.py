@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from parcelframe.llm import exact_search, partition_search
@@ -51,7 +52,7 @@ def test_near_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + 0.2 * rng.normal(size=(3000, 16))
     table = usable_vectors(vectors(spark, rows), allow_zero=False)
-    got = partition_search.nearest_vectors(table, F.col("vec_id") % 50 == 0, 10, rows_per_part=300, block_rows=200, query_rows=20).collect()
+    got = partition_search.nearest_vectors(table, F.col("vec_id") % 50 == 0, 10, block_rows=200, query_rows=20).collect()
     hits = 0
     for q in range(0, 3000, 50):
         true = {j for j in np.argsort(np.linalg.norm(rows - rows[q], axis=1))[:11].tolist() if j != q}
@@ -59,6 +60,13 @@ def test_near_vectors_reach_the_recall(spark):
     assert hits >= 0.9 * 600 and len(got) == 600
 
 
+@pytest.mark.parametrize("n", [2, 5, 40])
+def test_few_equal_vectors_all_find_each_other(spark, n):
+    got = partition_search.nearest_vectors(usable_vectors(vectors(spark, [[1, 2]] * n)), F.col("vec_id") >= 0, 10).collect()
+    others = lambda q: [j for j in range(n) if j != q][:10]
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got) == [(q, i, j) for q in range(n) for i, j in enumerate(others(q), 1)]
+
+
 def test_a_small_table_is_searched_whole(spark):
     got = partition_search.nearest_vectors(usable_vectors(vectors(spark, [[0, 1], [0, 2], [0, 1]])), F.col("vec_id") == 0, 10)
     assert [tuple(r) for r in got.orderBy("rank").collect()] == [(0, 1, 2, 0.0), (0, 2, 1, 1.0)]
