@@ -23,14 +23,14 @@ import sys
 from pathlib import Path
 
 from parcelframe.plans import (
-    archive, bootstrap, crawl, drift, history, ingest, landing, market, models, nightly, price_index, quality, refresh, sharing,
-    sketches,
+    archive, bootstrap, crawl, drift, history, ingest, landing, market, models, nightly, places, price_index, quality, refresh,
+    sharing, sketches,
 )
 from parcelframe.session import build_session
 from parcelframe.sources.tables import ListingTables
 from parcelframe.streaming.common import exists
 
-REPORT_MODULES = (refresh, ingest, landing, market, quality, sketches, models, crawl, price_index, archive, drift, history)
+REPORT_MODULES = (refresh, ingest, landing, market, quality, sketches, models, crawl, price_index, archive, drift, history, places)
 
 
 def _report(name: str):

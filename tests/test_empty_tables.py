@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from parcelframe.plans import archive, crawl, drift, history, ingest, landing, market, models, nightly, quality, refresh, sketches
+from parcelframe.plans import archive, crawl, drift, history, ingest, landing, market, models, nightly, places, quality, refresh, sketches
 from parcelframe.streaming import daily_summary, page_health
 from parcelframe.streaming import ingest as ingest_stream
 from tests.conftest import TABLES, data_dir
@@ -29,6 +29,7 @@ def empty_base(spark, tmp_path_factory):
     history.price_change_points, history.district_gaps, models.location_clusters, models.price_model,
     models.rooms_imputation_model, ingest_stream.stream_ingest_pages, daily_summary.stream_daily_summary,
     page_health.stream_page_health, history.ad_version_history, drift.api_field_drift, nightly.nightly_run,
+    places.ads_far_from_ward, places.raw_layout_by_place,
 ], ids=lambda q: q.__name__)
 def test_empty_tables_give_empty_results(spark, empty_base, query):
     out = query(spark, empty_base)
