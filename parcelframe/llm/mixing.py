@@ -5,50 +5,61 @@ proportional fitting scales the cells' token weights until every marginal
 meets its target shares.  A cell's sampling probability is proportional to
 fitted over present tokens, scaled so that no document is needed twice.
 
-Only DataFrame operations are used.  Raking works on one row per cell; the
-documents are read once for the cells and once for the sample.
+Topics are learned from the texts themselves.  Only DataFrame operations and
+Spark's own learners are used.  Texts are read once, for their words; raking
+works on one row per cell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
 from parcelframe.llm.common import hash_order, read_table, staged
 from parcelframe.session import ensure_checkpoint_dir
 
-# Stems that tell a text's subject, in English, French, German and Spanish.
-TOPIC_STEMS: dict[str, tuple[str, ...]] = {
-    "legal": ("licen", "copyright", "warrant", "lizenz", "urheber", "garant"),
-    "property": ("apartment", "bedroom", "mortgage", "wohnung", "appartement", "vivienda"),
-    "software": ("function", "import ", "return ", "http", "github", "server"),
-    "contact": ("@", "phone", "address", "telefon", "adresse", "correo"),
-}
-
 # A marginal's target: an exponent applied to the present shares (1 keeps them,
 # 0 makes all values equal), or fixed shares of some values.
 DEFAULT_TARGETS: dict[str, float | Mapping[str, float]] = {"source": 0.7, "lang": 0.7, "topic": 0.8}
 
 
-def topic_of(text: Column, stems: Mapping[str, tuple[str, ...]] = TOPIC_STEMS) -> Column:
-    """The topic with the most different stems in the text; ties go to the first, none is ``general``."""
-    low = F.lower(text)
-    hits = [F.struct(sum((low.contains(s).cast("int") for s in words), F.lit(0)).alias("n"), F.lit(-i).alias("order"), F.lit(t).alias("topic"))
-            for i, (t, words) in enumerate(stems.items())]
-    none = F.struct(F.lit(0).alias("n"), F.lit(1).alias("order"), F.lit("general").alias("topic"))
-    # never null, so that joins on the topic need no extra look at the text
-    return F.coalesce(F.array_max(F.array(none, *hits))["topic"], F.lit("general"))
-
+def with_features(docs: DataFrame, features: int = 1 << 14) -> DataFrame:
+    """Add ``_source``, ``_lang`` (null values become ``unknown``), ``_tokens`` (words, 1 at least) and ``_words``.
 
-def with_cells(docs: DataFrame) -> DataFrame:
-    """Add ``_source``, ``_lang``, ``_topic`` (null values become ``unknown``) and ``_tokens`` (words, 1 at least)."""
-    return docs.withColumns({
+    ``_words`` marks which words of three letters or more a text holds, each at
+    a place of a sparse vector that its hash gives; ``_worded`` tells whether any.
+    """
+    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{L}+"), lambda word: F.length(word) > 2)
+    placed = docs.withColumns({
         "_source": F.coalesce("source", F.lit("unknown")), "_lang": F.coalesce("lang", F.lit("unknown")),
-        "_topic": topic_of(F.col("text")),
-        "_tokens": F.greatest(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("long")})
+        "_tokens": F.greatest(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("long"),
+        "_split": words}).withColumn("_worded", F.size("_split") > 0)
+    return HashingTF(inputCol="_split", outputCol="_words", numFeatures=features, binary=True).transform(placed).drop("_split")
+
+
+def with_topics(docs: DataFrame, topics: int = 12, seed: int = 11) -> DataFrame:
+    """Learn topics from all texts and put each text's one in ``_topic``, in place of ``_words``.
+
+    Topics are clusters of texts that share words; a word counts the less, the
+    more texts hold it.  As languages share few words, a topic mostly keeps to
+    one language.  Texts without words have the topic ``none``.  ``docs`` comes
+    from :func:`with_features` and is read several times, so it should be stored.
+    """
+    filled = docs.where("_worded").select("_words")
+    if filled.isEmpty():
+        return docs.withColumn("_topic", F.lit("none")).drop("_words", "_worded")
+    weigh = Pipeline(stages=[IDF(inputCol="_words", outputCol="_weighted"), Normalizer(inputCol="_weighted", outputCol="_point")]).fit(filled)
+    # the row solver also copes with fewer different texts than topics
+    model = KMeans(featuresCol="_point", predictionCol="_cluster", k=topics, maxIter=10, seed=seed, solver="row").fit(weigh.transform(filled))
+    placed = model.transform(weigh.transform(docs))
+    named = F.when(F.col("_worded"), F.concat(F.lit("topic "), F.col("_cluster"))).otherwise("none")
+    return placed.withColumn("_topic", named).drop("_words", "_worded", "_weighted", "_point", "_cluster")
 
 
 def _target_shares(cells: DataFrame, column: str, target: float | Mapping[str, float]) -> DataFrame:
@@ -99,7 +110,7 @@ def sample_to_targets(docs: DataFrame, targets: Mapping[str, float | Mapping[str
                       max_tokens: int | None = None, shortfall: float = 0.05, seed: int = 11) -> DataFrame:
     """Sample ``docs`` so that tokens follow the target shares; adds ``_probability``.
 
-    ``docs`` comes from :func:`with_cells`.  No document is repeated, so scarce
+    ``docs`` comes from :func:`with_topics`.  No document is repeated, so scarce
     cells are kept whole and may fall short of their weight; the sample is the
     largest in which such cells hold at most the share ``shortfall`` of all
     weight, or is scaled down to ``max_tokens`` expected tokens.  A document's
@@ -121,9 +132,9 @@ def sample_to_targets(docs: DataFrame, targets: Mapping[str, float | Mapping[str
 
 def mixed_sample(spark: SparkSession, base: str) -> DataFrame:
     """The sampled documents with their cell, tokens and sampling probability."""
-    features = staged(with_cells(read_table(spark, base, "documents"))
-                      .select("doc_id", "_source", "_lang", "_topic", "_tokens"), "mix_features")
-    return sample_to_targets(features).select(
+    features = staged(with_features(read_table(spark, base, "documents"))
+                      .select("doc_id", "_source", "_lang", "_tokens", "_words", "_worded"), "mix_features")
+    return sample_to_targets(with_topics(features)).select(
         "doc_id", F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("_topic").alias("topic"),
         F.col("_tokens").alias("tokens"), F.col("_probability").alias("probability"))
 
@@ -131,4 +142,4 @@ def mixed_sample(spark: SparkSession, base: str) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix keeps, with their own columns only."""
     row = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
-    return sample_to_targets(with_cells(row)).select("row.*")
+    return sample_to_targets(with_topics(staged(with_features(row).drop("text"), "mix_features"))).select("row.*")
