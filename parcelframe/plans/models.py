@@ -70,6 +70,15 @@ def _features(df: DataFrame) -> DataFrame:
             .withColumn("log_size", F.log1p(F.col("size"))))
 
 
+def _forest(**params) -> RandomForestRegressor:
+    """A forest of 40 trees that remembers the node each training row has reached.
+
+    Otherwise every row walks down all trees again for each further level,
+    which takes most of the time on large tables.  The fitted trees are the same.
+    """
+    return RandomForestRegressor(featuresCol="features", numTrees=40, cacheNodeIds=True, checkpointInterval=-1, **params)
+
+
 def price_predictions(raw: DataFrame, seed: int = 11) -> DataFrame:
     """Predict price per m2 of held-out listings from place, category, size, rooms and day.
 
@@ -86,8 +95,7 @@ def price_predictions(raw: DataFrame, seed: int = 11) -> DataFrame:
     cols = PLACE_FEATURES + ["size", "log_size", "rooms_f", "day"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
-        RandomForestRegressor(labelCol="label", featuresCol="features", numTrees=40, maxDepth=12, seed=seed,
-                              maxBins=64, subsamplingRate=0.8),
+        _forest(labelCol="label", maxDepth=12, seed=seed, maxBins=64, subsamplingRate=0.8),
     ]).fit(train)
     return (model.transform(test)
             .select("ad_id", "list_time", F.col("price_million_per_m2").alias("actual"),
@@ -118,7 +126,7 @@ def rooms_imputation(raw: DataFrame, seed: int = 13) -> DataFrame:
     cols = PLACE_FEATURES + ["size", "log_size", "day"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
-        RandomForestRegressor(labelCol="rooms", featuresCol="features", numTrees=40, maxDepth=10, seed=seed),
+        _forest(labelCol="rooms", maxDepth=10, seed=seed),
     ]).fit(train)
     return (model.transform(score)
             .select("ad_id", "list_time", F.col("rooms").alias("actual_rooms"),
